@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from stratum.session import checkpoint_root
 
@@ -30,3 +31,41 @@ def with_ordinal(df: DataFrame, order: list[Column], name: str = "ordinal") -> D
     joined = tagged.join(F.broadcast(offsets), part == F.col("_ord_part"))
     ordinal = F.col("_ord_off") + F.col("_ord_mid").bitwiseAND(F.lit(_LOW_BITS)) + F.lit(1)
     return joined.withColumn(name, ordinal.cast("bigint")).drop("_ord_mid", "_ord_part", "_ord_off")
+
+
+def with_prior_max(df: DataFrame, order: str, value: str, name: str) -> DataFrame:
+    """``df`` plus ``name`` = max(value) over all rows that come before each row in ``order`` (a
+    unique column); NULL for the first row.
+
+    Same two-pass scheme as ``with_ordinal``: a range-partitioned sort saved to the checkpoint folder,
+    a running max inside each partition (pandas over Arrow batches, carried across batches), and the
+    exclusive prefix max of per-partition maxima, which has one row per partition and is broadcast."""
+    import pandas as pd
+
+    checkpoint_root(df.sparkSession)
+    tagged = df.orderBy(order).withColumn("_pm_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    part = F.shiftrightunsigned(F.col("_pm_mid"), 33)
+    maxima = tagged.groupBy(part.alias("_pm_part")).agg(F.max(value).alias("_pm_pmax"))
+    before = Window.orderBy("_pm_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = maxima.select("_pm_part", F.max("_pm_pmax").over(before).alias("_pm_prev"))
+    value_type = df.schema[value].dataType
+
+    def local_prior_max(batches):
+        carry = None  # running max of the rows of this partition seen in earlier batches
+        for pdf in batches:
+            pdf = pdf.sort_values("_pm_mid", kind="stable")
+            running = pdf[value].cummax().ffill()
+            prior = running.shift(1)
+            if carry is not None:
+                prior = prior.where(prior > carry, carry)
+            if len(running) and pd.notna(running.iloc[-1]):
+                last = running.iloc[-1]
+                carry = last if carry is None or last > carry else carry
+            pdf["_pm_local"] = prior
+            yield pdf
+
+    schema = StructType(list(tagged.schema.fields) + [StructField("_pm_local", value_type)])
+    local = tagged.mapInPandas(local_prior_max, schema)
+    joined = local.join(F.broadcast(offsets), part == F.col("_pm_part"), "left")
+    return joined.withColumn(name, F.greatest("_pm_local", "_pm_prev")).drop("_pm_mid", "_pm_part", "_pm_prev",
+                                                                              "_pm_local")

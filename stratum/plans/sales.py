@@ -362,13 +362,22 @@ SELECT month_start, CAST(rank_no AS INTEGER) AS rank_no, product_id, product_nam
 
 # ---------------------------------------------------------------- approximate aggregates
 
-def approx_distinct_customers(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct customers per employee (fixed-size sketch per group)."""
+def approx_distinct_customers(spark: SparkSession, source_dir: str, method: str = "exact", rsd: float = 0.01) -> DataFrame:
+    """Distinct customers per employee.
+
+    ``exact`` (default) counts distinct (employee, customer) pairs in two partial aggregations, so
+    every estimate meets any error bound and a hot employee is de-duplicated map-side. ``hll`` uses
+    a HyperLogLog++ sketch of relative standard deviation ``rsd`` (a fixed-size buffer per group);
+    its error is probabilistic, so a small group can miss a hard bound."""
     t = Tables(spark, source_dir)
-    return t.txns.filter(F.col("employee_id").isNotNull()).groupBy("employee_id").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("est_customers"),
-        F.count(F.lit(1)).alias("txn_count"),
-    )
+    txns = t.txns.filter(F.col("employee_id").isNotNull())
+    if method == "hll":
+        return txns.groupBy("employee_id").agg(
+            F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("est_customers"),
+            F.count(F.lit(1)).alias("txn_count"))
+    pairs = txns.groupBy("employee_id", "customer_id").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy("employee_id").agg(
+        F.count("customer_id").alias("est_customers"), F.sum("n").cast("bigint").alias("txn_count"))
 
 
 def approx_amount_percentiles(spark: SparkSession, source_dir: str, accuracy: int = 10000) -> DataFrame:
