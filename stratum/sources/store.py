@@ -101,12 +101,27 @@ class TableStore:
             return []
         return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())
 
-    def read_all(self, table: str, schema: str) -> DataFrame:
-        """Union of every committed key of ``table`` (the appended batches of an append-only table)."""
-        paths = [p for p in (self.committed(table, k) for k in self.keys(table)) if p]
+    def read_all(self, table: str, schema: str, prefix: str = "") -> DataFrame:
+        """Union of every committed key of ``table`` starting with ``prefix`` (the appended batches of
+        an append-only table)."""
+        paths = [p for p in (self.committed(table, k) for k in self.keys(table) if k.startswith(prefix)) if p]
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        # Each committed batch is its own (possibly partitioned) root, so each is read on its own.
+        frames = [self.spark.read.schema(schema).parquet(p) for p in paths]
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
+    def latest(self, table: str, prefix: str = "") -> str | None:
+        """Committed path of the highest key of ``table`` starting with ``prefix``."""
+        for k in reversed(self.keys(table)):
+            if k.startswith(prefix):
+                p = self.committed(table, k)
+                if p:
+                    return p
+        return None
 
 
 def store_for(spark: SparkSession, source_dir: str) -> TableStore:
