@@ -6,9 +6,10 @@ are committed under the batch id (see ``sources.store``): replaying a batch find
 committed and writes nothing, which makes every sink exactly-once.
 
 Duplicate deliveries (same log_id, identical rows) are removed against the job's own append-only
-event table, partitioned by event_day. Copies share their event time, so the anti-join is on
-(event_day, log_id) and only the days present in a batch are read; no streaming state grows with the
-number of events, and late rows are never dropped.
+event table, partitioned by event_day (the ingest) or event_month (jobs that keep only aggregates,
+where day folders would mean thousands of tiny files per batch). Copies share their event time, so
+the anti-join is on (partition, log_id); no streaming state grows with the number of events, and
+late rows are never dropped.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ from stratum.sources.tables import SCHEMAS
 EVENT_SCHEMA = SCHEMAS["event_log"]
 INGESTED_SCHEMA = (
     "log_id BIGINT, event_time TIMESTAMP_NTZ, event_type STRING, table_name STRING, record_id STRING, "
-    "old_values STRING, new_values STRING, changed_by STRING, session_context STRING, severity INT, event_day DATE")
+    "old_values STRING, new_values STRING, changed_by STRING, session_context STRING, severity INT, event_day DATE, "
+    "event_month DATE")
 CHANGE_TYPES = ["INSERT", "UPDATE", "DELETE"]
 
 
@@ -42,8 +44,9 @@ def read_event_stream(spark: SparkSession, files: str, max_files_per_batch: int
 class DedupedEventStream:
     """Runs a stream over event-log files and hands each batch's new, de-duplicated events to a callback."""
 
-    def __init__(self, spark: SparkSession, store: TableStore, job: str, files: str):
+    def __init__(self, spark: SparkSession, store: TableStore, job: str, files: str, partition: str = "event_day"):
         self.spark = spark
+        self.partition = partition  # event_day or event_month: the folder level of the event table
         self.store = store
         self.job = job
         self.files = files
@@ -60,13 +63,15 @@ class DedupedEventStream:
         """Commit this batch's events that were not seen before and return them."""
         bkey = self.batch_key(batch_id)
         path = self.store.committed(self.events_table, bkey)
-        if path is None:
-            rows = batch.dropDuplicates(["log_id"]).withColumn("event_day", F.to_date("event_time"))
-            prior = self.seen().select("event_day", "log_id")
-            fresh = rows.join(prior, ["event_day", "log_id"], "left_anti")
-            path = self.store.commit(fresh.select(*[f.split(" ")[0] for f in INGESTED_SCHEMA.split(", ")]),
-                                     self.events_table, bkey, partition_by=["event_day"])
-        return self.spark.read.schema(INGESTED_SCHEMA).parquet(path)
+        if path is not None:  # replay of a committed batch
+            return self.spark.read.schema(INGESTED_SCHEMA).parquet(path)
+        rows = batch.dropDuplicates(["log_id"]).withColumn("event_day", F.to_date("event_time")) \
+            .withColumn("event_month", F.trunc(F.to_date("event_time"), "month"))
+        prior = self.seen().select(self.partition, "log_id")
+        fresh = rows.join(prior, [self.partition, "log_id"], "left_anti").select(
+            *[f.split(" ")[0] for f in INGESTED_SCHEMA.split(", ")]).persist()
+        self.store.commit(fresh.repartition(self.partition), self.events_table, bkey, partition_by=[self.partition])
+        return fresh
 
     def run(self, on_batch: Callable[[DataFrame, int], None] | None = None, max_files_per_batch: int = 1) -> None:
         def each(batch: DataFrame, batch_id: int) -> None:
@@ -122,7 +127,7 @@ def stream_event_counts(spark: SparkSession, source_dir: str, files: str | None
     days that became final, i.e. whose end lies ``lateness_days`` behind the largest event time seen,
     to a table of final days, so each day is emitted there once."""
     store = store_for(spark, source_dir)
-    job = DedupedEventStream(spark, store, "stream_event_counts", files or event_log_files(source_dir))
+    job = DedupedEventStream(spark, store, "stream_event_counts", files or event_log_files(source_dir), "event_month")
     counts_table, final_table = "event_counts", "event_counts_final"
 
     def fold(fresh: DataFrame, batch_id: int) -> None:
@@ -166,7 +171,7 @@ def stream_change_feed(spark: SparkSession, source_dir: str, files: str | None =
     """Net latest change per audited record from the stream of INSERT / UPDATE / DELETE events,
     upserted into a change table per batch."""
     store = store_for(spark, source_dir)
-    job = DedupedEventStream(spark, store, "stream_change_feed", files or event_log_files(source_dir))
+    job = DedupedEventStream(spark, store, "stream_change_feed", files or event_log_files(source_dir), "event_month")
     table = "record_changes"
 
     def upsert(fresh: DataFrame, batch_id: int) -> None:
