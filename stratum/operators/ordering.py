@@ -69,3 +69,60 @@ def with_prior_max(df: DataFrame, order: str, value: str, name: str) -> DataFram
     joined = local.join(F.broadcast(offsets), part == F.col("_pm_part"), "left")
     return joined.withColumn(name, F.greatest("_pm_local", "_pm_prev")).drop("_pm_mid", "_pm_part", "_pm_prev",
                                                                               "_pm_local")
+
+
+def segmented_scan(df: DataFrame, key: str, order: list[Column], value: str, prefix: str = "scan") -> DataFrame:
+    """Per ``key`` in ``order``: inclusive running sum, previous and next value, and first value of
+    ``value`` (non-null), as columns ``{prefix}_sum``, ``{prefix}_prev``, ``{prefix}_next``, ``{prefix}_first``.
+
+    A window partitioned by ``key`` puts a hot key in one task. Here rows are range-sorted on
+    (key, order), so a hot key spans many partitions. Windows run per (key, partition), and the runs
+    that continue across a partition boundary are corrected from a table with one row per partition
+    (first / last key, last-run sum and values), which is small by construction and is broadcast."""
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    tagged = df.orderBy(F.col(key), *order).withColumn("_sc_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    part = F.shiftrightunsigned(F.col("_sc_mid"), 33)
+    tagged = tagged.withColumn("_sc_part", part)
+    w = Window.partitionBy(key, "_sc_part").orderBy("_sc_mid")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = tagged.select(
+        "*", F.sum(value).over(upto).alias("_sc_sum"), F.lag(value).over(w).alias("_sc_prev"),
+        F.lead(value).over(w).alias("_sc_next"), F.first(value).over(upto).alias("_sc_first"))
+    summary = local.groupBy("_sc_part").agg(
+        F.min_by(F.struct(F.col(key).alias("k"), F.col(value).alias("v")), "_sc_mid").alias("head"),
+        F.max_by(F.struct(F.col(key).alias("k"), F.col(value).alias("v"), F.col("_sc_sum").alias("s"),
+                          F.col("_sc_first").alias("f")), "_sc_mid").alias("tail")).collect()
+    parts = sorted(summary, key=lambda r: r["_sc_part"])
+    fixes = []
+    chain_key, chain_sum, chain_first, chain_last = None, None, None, None  # the run open at the boundary
+    for i, r in enumerate(parts):
+        head, tail = r["head"], r["tail"]
+        cont = chain_key is not None and head["k"] == chain_key
+        nxt = parts[i + 1]["head"] if i + 1 < len(parts) else None
+        fixes.append((r["_sc_part"], head["k"], chain_sum if cont else None, chain_first if cont else None,
+                      chain_last if cont else None, tail["k"],
+                      nxt["v"] if nxt is not None and nxt["k"] == tail["k"] else None))
+        if head["k"] == tail["k"] and cont:  # the whole partition extends the open run
+            chain_sum = chain_sum + tail["s"]
+        else:
+            chain_sum, chain_first = tail["s"], tail["f"]
+        chain_key, chain_last = tail["k"], tail["v"]
+    key_type = df.schema[key].dataType
+    value_type = df.schema[value].dataType
+    sum_type = local.schema["_sc_sum"].dataType
+    fix_schema = StructType([
+        StructField("_sc_part", local.schema["_sc_part"].dataType), StructField("_fx_head", key_type),
+        StructField("_fx_off", sum_type), StructField("_fx_first", value_type), StructField("_fx_prev", value_type),
+        StructField("_fx_tail", key_type), StructField("_fx_next", value_type)])
+    fix = spark.createDataFrame(fixes, fix_schema)
+    j = local.join(F.broadcast(fix), "_sc_part", "left")
+    at_head = F.col(key) == F.col("_fx_head")
+    at_tail = F.col(key) == F.col("_fx_tail")
+    total = F.when(at_head & F.col("_fx_off").isNotNull(), F.col("_sc_sum") + F.col("_fx_off")).otherwise(F.col("_sc_sum"))
+    return j.select(
+        *[c for c in df.columns],
+        total.cast(sum_type).alias(f"{prefix}_sum"),
+        F.when(at_head, F.coalesce("_sc_prev", "_fx_prev")).otherwise(F.col("_sc_prev")).alias(f"{prefix}_prev"),
+        F.when(at_tail, F.coalesce("_sc_next", "_fx_next")).otherwise(F.col("_sc_next")).alias(f"{prefix}_next"),
+        F.when(at_head, F.coalesce("_fx_first", "_sc_first")).otherwise(F.col("_sc_first")).alias(f"{prefix}_first"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratum.functions.money import exact_ratio, txn_amount
-from stratum.operators.ordering import with_ordinal
+from stratum.operators.ordering import segmented_scan, with_ordinal
 from stratum.plans.common import AMOUNT_SQL, Tables, amount_sql, param_key
 
 
@@ -25,25 +25,30 @@ def _sales(t: Tables) -> DataFrame:
 
 def running_totals_ranks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per employee and time order (txn_time, txn_id): running total, rank by amount, neighbours,
-    first amount and percent rank of every sale. One window specification per ordering, so the
-    plan sorts each employee's rows once for the time order and once for the amount order."""
+    first amount and percent rank of every sale.
+
+    No window is partitioned by employee alone, which would put the hot employee (a large share of
+    all rows) in one task. The time-ordered values come from a segmented scan over a range-sorted
+    copy. The rank comes from counts per (employee, amount): the number of larger amounts is a
+    prefix sum over those counts in descending order, joined back on (employee, amount)."""
     t = Tables(spark, source_dir)
     emp = t.employees.select("employee_id", "full_name")
-    rows = _sales(t).join(emp, "employee_id")
-    by_time = Window.partitionBy("employee_id").orderBy("txn_time", "txn_id")
-    upto = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    by_amount_desc = Window.partitionBy("employee_id").orderBy(F.col("amount").desc())
-    by_amount_asc = Window.partitionBy("employee_id").orderBy(F.col("amount").asc())
+    rows = _sales(t).join(emp, "employee_id").select("txn_id", "employee_id", "full_name", "amount", "txn_time")
+    timed = segmented_scan(rows, "employee_id", [F.col("txn_time"), F.col("txn_id")], "amount", "t")
+    counts = rows.groupBy("employee_id", "amount").agg(F.count(F.lit(1)).alias("c"))
+    ranked = segmented_scan(counts, "employee_id", [F.col("amount").desc()], "c", "r")
+    totals = counts.groupBy("employee_id").agg(F.sum("c").alias("n"))
+    ranked = ranked.join(totals, "employee_id").select(
+        "employee_id", "amount", (F.col("r_sum") - F.col("c") + 1).cast("int").alias("amount_rank"),
+        F.when(F.col("n") > 1, (F.col("n") - (F.col("r_sum") - F.col("c")) - F.col("c")) / (F.col("n") - 1))
+        .otherwise(F.lit(0.0)).cast("double").alias("percent_rank"))
     zero = F.lit(0).cast("decimal(18,2)")
-    return rows.select(
+    out = timed.join(ranked, ["employee_id", "amount"])
+    return out.select(
         "txn_id", "employee_id", "full_name", "amount", "txn_time",
-        F.sum("amount").over(upto).cast("decimal(28,2)").alias("running_total"),
-        F.rank().over(by_amount_desc).cast("int").alias("amount_rank"),
-        F.coalesce(F.lag("amount", 1).over(by_time), zero).alias("previous_amount"),
-        F.coalesce(F.lead("amount", 1).over(by_time), zero).alias("next_amount"),
-        F.first("amount").over(upto).alias("first_amount"),
-        F.percent_rank().over(by_amount_asc).alias("percent_rank"),
-    )
+        F.col("t_sum").cast("decimal(28,2)").alias("running_total"), "amount_rank",
+        F.coalesce("t_prev", zero).alias("previous_amount"), F.coalesce("t_next", zero).alias("next_amount"),
+        F.col("t_first").alias("first_amount"), "percent_rank")
 
 
 RUNNING_TOTALS_RANKS_SQL = f"""
