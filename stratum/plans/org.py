@@ -13,12 +13,21 @@ from pyspark.sql import functions as F
 from stratum.operators import hierarchy as H
 from stratum.operators.ordering import with_ordinal
 from stratum.plans.common import Tables, param_key
+from stratum.sources.tables import table_path
 
-_CARRY = ["full_name", "salary"]
+# Employee columns carried along every walk, enough for all the hierarchy queries.
+_CARRY = ["full_name", "department", "job_title", "salary"]
 
 
 def _walks(t: Tables, carry=None) -> DataFrame:
-    return H.ancestry(t.employees, carry or _CARRY)
+    """The ancestor walk of the employee table, computed once per version of the employee files and
+    kept as a written table that all hierarchy queries of this module read."""
+    store = t.store()
+    key = param_key("ancestry", *_CARRY, store.fingerprint(table_path(t.source_dir, "employees")))
+    path = store.committed("employee_ancestry", key)
+    if path is None:
+        path = store.commit(H.ancestry(t.employees, _CARRY), "employee_ancestry", key)
+    return t.spark.read.parquet(path)
 
 
 def _path_text(path: Column, field: str, sep: str) -> Column:
@@ -64,7 +73,7 @@ FROM r JOIN employees e ON e.employee_id = r.employee_id
 def org_depth_from_path(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every employee reachable from a root, without a depth cap; depth = ids on the path."""
     t = Tables(spark, source_dir)
-    paths = H.root_paths(_walks(t, ["full_name"]))
+    paths = H.root_paths(_walks(t))
     return paths.select(
         F.col("id").alias("employee_id"), F.col("node")["full_name"].alias("full_name"),
         _path_text(F.col("path"), "full_name", " -> ").alias("name_path"),
@@ -84,9 +93,9 @@ FROM r JOIN employees e ON e.employee_id = r.employee_id
 """
 
 
-def tree_paths(employees: DataFrame) -> DataFrame:
-    """Path table: for each employee reachable from a root, the ids from the root down."""
-    paths = H.root_paths(H.ancestry(employees, []))
+def tree_paths(anc: DataFrame) -> DataFrame:
+    """Path table from an ancestor walk: for each employee reachable from a root, the ids from the root down."""
+    paths = H.root_paths(anc)
     ids = F.transform("path", lambda x: x["id"])
     return paths.select(
         F.col("id").alias("employee_id"), ids.alias("path"), F.size("path").cast("int").alias("depth"),
@@ -97,7 +106,7 @@ def tree_paths(employees: DataFrame) -> DataFrame:
 def materialise_tree_path(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and write the path table, so subtree / ancestor questions become prefix tests."""
     t = Tables(spark, source_dir)
-    path = t.store().commit(tree_paths(t.employees), "employee_tree_paths", param_key("tree_paths"))
+    path = t.store().commit(tree_paths(_walks(t)), "employee_tree_paths", param_key("tree_paths"))
     return spark.read.parquet(path)
 
 
@@ -118,7 +127,7 @@ FROM r
 def org_closure(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transitive closure of manager links: (ancestor, descendant, shortest distance, label)."""
     t = Tables(spark, source_dir)
-    pairs = H.closure(_walks(t, ["full_name", "department"]))
+    pairs = H.closure(_walks(t))
     return pairs.select(
         "ancestor_id", "descendant_id", F.col("ancestor")["full_name"].alias("manager_name"),
         F.col("descendant")["full_name"].alias("subordinate_name"),
@@ -148,7 +157,7 @@ FROM cl JOIN employees m ON m.employee_id = cl.a JOIN employees s ON s.employee_
 def manager_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every manager, all subordinates at any depth with their level (closure joined to names)."""
     t = Tables(spark, source_dir)
-    pairs = H.closure(_walks(t, ["full_name", "job_title", "salary"]))
+    pairs = H.closure(_walks(t))
     return pairs.select(
         F.col("ancestor_id").alias("manager_id"), F.col("ancestor")["full_name"].alias("manager_name"),
         F.col("descendant_id").alias("subordinate_id"), F.col("descendant")["full_name"].alias("subordinate_name"),
@@ -168,7 +177,7 @@ def org_rollup(spark: SparkSession, source_dir: str, top: int = 50) -> DataFrame
     with the number of distinct subordinates at any depth."""
     t = Tables(spark, source_dir)
     emp = t.employees
-    subs = H.closure(_walks(t, [])).groupBy(F.col("ancestor_id").alias("employee_id")).agg(
+    subs = H.closure(_walks(t)).groupBy(F.col("ancestor_id").alias("employee_id")).agg(
         F.count(F.lit(1)).alias("total_subordinates"))
     direct = emp.filter(F.col("manager_id").isNotNull()).groupBy(F.col("manager_id").alias("employee_id")).agg(
         F.sum(F.coalesce(F.col("salary"), F.lit(0))).alias("direct_cost"))
@@ -201,7 +210,7 @@ ORDER BY team_cost DESC, employee_id LIMIT 50
 
 def org_integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Employees with a broken reporting line: self, missing_manager, cycle or unreachable."""
-    anc = _walks(Tables(spark, source_dir), [])
+    anc = _walks(Tables(spark, source_dir))
     emp_ids = anc.select(F.col("id").alias("m_id"))
     rows = anc.join(emp_ids, anc["parent"] == emp_ids["m_id"], "left")
     problem = (F.when(F.col("parent") == F.col("id"), "self")
@@ -302,8 +311,9 @@ FROM n
 
 def restore_source_shape(spark: SparkSession, source_dir: str) -> DataFrame:
     """Employees back in the source system's shape: source names and types, IsActive, OrgLevel."""
-    emp = Tables(spark, source_dir).employees
-    depth = tree_paths(emp).select("employee_id", "depth")
+    t = Tables(spark, source_dir)
+    emp = t.employees
+    depth = tree_paths(_walks(t)).select("employee_id", "depth")
     rows = emp.join(depth, "employee_id", "left")
     return rows.select(
         F.col("employee_id").alias("EmployeeID"), F.col("manager_id").alias("ManagerID"),

@@ -84,6 +84,17 @@ class TableStore:
         writer.parquet(path)
         return path
 
+    def fingerprint(self, path: str) -> str:
+        """Identity of the files under ``path`` (names, sizes, modification times), so a result
+        derived from them is reused only while they are unchanged."""
+        fs = self._fs(path)
+        it = fs.listFiles(self._Path(path), True)
+        parts = []
+        while it.hasNext():
+            st = it.next()
+            parts.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
+        return param_key(path, *sorted(parts))
+
     def read(self, table: str, key: str, schema: str | None = None) -> DataFrame:
         path = self.committed(table, key)
         if path is None:
