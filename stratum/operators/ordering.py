@@ -21,8 +21,19 @@ _LOW_BITS = (1 << 33) - 1
 
 def with_ordinal(df: DataFrame, order: list[Column], name: str = "ordinal") -> DataFrame:
     """``df`` plus a column ``name`` = 1..n following ``order`` (which must be a total order)."""
+    return _numbered(df.orderBy(*order), name)
+
+
+def with_dense_index(df: DataFrame, name: str = "index") -> DataFrame:
+    """``df`` plus a column ``name`` = 1..n in no particular order (new surrogate keys).
+
+    Rows keep their partitions: no sort and no shuffle of the rows, only the per-partition counts."""
+    return _numbered(df, name)
+
+
+def _numbered(df: DataFrame, name: str) -> DataFrame:
     checkpoint_root(df.sparkSession)
-    tagged = df.orderBy(*order).withColumn("_ord_mid", F.monotonically_increasing_id())
+    tagged = df.withColumn("_ord_mid", F.monotonically_increasing_id())
     tagged = tagged.checkpoint(eager=True)
     part = F.shiftrightunsigned(F.col("_ord_mid"), 33)
     counts = tagged.groupBy(part.alias("_ord_part")).agg(F.count(F.lit(1)).alias("_ord_n"))

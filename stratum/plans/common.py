@@ -10,16 +10,20 @@ from stratum.sources.store import TableStore, param_key, store_for
 
 
 class Tables:
-    """Lazy, declared-schema access to the tables of one source folder: ``Tables(spark, d).txns``."""
+    """Lazy, declared-schema access to the tables of one source folder: ``Tables(spark, d).txns``.
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    ``spread=True`` is for jobs that parse documents row by row: a table that scans as far fewer
+    splits than there are cores is dealt over all cores before the parsing (``spread_small_scan``)."""
+
+    def __init__(self, spark: SparkSession, source_dir: str, spread: bool = False):
         self.spark = spark
         self.source_dir = source_dir
+        self.spread = spread
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.source_dir, name)
+        return read_table(self.spark, self.source_dir, name, self.spread)
 
     def store(self) -> TableStore:
         return store_for(self.spark, self.source_dir)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.functions.money import txn_amount
 from stratum.operators import versions as V
+from stratum.operators.ordering import segmented_scan
 from stratum.plans.common import AMOUNT_SQL, Tables, amount_sql, param_key
 
 
@@ -17,11 +18,15 @@ def _ts(value: str) -> F.Column:
 
 
 def version_table(txns: DataFrame, history: DataFrame) -> DataFrame:
-    """All versions of every transaction numbered by validity start, with amount and current flag."""
-    vers = V.versions(txns, history)
-    w = Window.partitionBy("txn_id").orderBy("valid_from", F.col("valid_to").asc_nulls_last())
-    return vers.select(
-        "txn_id", F.row_number().over(w).cast("int").alias("version_no"), "quantity",
+    """All versions of every transaction numbered by validity start, with amount and current flag.
+
+    version_no is a running count per txn_id in (valid_from, valid_to) order. It comes from a
+    segmented scan over a range-sorted copy rather than a window partitioned by txn_id, so a
+    transaction with a very long history is numbered by many tasks, not one."""
+    vers = V.versions(txns, history).withColumn("_one", F.lit(1))
+    numbered = segmented_scan(vers, "txn_id", [F.col("valid_from"), F.col("valid_to").asc_nulls_last()], "_one", "_v")
+    return numbered.select(
+        "txn_id", F.col("_v_sum").cast("int").alias("version_no"), "quantity",
         txn_amount().alias("amount"), "payment_status", "valid_from", "valid_to",
         F.col("valid_to").isNull().alias("is_current"))
 

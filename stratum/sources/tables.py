@@ -71,6 +71,23 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
+def read_table(spark: SparkSession, source_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read a table with its declared schema; ``spread`` applies ``spread_small_scan`` (for jobs that
+    parse documents row by row)."""
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
+    return spread_small_scan(df) if spread else df
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields far fewer splits than the session has cores.
+
+    Parquet splits at row-group boundaries, so a small table written as one row group is read by a
+    single task, and per-row work before the first shuffle (JSON and XML parsing, geometry) runs on
+    one core. Such a scan is dealt round-robin over the cores. A large table has at least one split
+    per row group and is returned unchanged, so it never pays an extra shuffle. Filters and column
+    pruning still reach the scan below the repartition. Jobs without heavy per-row work do not ask
+    for this: for them the extra exchange costs more than it saves."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df

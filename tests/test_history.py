@@ -61,3 +61,35 @@ def test_asof_join_matches_filter(spark, sf_dir):
     want = {r.txn_id: r.quantity for r in vers.filter(V.active_at(F.lit(at).cast("timestamp_ntz"))).collect()}
     got = {r.txn_id: r.quantity for r in joined.collect() if r.quantity is not None}
     assert got == want
+
+
+def test_asof_join_against_brute_force_with_hot_key(spark):
+    # Made-up versions: key 1 has a long history (most rows), other keys a few versions with gaps.
+    import random
+    rnd = random.Random(11)
+    base = dt.datetime(2024, 1, 1)
+    vrows, probes = [], []
+    for k in range(1, 30):
+        t = 0
+        for _ in range(400 if k == 1 else rnd.randint(0, 4)):
+            start = t + rnd.randint(0, 3)  # a gap of 0..3 hours between versions
+            end = start + rnd.randint(1, 5)
+            vrows.append((k, rnd.randint(1, 9), base + dt.timedelta(hours=start), base + dt.timedelta(hours=end)))
+            t = end
+        if vrows and vrows[-1][0] == k and rnd.random() < 0.5:  # an open current version
+            k_, q, s, _ = vrows[-1]
+            vrows[-1] = (k_, q, s, None)
+        for j in range(60 if k == 1 else 5):
+            probes.append((len(probes), k, base + dt.timedelta(hours=rnd.randint(-2, t + 3))))
+    probes.append((len(probes), 99, base))  # a key without versions
+    vers = spark.createDataFrame(vrows, "txn_id bigint, quantity int, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    pdf = spark.createDataFrame(probes, "probe_id bigint, txn_id bigint, ts timestamp_ntz")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        got = {r.probe_id: r.quantity for r in V.asof_join(pdf, vers.repartition(7), "txn_id", "ts", ["quantity"]).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert len(got) == len(probes)
+    for pid, k, ts in probes:
+        live = [q for kk, q, s, e in vrows if kk == k and s <= ts and (e is None or e > ts)]
+        assert got[pid] == (live[0] if live else None), (pid, k, ts)

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from stratum.operators.ordering import segmented_scan, with_ordinal, with_prior_max
+from stratum.operators.ordering import segmented_scan, with_dense_index, with_ordinal, with_prior_max
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +45,14 @@ def test_with_ordinal_dense(spark, skewed):
     assert got == [r[0] for r in sorted(rows, key=lambda r: (r[2], r[0]))]
 
 
+def test_dense_index_numbers_every_row_once(spark, skewed):
+    rows, df = skewed
+    got = with_dense_index(df.filter(F.col("id") % 7 != 3), "n").select("id", "n").collect()
+    want = [r[0] for r in rows if r[0] % 7 != 3]
+    assert sorted(r.id for r in got) == want
+    assert sorted(r.n for r in got) == list(range(1, len(want) + 1))
+
+
 def test_prior_max(spark, skewed):
     rows, df = skewed
     got = {r.id: r.pm for r in with_prior_max(df, "id", "t", "pm").collect()}
