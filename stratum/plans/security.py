@@ -139,24 +139,25 @@ FROM sensitive_data s JOIN employees e ON e.employee_id = s.employee_id
 def entitlement_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every employee as viewer: rows and salary the row-level rule lets them see.
 
-    Without enumerating viewer x row pairs: a role holder (clearance 5) sees the table total (one
-    aggregate row, broadcast); anyone else sees their own row plus the rows naming them as manager
-    (self-managers counted once), from one group-by on manager_id."""
+    Without enumerating viewer x row pairs: a role holder (clearance 5) sees the table totals (two
+    scalar subqueries, evaluated once); anyone else sees their own row plus the rows naming them as
+    manager (self-managers counted once), from one group-by on manager_id."""
     emp = Tables(spark, source_dir).employees
-    total = emp.agg(F.count(F.lit(1)).alias("all_rows"), F.sum("salary").alias("all_salary"))
+    all_rows = emp.select(F.count(F.lit(1))).scalar()
+    all_salary = emp.select(F.sum("salary")).scalar()
     reports = emp.filter(F.col("manager_id").isNotNull() & (F.col("manager_id") != F.col("employee_id"))) \
         .groupBy(F.col("manager_id").alias("employee_id")).agg(
             F.count(F.lit(1)).alias("n_reports"), F.sum("salary").alias("s_reports"))
     rows = emp.select("employee_id", "salary", (F.col("clearance_level") == 5).alias("has_role")) \
-        .join(reports, "employee_id", "left").crossJoin(F.broadcast(total))
+        .join(reports, "employee_id", "left")
     own_rows = F.lit(1) + F.coalesce(F.col("n_reports"), F.lit(0))
     own_salary = F.when(F.col("salary").isNull() & F.col("s_reports").isNull(), F.lit(None)).otherwise(
         F.coalesce(F.col("salary"), F.lit(0)) + F.coalesce(F.col("s_reports"), F.lit(0)))
     role = F.coalesce(F.col("has_role"), F.lit(False))
     return rows.select(
         F.col("employee_id").alias("viewer_id"), role.alias("has_role"),
-        F.when(role, F.col("all_rows")).otherwise(own_rows).cast("bigint").alias("visible_rows"),
-        F.when(role, F.col("all_salary")).otherwise(own_salary).cast("decimal(38,2)").alias("visible_salary"))
+        F.when(role, all_rows).otherwise(own_rows).cast("bigint").alias("visible_rows"),
+        F.when(role, all_salary).otherwise(own_salary).cast("decimal(38,2)").alias("visible_salary"))
 
 
 ENTITLEMENT_REPORT_SQL = """

@@ -70,14 +70,19 @@ class DedupedEventStream:
         prior = self.seen().select(self.partition, "log_id")
         fresh = rows.join(prior, [self.partition, "log_id"], "left_anti").select(
             *[f.split(" ")[0] for f in INGESTED_SCHEMA.split(", ")]).persist()
-        self.store.commit(fresh.repartition(self.partition), self.events_table, bkey, partition_by=[self.partition])
+        # Rebalance on the folder column: AQE splits a hot day over several writers and packs small
+        # days together, so no task writes a third of a batch and tiny days do not each get a task.
+        self.store.commit(fresh.hint("rebalance", self.partition), self.events_table, bkey, partition_by=[self.partition])
         return fresh
 
     def run(self, on_batch: Callable[[DataFrame, int], None] | None = None, max_files_per_batch: int = 1) -> None:
         def each(batch: DataFrame, batch_id: int) -> None:
             fresh = self.new_events(batch, batch_id)
-            if on_batch is not None:
-                on_batch(fresh, batch_id)
+            try:
+                if on_batch is not None:
+                    on_batch(fresh, batch_id)
+            finally:
+                fresh.unpersist()
 
         checkpoint = self.store.location("_stream_checkpoints", self.key)
         query = (read_event_stream(self.spark, self.files, max_files_per_batch).writeStream
