@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.operators.ordering import with_ordinal
+from stratum.operators.ordering import with_dense_index
 from stratum.operators.snapshots import keyed_changes
 from stratum.plans.common import Tables, param_key
 
@@ -80,7 +80,7 @@ def merge_product_output(spark: SparkSession, source_dir: str) -> DataFrame:
     """MERGE the latest unprocessed feed row per key into the catalogue with an OUTPUT report.
 
     action_code is ignored: keys in the catalogue are updated, others inserted under new ids above
-    the current maximum (numbered without a global sort). Fails when a key keeps two source rows."""
+    the current maximum (dense, numbered per partition without a sort). Fails when a key keeps two source rows."""
     t = Tables(spark, source_dir)
     parsed = parse_feed(t.etl_feed).filter(F.col("product_key").isNotNull() &
                                            (F.col("price").isNull() | (F.col("price") >= 0)))
@@ -95,7 +95,7 @@ def merge_product_output(spark: SparkSession, source_dir: str) -> DataFrame:
                    F.col("price").alias("new_price")).join(
         prods, F.col("product_key") == prods["product_id"], "left")
     max_id = t.products.agg(F.max("product_id")).first()[0] or 0
-    ins = with_ordinal(j.filter(F.col("product_id").isNull()), [F.col("product_key")], "_n") \
+    ins = with_dense_index(j.filter(F.col("product_id").isNull()), "_n") \
         .withColumn("product_id", (F.col("_n") + F.lit(max_id)).cast("bigint")).drop("_n") \
         .withColumn("action", F.lit("INSERT"))
     upd = j.filter(F.col("product_id").isNotNull()).withColumn("action", F.lit("UPDATE"))
