@@ -57,7 +57,8 @@ def asof_join(probes: DataFrame, vers: DataFrame, key: str, probe_ts: str, value
     v = vers.select(F.col(key).alias("_k"), F.col("valid_from").alias("_t"), F.lit(0).alias("_kind"),
                     F.lit(1).alias("_isv"), *value_cols, F.col("valid_to").alias("_vt"),
                     F.lit(None).cast(p.schema["_probe"].dataType).alias("_probe"))
-    scanned = segmented_scan(p.unionByName(v), "_k", [F.col("_t"), F.col("_kind")], "_isv", "_a")
+    order = [F.col("_t"), F.col("_kind"), F.col("_vt").asc_nulls_last()]  # equal starts: the longest version wins
+    scanned = segmented_scan(p.unionByName(v), "_k", order, "_isv", "_a")
     hits = scanned.filter(F.col("_kind") == 1).select("_k", F.col("_a_sum").alias("_ord"), "_t", "_probe")
     starts = scanned.filter(F.col("_kind") == 0).select(
         "_k", F.col("_a_sum").alias("_ord"), F.struct(*value_cols, "_vt").alias("_v"))

@@ -16,6 +16,9 @@ CASES = [
     (A.late_event_report, A.LATE_EVENT_REPORT_SQL, "event_day date, events bigint, late_events bigint, max_lateness_s bigint"),
     (A.classify_tiering, A.CLASSIFY_TIERING_SQL,
      "source string, record_key bigint, bytes bigint, tier string, object_key string"),
+    (A.audit_txn_reconciliation, A.AUDIT_TXN_RECONCILIATION_SQL,
+     "log_id bigint, txn_id bigint, event_time timestamp_ntz, event_type string, logged_amount decimal(18,2), "
+     "version_valid_from timestamp_ntz, version_amount decimal(18,2), version_status string, amount_agrees boolean"),
 ]
 
 
@@ -32,6 +35,12 @@ def test_late_event_report_on_odd_tables(spark):
     assert_same_rows(A.late_event_report(spark, odd), duck_for(odd), A.LATE_EVENT_REPORT_SQL)
 
 
+def test_audit_txn_reconciliation_on_odd_tables(spark):
+    import os
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    assert_same_rows(A.audit_txn_reconciliation(spark, odd), duck_for(odd), A.AUDIT_TXN_RECONCILIATION_SQL)
+
+
 def test_tiering_object_values_over_limit(spark, sf_dir):
     df = A.classify_tiering(spark, sf_dir, limit_bytes=5000)
     big = df.filter("tier = 'object'")
