@@ -82,9 +82,12 @@ def with_prior_max(df: DataFrame, order: str, value: str, name: str) -> DataFram
                                                                               "_pm_local")
 
 
-def segmented_scan(df: DataFrame, key: str, order: list[Column], value: str, prefix: str = "scan") -> DataFrame:
+def segmented_scan(df: DataFrame, key: str, order: list[Column], value: str, prefix: str = "scan",
+                   running_sum: bool = True) -> DataFrame:
     """Per ``key`` in ``order``: inclusive running sum, previous and next value, and first value of
     ``value`` (non-null), as columns ``{prefix}_sum``, ``{prefix}_prev``, ``{prefix}_next``, ``{prefix}_first``.
+    With ``running_sum=False`` there is no ``{prefix}_sum`` and ``value`` may be of any type (a
+    struct of coordinates, for example).
 
     A window partitioned by ``key`` puts a hot key in one task. Here rows are range-sorted on
     (key, order), so a hot key spans many partitions. Windows run per (key, partition), and the runs
@@ -97,8 +100,9 @@ def segmented_scan(df: DataFrame, key: str, order: list[Column], value: str, pre
     tagged = tagged.withColumn("_sc_part", part)
     w = Window.partitionBy(key, "_sc_part").orderBy("_sc_mid")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = F.sum(value).over(upto) if running_sum else F.lit(0).cast("bigint")
     local = tagged.select(
-        "*", F.sum(value).over(upto).alias("_sc_sum"), F.lag(value).over(w).alias("_sc_prev"),
+        "*", running.alias("_sc_sum"), F.lag(value).over(w).alias("_sc_prev"),
         F.lead(value).over(w).alias("_sc_next"), F.first(value).over(upto).alias("_sc_first"))
     summary = local.groupBy("_sc_part").agg(
         F.min_by(F.struct(F.col(key).alias("k"), F.col(value).alias("v")), "_sc_mid").alias("head"),
@@ -131,9 +135,10 @@ def segmented_scan(df: DataFrame, key: str, order: list[Column], value: str, pre
     at_head = F.col(key) == F.col("_fx_head")
     at_tail = F.col(key) == F.col("_fx_tail")
     total = F.when(at_head & F.col("_fx_off").isNotNull(), F.col("_sc_sum") + F.col("_fx_off")).otherwise(F.col("_sc_sum"))
+    sums = [total.cast(sum_type).alias(f"{prefix}_sum")] if running_sum else []
     return j.select(
         *[c for c in df.columns],
-        total.cast(sum_type).alias(f"{prefix}_sum"),
+        *sums,
         F.when(at_head, F.coalesce("_sc_prev", "_fx_prev")).otherwise(F.col("_sc_prev")).alias(f"{prefix}_prev"),
         F.when(at_tail, F.coalesce("_sc_next", "_fx_next")).otherwise(F.col("_sc_next")).alias(f"{prefix}_next"),
         F.when(at_head, F.coalesce("_fx_first", "_sc_first")).otherwise(F.col("_sc_first")).alias(f"{prefix}_first"))

@@ -7,11 +7,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.functions.geo import EARTH_RADIUS_KM, haversine_km, point_wkt, unit_vector, unit_vector_py
 from stratum.functions.money import txn_amount
+from stratum.operators.ordering import segmented_scan
 from stratum.operators.spatial import closest_pairs, points_in_polygons, polygon_edges
 from stratum.plans.common import AMOUNT_SQL, Tables
 from stratum.session import checkpoint_root
@@ -115,35 +116,22 @@ def route_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each employee's located transactions in (txn_time, txn_id) order as a route: length, point
     count, second point and bounding box.
 
-    The ordered walk is split by day: legs inside a day come from a window over (employee, day),
-    legs between days from a window over the per-day first/last points, so a hot employee's route is
-    spread over many tasks and no window holds more than one day of one employee."""
+    The walk is a segmented scan: rows are range-sorted on (employee, txn_time, txn_id), so a hot
+    employee's route is spread over many tasks, and each row gets the previous and next point of
+    its route, carried across task boundaries by a table with one row per partition. A route's
+    first row is the one without a previous point; its next point is the route's second point.
+    Everything else is a partial aggregation per employee."""
     rows = located(Tables(spark, source_dir).txns).filter(F.col("employee_id").isNotNull()).select(
         "employee_id", "txn_id", "txn_time", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"),
-        F.to_date("txn_time").alias("day"))
-    w = Window.partitionBy("employee_id", "day").orderBy("txn_time", "txn_id")
-    legs = rows.withColumn("_plat", F.lag("lat").over(w)).withColumn("_plon", F.lag("lon").over(w)) \
-        .withColumn("_rn", F.row_number().over(w))
-    leg = F.when(F.col("_plat").isNotNull(), haversine_km("_plat", "_plon", "lat", "lon")).otherwise(F.lit(0.0))
-    order = F.struct("txn_time", "txn_id")
-    pt = F.struct("lat", "lon")
-    days = legs.groupBy("employee_id", "day").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(leg).alias("inner_km"),
-        F.min_by(pt, order).alias("first_pt"), F.max_by(pt, order).alias("last_pt"),
-        F.first(F.when(F.col("_rn") == 2, pt), ignorenulls=True).alias("second_pt"),
+        F.struct(F.col("latitude").alias("lat"), F.col("longitude").alias("lon")).alias("pt"))
+    walk = segmented_scan(rows, "employee_id", [F.col("txn_time"), F.col("txn_id")], "pt", "r", running_sum=False)
+    leg = F.when(F.col("r_prev").isNotNull(),
+                 haversine_km(F.col("r_prev.lat"), F.col("r_prev.lon"), F.col("lat"), F.col("lon"))).otherwise(F.lit(0.0))
+    per = walk.groupBy("employee_id").agg(
+        F.count(F.lit(1)).alias("num_points"), F.sum(leg).alias("length_km"),
+        F.first(F.when(F.col("r_prev").isNull(), F.col("r_next")), ignorenulls=True).alias("_second"),
         F.min("lat").alias("min_lat"), F.max("lat").alias("max_lat"), F.min("lon").alias("min_lon"),
         F.max("lon").alias("max_lon"))
-    wd = Window.partitionBy("employee_id").orderBy("day")
-    days = days.withColumn("_prev", F.lag("last_pt").over(wd)).withColumn("_drn", F.row_number().over(wd)) \
-        .withColumn("_next_first", F.lead("first_pt").over(wd))
-    link = F.when(F.col("_prev").isNotNull(), haversine_km(F.col("_prev.lat"), F.col("_prev.lon"),
-                                                           F.col("first_pt.lat"), F.col("first_pt.lon"))).otherwise(0.0)
-    second = F.when(F.col("n") >= 2, F.col("second_pt")).otherwise(F.col("_next_first"))
-    per = days.groupBy("employee_id").agg(
-        F.sum("n").cast("bigint").alias("num_points"), F.sum(F.col("inner_km") + link).alias("length_km"),
-        F.first(F.when(F.col("_drn") == 1, second), ignorenulls=True).alias("_second"),
-        F.min("min_lat").alias("min_lat"), F.max("max_lat").alias("max_lat"), F.min("min_lon").alias("min_lon"),
-        F.max("max_lon").alias("max_lon"))
     return per.select("employee_id", "num_points", F.col("length_km").cast("double"),
                       point_wkt(F.col("_second.lat"), F.col("_second.lon")).alias("second_wkt"),
                       "min_lat", "max_lat", "min_lon", "max_lon")

@@ -39,6 +39,26 @@ def test_segmented_scan(spark, skewed):
             assert g.s_first == seq[0][3]
 
 
+def test_segmented_scan_struct_neighbours(spark, skewed):
+    rows, df = skewed
+    pts = df.withColumn("p", F.struct(F.col("v").alias("a"), F.col("id").alias("b")))
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        got = {r.id: r for r in segmented_scan(pts, "k", [F.col("t"), F.col("id")], "p", "s", running_sum=False).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert "s_sum" not in next(iter(got.values())).asDict()
+    by = {}
+    for r in sorted(rows, key=lambda r: (r[1], r[2], r[0])):
+        by.setdefault(r[1], []).append(r)
+    for seq in by.values():
+        for i, r in enumerate(seq):
+            g = got[r[0]]
+            assert (tuple(g.s_prev) if g.s_prev else None) == ((seq[i - 1][3], seq[i - 1][0]) if i else None)
+            assert (tuple(g.s_next) if g.s_next else None) == (
+                (seq[i + 1][3], seq[i + 1][0]) if i + 1 < len(seq) else None)
+
+
 def test_with_ordinal_dense(spark, skewed):
     rows, df = skewed
     got = [r.id for r in with_ordinal(df, [F.col("t"), F.col("id")], "n").orderBy("n").collect()]
