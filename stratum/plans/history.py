@@ -126,6 +126,49 @@ FROM txns t LEFT JOIN a ON a.txn_id = t.txn_id
 """
 
 
+CHANGE_FIELDS = ["quantity", "amount", "payment_status"]
+
+
+def version_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Change log of the versioned transactions, in the shape of a version (flashback) query: per
+    version its period, operation ('I' for a transaction's first version, 'U' after) and which of
+    quantity, amount and payment status differ from the previous version (NULL-safe), with the
+    previous amount and status beside the new ones.
+
+    The previous version comes from a segmented scan over a range sort on (txn_id, valid_from,
+    valid_to), so a transaction with a very long history is spread over many tasks."""
+    t = Tables(spark, source_dir)
+    vers = V.versions(t.txns, t.txn_history).select(
+        "txn_id", "valid_from", "valid_to", "quantity", txn_amount().alias("amount"), "payment_status")
+    state = F.struct(*[F.col(c) for c in CHANGE_FIELDS]).alias("_state")
+    scan = segmented_scan(vers.select("*", state), "txn_id", [F.col("valid_from"), F.col("valid_to").asc_nulls_last()],
+                          "_state", "_v", running_sum=False)
+    prev = F.col("_v_prev")
+    changed = F.filter(F.array(*[F.when(prev.isNotNull() & ~F.col(c).eqNullSafe(prev[c]), F.lit(c)) for c in CHANGE_FIELDS]),
+                       lambda x: x.isNotNull())
+    return scan.select(
+        "txn_id", "valid_from", "valid_to", F.when(prev.isNull(), "I").otherwise("U").alias("operation"),
+        changed.alias("changed_columns"), prev["amount"].alias("previous_amount"), "amount",
+        prev["payment_status"].alias("previous_status"), "payment_status")
+
+
+VERSION_CHANGES_SQL = f"""
+WITH v AS ({_VERSIONS_SQL}),
+k AS (SELECT txn_id, valid_from, valid_to, quantity, {AMOUNT_SQL} AS amount, payment_status FROM v
+      WHERE valid_to IS NULL OR valid_to <> valid_from),
+l AS (SELECT *, lag(quantity) OVER w AS pq, lag(amount) OVER w AS pa, lag(payment_status) OVER w AS ps,
+             row_number() OVER w AS rn
+      FROM k WINDOW w AS (PARTITION BY txn_id ORDER BY valid_from, valid_to NULLS LAST))
+SELECT txn_id, valid_from, valid_to, CASE WHEN rn = 1 THEN 'I' ELSE 'U' END AS operation,
+       CASE WHEN rn = 1 THEN []::VARCHAR[] ELSE list_concat(list_concat(
+         CASE WHEN quantity IS DISTINCT FROM pq THEN ['quantity'] ELSE []::VARCHAR[] END,
+         CASE WHEN amount IS DISTINCT FROM pa THEN ['amount'] ELSE []::VARCHAR[] END),
+         CASE WHEN payment_status IS DISTINCT FROM ps THEN ['payment_status'] ELSE []::VARCHAR[] END) END AS changed_columns,
+       pa AS previous_amount, amount, ps AS previous_status, payment_status
+FROM l
+"""
+
+
 def versions_per_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per transaction with two or more versions (zero-length ones included): count, first and last
     change, and calendar-day boundaries between them."""

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_columns, assert_same_rows
+from conftest import assert_columns, assert_same_rows, duck_for
 from stratum.operators import versions as V
 from stratum.plans import history as Hs
 
@@ -25,6 +25,9 @@ CASES = [
      "txn_id bigint, current_amount decimal(18,2), amount_at_t decimal(18,2), changed boolean"),
     (Hs.versions_per_key, Hs.VERSIONS_PER_KEY_SQL,
      "txn_id bigint, version_count bigint, first_version timestamp_ntz, last_change timestamp_ntz, days_spanned int"),
+    (Hs.version_changes, Hs.VERSION_CHANGES_SQL,
+     "txn_id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, operation string, changed_columns array<string>, "
+     "previous_amount decimal(18,2), amount decimal(18,2), previous_status string, payment_status string"),
     (Hs.history_retention, Hs.HISTORY_RETENTION_SQL,
      "txn_id bigint, quantity int, unit_price decimal(18,4), discount_pct decimal(5,4), payment_status string, "
      "valid_from timestamp_ntz, valid_to timestamp_ntz"),
@@ -93,3 +96,9 @@ def test_asof_join_against_brute_force_with_hot_key(spark):
     for pid, k, ts in probes:
         live = [q for kk, q, s, e in vrows if kk == k and s <= ts and (e is None or e > ts)]
         assert got[pid] == (live[0] if live else None), (pid, k, ts)
+
+
+def test_version_changes_on_odd_tables(spark):
+    import os
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    assert_same_rows(Hs.version_changes(spark, odd), duck_for(odd), Hs.VERSION_CHANGES_SQL)
