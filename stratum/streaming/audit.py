@@ -166,6 +166,44 @@ FROM e GROUP BY 1, 2
 """
 
 
+# ---------------------------------------------------------------- stream_event_counts_final
+
+def stream_event_counts_final(spark: SparkSession, source_dir: str, files: str | None = None,
+                              lateness_days: int = 10) -> DataFrame:
+    """Counts per (event_day, event_type), each emitted once, when the day is final.
+
+    Spark's own event-time machinery: a watermark ``lateness_days`` behind the largest event time
+    seen, de-duplication of log_id within the watermark, and one-day windows in append mode, so a
+    day's row is written once the watermark has passed the day's end and its state is dropped. The
+    state holds only the days still open, whatever the length of the stream. Rows later than the
+    watermark are dropped by design; the input promises none arrive that late. Output goes to the
+    parquet file sink, whose commit log makes the written rows exactly-once across restarts."""
+    files = files or event_log_files(source_dir)
+    store = store_for(spark, source_dir)
+    key = param_key("stream_event_counts_final", files, lateness_days)
+    events = read_event_stream(spark, files).withColumn("event_ts", F.col("event_time").cast("timestamp"))
+    counts = (events.withWatermark("event_ts", f"{lateness_days} days")
+              .dropDuplicatesWithinWatermark(["log_id"])
+              .groupBy(F.window("event_ts", "1 day").alias("day"), "event_type")
+              .agg(F.count(F.lit(1)).alias("event_count"), F.max("severity").alias("max_severity")))
+    rows = counts.select(F.to_date(F.col("day.start")).alias("event_day"), "event_type",
+                         F.col("event_count").cast("bigint"), F.col("max_severity").cast("int"))
+    path = store.location("event_counts_final_days", key)
+    query = (rows.writeStream.format("parquet").outputMode("append").option("path", path)
+             .option("checkpointLocation", store.location("_stream_checkpoints", key))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return spark.read.schema(COUNTS_SCHEMA).parquet(path)
+
+
+STREAM_EVENT_COUNTS_FINAL_SQL = """
+WITH e AS (SELECT DISTINCT * FROM event_log WHERE event_time IS NOT NULL),
+h AS (SELECT max(event_time) - INTERVAL 10 DAY AS horizon FROM e)
+SELECT CAST(event_time AS DATE) AS event_day, event_type, count(*) AS event_count, max(severity) AS max_severity
+FROM e, h GROUP BY 1, 2, h.horizon HAVING CAST(event_time AS DATE) + INTERVAL 1 DAY <= h.horizon
+"""
+
+
 # ---------------------------------------------------------------- stream_change_feed
 
 CHANGES_SCHEMA = ("table_name STRING, record_id STRING, changes BIGINT, "

@@ -39,6 +39,14 @@ def test_stream_event_counts(spark, sf_dir, duck, split_events):
     assert_same_rows(SA.stream_event_counts(spark, sf_dir, files=split_events), duck, SA.STREAM_EVENT_COUNTS_SQL)
 
 
+def test_stream_event_counts_final(spark, sf_dir, duck, split_events):
+    df = SA.stream_event_counts_final(spark, sf_dir, files=split_events)
+    assert_columns(df, "event_day date, event_type string, event_count bigint, max_severity int")
+    assert_same_rows(df, duck, SA.STREAM_EVENT_COUNTS_FINAL_SQL)
+    # A rerun resumes from its checkpoint: nothing new to read, nothing written twice.
+    assert_same_rows(SA.stream_event_counts_final(spark, sf_dir, files=split_events), duck, SA.STREAM_EVENT_COUNTS_FINAL_SQL)
+
+
 def test_stream_change_feed(spark, sf_dir, duck, split_events):
     df = SA.stream_change_feed(spark, sf_dir, files=split_events)
     assert_columns(df, "table_name string, record_id string, last_op string, changes bigint, last_time timestamp_ntz, "
