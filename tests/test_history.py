@@ -102,3 +102,9 @@ def test_version_changes_on_odd_tables(spark):
     import os
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert_same_rows(Hs.version_changes(spark, odd), duck_for(odd), Hs.VERSION_CHANGES_SQL)
+
+
+@pytest.mark.parametrize("at", ["2021-06-01 00:00:00", "2024-01-01 00:00:00", "2026-12-31 23:59:59"])
+def test_as_of_gives_at_most_one_version_per_key(spark, sf_dir, at):
+    df = Hs.temporal_as_of(spark, sf_dir, at=at)
+    assert df.groupBy("txn_id").count().filter("count > 1").isEmpty()
