@@ -8,8 +8,8 @@ committed and writes nothing, which makes every sink exactly-once.
 Duplicate deliveries (same log_id, identical rows) are removed against the job's own append-only
 event table, partitioned by event_day (the ingest) or event_month (jobs that keep only aggregates,
 where day folders would mean thousands of tiny files per batch). Copies share their event time, so
-the anti-join is on (partition, log_id); no streaming state grows with the number of events, and
-late rows are never dropped.
+the anti-join is on (partition, log_id) and reads only the folders of the batch's own days; no
+streaming state grows with the number of events, and late rows are never dropped.
 """
 
 from __future__ import annotations
@@ -67,8 +67,17 @@ class DedupedEventStream:
             return self.spark.read.schema(INGESTED_SCHEMA).parquet(path)
         rows = batch.dropDuplicates(["log_id"]).withColumn("event_day", F.to_date("event_time")) \
             .withColumn("event_month", F.trunc(F.to_date("event_time"), "month"))
-        prior = self.seen().select(self.partition, "log_id")
-        fresh = rows.join(prior, [self.partition, "log_id"], "left_anti").select(
+        # Earlier copies can only sit in the folders of this batch's own days (months): read just
+        # those, so a batch costs its own size, not the size of everything ingested so far. The
+        # list has one value per calendar day (month) the batch touches, so it stays small.
+        touched = [r[0] for r in rows.select(self.partition).distinct().collect()]
+        in_folders = F.col(self.partition).isin([v for v in touched if v is not None])
+        if None in touched:
+            in_folders = in_folders | F.col(self.partition).isNull()
+        prior = self.seen().filter(in_folders).select(
+            F.col(self.partition).alias("_p_part"), F.col("log_id").alias("_p_log_id"))
+        same = F.col(self.partition).eqNullSafe(F.col("_p_part")) & (F.col("log_id") == F.col("_p_log_id"))
+        fresh = rows.join(prior, same, "left_anti").select(
             *[f.split(" ")[0] for f in INGESTED_SCHEMA.split(", ")]).persist()
         # Rebalance on the folder column: AQE splits a hot day over several writers and packs small
         # days together, so no task writes a third of a batch and tiny days do not each get a task.

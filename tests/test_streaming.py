@@ -64,3 +64,26 @@ def test_stream_txn_versions_equals_batch(spark, sf_dir, duck):
                        "valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean")
     assert_same_rows(df, duck, history.BUILD_TXN_VERSIONS_SQL)
     assert_same_rows(SV.stream_txn_versions(spark, sf_dir), duck, history.BUILD_TXN_VERSIONS_SQL)
+
+
+def test_ingest_drops_copies_across_batches_even_without_event_time(spark, sf_dir):
+    # Made-up audit events: log_id 1 has no event time, log_id 2 a normal one; both are delivered
+    # again in a second file, which the stream reads as a second micro-batch.
+    import datetime as dt
+
+    import pyarrow as pa
+
+    folder = tempfile.mkdtemp(prefix="stratum-test-copies-")
+    schema = pa.schema([("log_id", pa.int64()), ("event_time", pa.timestamp("us")), ("event_type", pa.string()),
+                        ("table_name", pa.string()), ("record_id", pa.string()), ("old_values", pa.string()),
+                        ("new_values", pa.string()), ("changed_by", pa.string()), ("session_context", pa.string()),
+                        ("severity", pa.int32())])
+    rows = [(1, None, "LOGIN", "HR.Employees", None, None, None, "u1", None, 1),
+            (2, dt.datetime(2024, 3, 1, 10, 0), "UPDATE", "Sales.Transactions", " 7", None, '{"amount": 5}', "u2", None, 2)]
+    table = pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema=schema)
+    for i in range(2):
+        pq.write_table(table, os.path.join(folder, f"event_log.part{i}.parquet"))
+    df = SA.audit_log_ingest(spark, sf_dir, files=os.path.join(folder, "event_log.part*"))
+    got = sorted((r.log_id, r.record_id, r.new_amount) for r in df.collect())
+    assert [(g[0], g[1]) for g in got] == [(1, None), (2, "7")]
+    assert float(got[1][2]) == 5.0
