@@ -44,7 +44,8 @@ def read_event_stream(spark: SparkSession, files: str, max_files_per_batch: int
 class DedupedEventStream:
     """Runs a stream over event-log files and hands each batch's new, de-duplicated events to a callback."""
 
-    def __init__(self, spark: SparkSession, store: TableStore, job: str, files: str, partition: str = "event_day"):
+    def __init__(self, spark: SparkSession, store: TableStore, job: str, files: str, partition: str = "event_day",
+                 compact_every: int = 64):
         self.spark = spark
         self.partition = partition  # event_day or event_month: the folder level of the event table
         self.store = store
@@ -52,12 +53,42 @@ class DedupedEventStream:
         self.files = files
         self.key = param_key(job, files)
         self.events_table = f"{job}_events"
+        self.compacted_table = f"{job}_events_compacted"
+        self.compact_every = compact_every
 
     def batch_key(self, batch_id: int) -> str:
         return f"{self.key}-{batch_id:010d}"
 
+    def _parts(self) -> tuple[str | None, list[str]]:
+        """The latest compacted snapshot (its key names the last batch it covers) and the committed
+        batches after it. Only keys newer than the snapshot are checked for a commit marker."""
+        last = next((k for k in reversed(self.store.keys(self.compacted_table))
+                     if k.startswith(self.key) and self.store.committed(self.compacted_table, k)), None)
+        newer = [k for k in self.store.keys(self.events_table) if k.startswith(self.key) and (last is None or k > last)]
+        return last, [k for k in newer if self.store.committed(self.events_table, k)]
+
     def seen(self) -> DataFrame:
-        return self.store.read_all(self.events_table, INGESTED_SCHEMA, prefix=self.key)
+        """Every event committed so far: the latest compacted snapshot plus the batches after it, so
+        the number of scans stays below ``compact_every`` however long the stream runs."""
+        last, tail = self._parts()
+        paths = ([self.store.committed(self.compacted_table, last)] if last else []) + \
+            [self.store.committed(self.events_table, k) for k in tail]
+        if not paths:
+            return self.spark.createDataFrame([], INGESTED_SCHEMA)
+        frames = [self.spark.read.schema(INGESTED_SCHEMA).parquet(p) for p in paths]
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
+    def _compact_if_due(self, bkey: str) -> None:
+        """After ``compact_every`` batches since the last snapshot, write everything seen so far as a
+        new snapshot under this batch's key. An interrupted compaction has no commit marker and is
+        ignored; the batches it would have covered are still read one by one."""
+        _, tail = self._parts()
+        if len(tail) >= self.compact_every:
+            self.store.commit(self.seen().hint("rebalance", self.partition), self.compacted_table, bkey,
+                              partition_by=[self.partition])
 
     def new_events(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Commit this batch's events that were not seen before and return them."""
@@ -82,6 +113,7 @@ class DedupedEventStream:
         # Rebalance on the folder column: AQE splits a hot day over several writers and packs small
         # days together, so no task writes a third of a batch and tiny days do not each get a task.
         self.store.commit(fresh.hint("rebalance", self.partition), self.events_table, bkey, partition_by=[self.partition])
+        self._compact_if_due(bkey)
         return fresh
 
     def run(self, on_batch: Callable[[DataFrame, int], None] | None = None, max_files_per_batch: int = 1) -> None:

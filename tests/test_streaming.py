@@ -87,3 +87,14 @@ def test_ingest_drops_copies_across_batches_even_without_event_time(spark, sf_di
     got = sorted((r.log_id, r.record_id, r.new_amount) for r in df.collect())
     assert [(g[0], g[1]) for g in got] == [(1, None), (2, "7")]
     assert float(got[1][2]) == 5.0
+
+
+def test_event_table_compaction_keeps_every_event_once(spark, sf_dir, duck, split_events):
+    from stratum.sources.store import store_for
+    job = SA.DedupedEventStream(spark, store_for(spark, sf_dir), "compaction_check", split_events, compact_every=2)
+    job.run()
+    last, tail = job._parts()
+    assert last is not None and len(tail) < 2
+    want = duck.execute("select count(distinct log_id) from event_log").fetchone()[0]
+    seen = job.seen()
+    assert seen.count() == want and seen.select("log_id").distinct().count() == want
