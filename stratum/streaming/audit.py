@@ -164,14 +164,20 @@ FROM v
 # ---------------------------------------------------------------- stream_event_counts
 
 COUNTS_SCHEMA = "event_day DATE, event_type STRING, event_count BIGINT, max_severity INT"
+# The running count table also keeps each group's latest event time (their maximum is the stream's
+# progress) and the batch in which the group became final (NULL while open).
+_RUNNING_SCHEMA = COUNTS_SCHEMA + ", last_time TIMESTAMP_NTZ, final_batch BIGINT"
+_COUNT_COLUMNS = [c.split(" ")[0] for c in COUNTS_SCHEMA.split(", ")]
 
 
 def stream_event_counts(spark: SparkSession, source_dir: str, files: str | None = None, lateness_days: int = 10) -> DataFrame:
     """Streaming count of distinct events per (event_day, event_type).
 
-    Each batch folds its new events into the count table (a new snapshot per batch) and appends the
-    days that became final, i.e. whose end lies ``lateness_days`` behind the largest event time seen,
-    to a table of final days, so each day is emitted there once."""
+    Each batch folds its new events into the count table (a new snapshot per batch). A day is final
+    once its end lies ``lateness_days`` behind the largest event time seen; the count table stamps
+    the batch in which each group became final, and that batch appends exactly those groups to a
+    table of final days, so each day is emitted there once. Progress and emitted state live in the
+    count table itself, so no batch rereads the events or the earlier output."""
     store = store_for(spark, source_dir)
     job = DedupedEventStream(spark, store, "stream_event_counts", files or event_log_files(source_dir), "event_month")
     counts_table, final_table = "event_counts", "event_counts_final"
@@ -181,23 +187,27 @@ def stream_event_counts(spark: SparkSession, source_dir: str, files: str | None
         if store.committed(counts_table, bkey):
             return
         prev_path = store.latest(counts_table, job.key)
-        prev = spark.read.parquet(prev_path) if prev_path else spark.createDataFrame([], COUNTS_SCHEMA)
+        prev = spark.read.schema(_RUNNING_SCHEMA).parquet(prev_path) if prev_path else spark.createDataFrame([], _RUNNING_SCHEMA)
         delta = fresh.groupBy("event_day", "event_type").agg(
-            F.count(F.lit(1)).alias("event_count"), F.max("severity").alias("max_severity"))
+            F.count(F.lit(1)).alias("event_count"), F.max("severity").alias("max_severity"),
+            F.max("event_time").alias("last_time"), F.lit(None).cast("bigint").alias("final_batch"))
         merged = prev.unionByName(delta).groupBy("event_day", "event_type").agg(
-            F.sum("event_count").cast("bigint").alias("event_count"), F.max("max_severity").cast("int").alias("max_severity"))
-        path = store.commit(merged, counts_table, bkey)
-        horizon = job.seen().agg(F.max("event_time")).first()[0]
+            F.sum("event_count").cast("bigint").alias("event_count"), F.max("max_severity").cast("int").alias("max_severity"),
+            F.max("last_time").alias("last_time"), F.min("final_batch").alias("final_batch"))
+        horizon = merged.agg(F.max("last_time")).first()[0]
         if horizon is not None:
-            done = spark.read.parquet(path).filter(
-                F.date_add(F.col("event_day"), 1 + lateness_days) <= F.to_date(F.lit(horizon)))
-            emitted = store.read_all(final_table, COUNTS_SCHEMA, prefix=job.key)
-            store.commit(done.join(emitted.select("event_day", "event_type"), ["event_day", "event_type"], "left_anti"),
-                         final_table, bkey)
+            now_final = F.date_add(F.col("event_day"), 1 + lateness_days) <= F.to_date(F.lit(horizon))
+            merged = merged.withColumn("final_batch", F.coalesce(
+                F.col("final_batch"), F.when(now_final, F.lit(batch_id).cast("bigint"))))
+        path = store.commit(merged, counts_table, bkey)
+        newly_final = spark.read.schema(_RUNNING_SCHEMA).parquet(path).filter(F.col("final_batch") == batch_id)
+        store.commit(newly_final.select(*_COUNT_COLUMNS), final_table, bkey)
 
     job.run(fold)
     latest = store.latest(counts_table, job.key)
-    return spark.read.parquet(latest) if latest else spark.createDataFrame([], COUNTS_SCHEMA)
+    if not latest:
+        return spark.createDataFrame([], COUNTS_SCHEMA)
+    return spark.read.schema(_RUNNING_SCHEMA).parquet(latest).select(*_COUNT_COLUMNS)
 
 
 STREAM_EVENT_COUNTS_SQL = """

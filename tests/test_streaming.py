@@ -98,3 +98,16 @@ def test_event_table_compaction_keeps_every_event_once(spark, sf_dir, duck, spli
     want = duck.execute("select count(distinct log_id) from event_log").fetchone()[0]
     seen = job.seen()
     assert seen.count() == want and seen.select("log_id").distinct().count() == want
+
+
+def test_stream_event_counts_emits_each_final_day_once(spark, sf_dir, duck, split_events):
+    from stratum.sources.store import store_for
+    SA.stream_event_counts(spark, sf_dir, files=split_events)
+    store = store_for(spark, sf_dir)
+    key = SA.DedupedEventStream(spark, store, "stream_event_counts", split_events).key
+    final = store.read_all("event_counts_final", SA.COUNTS_SCHEMA, prefix=key)
+    assert final.groupBy("event_day", "event_type").count().filter("count > 1").isEmpty()
+    # Emitted days are those ending ten days before the last event, with their complete counts.
+    want_sql = SA.STREAM_EVENT_COUNTS_SQL.replace("FROM e GROUP BY 1, 2", "FROM e GROUP BY 1, 2 HAVING CAST(event_time AS DATE) "
+                                                  "+ INTERVAL 11 DAY <= (SELECT CAST(max(event_time) AS DATE) FROM e)")
+    assert_same_rows(final, duck, want_sql)
