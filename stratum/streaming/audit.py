@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.functions import jsonlax
-from stratum.sources.store import TableStore, param_key, store_for
+from stratum.sources.store import CompactedLog, TableStore, param_key, store_for
 from stratum.sources.tables import SCHEMAS
 
 EVENT_SCHEMA = SCHEMAS["event_log"]
@@ -52,48 +52,19 @@ class DedupedEventStream:
         self.job = job
         self.files = files
         self.key = param_key(job, files)
-        self.events_table = f"{job}_events"
-        self.compacted_table = f"{job}_events_compacted"
-        self.compact_every = compact_every
+        # Append-only event table, one commit per batch, compacted every ``compact_every`` batches.
+        self.log = CompactedLog(store, f"{job}_events", self.key, INGESTED_SCHEMA, [partition], compact_every)
 
     def batch_key(self, batch_id: int) -> str:
-        return f"{self.key}-{batch_id:010d}"
-
-    def _parts(self) -> tuple[str | None, list[str]]:
-        """The latest compacted snapshot (its key names the last batch it covers) and the committed
-        batches after it. Only keys newer than the snapshot are checked for a commit marker."""
-        last = next((k for k in reversed(self.store.keys(self.compacted_table))
-                     if k.startswith(self.key) and self.store.committed(self.compacted_table, k)), None)
-        newer = [k for k in self.store.keys(self.events_table) if k.startswith(self.key) and (last is None or k > last)]
-        return last, [k for k in newer if self.store.committed(self.events_table, k)]
+        return self.log.batch_key(batch_id)
 
     def seen(self) -> DataFrame:
-        """Every event committed so far: the latest compacted snapshot plus the batches after it, so
-        the number of scans stays below ``compact_every`` however long the stream runs."""
-        last, tail = self._parts()
-        paths = ([self.store.committed(self.compacted_table, last)] if last else []) + \
-            [self.store.committed(self.events_table, k) for k in tail]
-        if not paths:
-            return self.spark.createDataFrame([], INGESTED_SCHEMA)
-        frames = [self.spark.read.schema(INGESTED_SCHEMA).parquet(p) for p in paths]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
-
-    def _compact_if_due(self, bkey: str) -> None:
-        """After ``compact_every`` batches since the last snapshot, write everything seen so far as a
-        new snapshot under this batch's key. An interrupted compaction has no commit marker and is
-        ignored; the batches it would have covered are still read one by one."""
-        _, tail = self._parts()
-        if len(tail) >= self.compact_every:
-            self.store.commit(self.seen().hint("rebalance", self.partition), self.compacted_table, bkey,
-                              partition_by=[self.partition])
+        """Every event committed so far (latest compaction plus the batches after it)."""
+        return self.log.read()
 
     def new_events(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Commit this batch's events that were not seen before and return them."""
-        bkey = self.batch_key(batch_id)
-        path = self.store.committed(self.events_table, bkey)
+        path = self.log.committed(batch_id)
         if path is not None:  # replay of a committed batch
             return self.spark.read.schema(INGESTED_SCHEMA).parquet(path)
         rows = batch.dropDuplicates(["log_id"]).withColumn("event_day", F.to_date("event_time")) \
@@ -112,8 +83,7 @@ class DedupedEventStream:
             *[f.split(" ")[0] for f in INGESTED_SCHEMA.split(", ")]).persist()
         # Rebalance on the folder column: AQE splits a hot day over several writers and packs small
         # days together, so no task writes a third of a batch and tiny days do not each get a task.
-        self.store.commit(fresh.hint("rebalance", self.partition), self.events_table, bkey, partition_by=[self.partition])
-        self._compact_if_due(bkey)
+        self.log.append(fresh.hint("rebalance", self.partition), batch_id)
         return fresh
 
     def run(self, on_batch: Callable[[DataFrame, int], None] | None = None, max_files_per_batch: int = 1) -> None:
@@ -261,31 +231,34 @@ CHANGES_SCHEMA = ("table_name STRING, record_id STRING, changes BIGINT, "
                   "latest STRUCT<event_time: TIMESTAMP_NTZ, log_id: BIGINT, event_type: STRING, new_values: STRING>")
 
 
+def _fold_changes(deltas: DataFrame) -> DataFrame:
+    """Combine partial per-record aggregates: changes add up, the latest change wins."""
+    return deltas.groupBy("table_name", "record_id").agg(
+        F.sum("changes").cast("bigint").alias("changes"), F.max("latest").alias("latest"))
+
+
 def stream_change_feed(spark: SparkSession, source_dir: str, files: str | None = None) -> DataFrame:
-    """Net latest change per audited record from the stream of INSERT / UPDATE / DELETE events,
-    upserted into a change table per batch."""
+    """Net latest change per audited record from the stream of INSERT / UPDATE / DELETE events.
+
+    Merge-on-read: each batch appends only its own per-record partial aggregate (change count and
+    latest change), so a batch costs its own size; reading folds the partials, and every 64 batches
+    they are folded into one compacted snapshot."""
     store = store_for(spark, source_dir)
     job = DedupedEventStream(spark, store, "stream_change_feed", files or event_log_files(source_dir), "event_month")
-    table = "record_changes"
+    log = CompactedLog(store, "record_change_deltas", job.key, CHANGES_SCHEMA, fold=_fold_changes)
 
-    def upsert(fresh: DataFrame, batch_id: int) -> None:
-        bkey = job.batch_key(batch_id)
-        if store.committed(table, bkey):
+    def append_delta(fresh: DataFrame, batch_id: int) -> None:
+        if log.committed(batch_id):
             return
-        prev_path = store.latest(table, job.key)
-        prev = spark.read.parquet(prev_path) if prev_path else spark.createDataFrame([], CHANGES_SCHEMA)
         ev = fresh.withColumn("record_id", F.trim("record_id")).filter(
             F.col("event_type").isin(*CHANGE_TYPES) & F.col("record_id").isNotNull())
         delta = ev.groupBy("table_name", "record_id").agg(
             F.count(F.lit(1)).alias("changes"),
             F.max(F.struct("event_time", "log_id", "event_type", "new_values")).alias("latest"))
-        merged = prev.unionByName(delta).groupBy("table_name", "record_id").agg(
-            F.sum("changes").cast("bigint").alias("changes"), F.max("latest").alias("latest"))
-        store.commit(merged, table, bkey)
+        log.append(delta, batch_id)
 
-    job.run(upsert)
-    latest = store.latest(table, job.key)
-    rows = spark.read.parquet(latest) if latest else spark.createDataFrame([], CHANGES_SCHEMA)
+    job.run(append_delta)
+    rows = _fold_changes(log.read())
     return rows.select("table_name", "record_id", F.col("latest.event_type").alias("last_op"), "changes",
                        F.col("latest.event_time").alias("last_time"),
                        F.when(F.col("latest.event_type") != "DELETE", F.col("latest.new_values")).alias("new_values"))
