@@ -1,9 +1,9 @@
 """Streaming maintenance of the transaction versions table.
 
 History rows (closed versions) and current rows (open versions) arrive as two file streams, unioned
-into one. Each batch appends its raw version rows under its batch id (exactly-once on replay); the
-versions table is derived from all appended rows by the same rule as the batch job, so the streamed
-table equals the batch-built one.
+into one. Each batch appends its raw version rows under its batch id (exactly-once on replay) to a
+compacted append log; the versions table is derived from all appended rows by the same rule as the
+batch job, so the streamed table equals the batch-built one.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.plans.history import version_table
-from stratum.sources.store import param_key, store_for
+from stratum.sources.store import CompactedLog, param_key, store_for
 from stratum.sources.tables import SCHEMAS
 
 RAW_SCHEMA = ("txn_id BIGINT, quantity INT, unit_price DECIMAL(18,4), discount_pct DECIMAL(5,4), payment_status STRING, "
@@ -32,15 +32,18 @@ def stream_txn_versions(spark: SparkSession, source_dir: str, history_files: str
         F.lit(None).cast("timestamp_ntz").alias("valid_to"))
     changes = hist.select(*[c.split(" ")[0] for c in RAW_SCHEMA.split(", ")]).unionByName(cur)
 
+    # Raw version rows, one commit per batch; compaction folds repeated rows away.
+    log = CompactedLog(store, "txn_version_rows", key, RAW_SCHEMA,
+                       fold=lambda df: df.dropDuplicates(["txn_id", "valid_from", "valid_to"]))
+
     def append(batch: DataFrame, batch_id: int) -> None:
-        store.commit(batch, "txn_version_rows", f"{key}-{batch_id:010d}")
+        log.append(batch, batch_id)
 
     query = (changes.writeStream.foreachBatch(append)
              .option("checkpointLocation", store.location("_stream_checkpoints", key))
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    rows = store.read_all("txn_version_rows", RAW_SCHEMA, prefix=key).dropDuplicates(
-        ["txn_id", "valid_from", "valid_to"])
+    rows = log.read().dropDuplicates(["txn_id", "valid_from", "valid_to"])
     closed = rows.filter(F.col("valid_to").isNotNull())
     current = rows.filter(F.col("valid_to").isNull()).select(*[c for c in closed.columns if c != "valid_to"])
     return version_table(current, closed)
