@@ -29,8 +29,8 @@ def split_words(texts: pa.Array, lower: bool = False) -> tuple[pa.Array, np.ndar
     (one more entry closes the last text). A null text has no words. ``lower`` folds A-Z only."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     if lower:
-        # ascii_lower misreads an array that begins inside its buffers, so that one is copied first.
-        texts = pc.ascii_lower(texts.take(pa.array(np.arange(len(texts)))) if texts.offset else texts)
+        # ascii_lower misreads an array that begins inside its buffers, as slices do; a copy does not.
+        texts = pc.ascii_lower(texts.take(pa.array(np.arange(len(texts)))))
     split = pc.ascii_split_whitespace(texts)
     flat = split.flatten()
     real = pc.not_equal(pc.binary_length(flat), 0).to_numpy(zero_copy_only=False)
