@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratum.llm.components import connected_components
@@ -216,27 +216,36 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, block: in
     hundredths or more. ``component_id`` is the smallest id reachable by links. Rows with equal ids are one
     document; rows without an id, and texts without words, link with nothing."""
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-    keys = _shared_keys(docs, words, percent)
-    least = keys.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("most")).where("b <> most")
-    maybe = connected_components(keys.join(least, "key").select(F.col("node").alias("a"), "b"))
-    maybe = maybe.checkpoint()
+    # A key has one row for each portion of texts at most, so even one that a third of all documents share fits a task.
+    keys = _shared_keys(docs, words, percent).withColumn("b", F.min("node").over(Window.partitionBy("key")))
+    maybe = connected_components(keys.select(F.col("node").alias("a"), "b")).checkpoint()
     sizes = maybe.groupBy("component").agg(F.count("*").alias("n"))
     # Documents go to the blocks of their group by hash; about ``common`` of them, by another hash, lie in every block.
     members = (maybe.join(sizes, "component").withColumn("blocks", F.ceil(F.col("n") / block))
                .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks"))))
     shared = F.pmod(F.xxhash64("node", F.lit(1)), F.col("n")) < common
     placed = members.withColumn("at", F.explode(F.when(shared, F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array("own"))))
-    texts = docs.withColumnRenamed("doc_id", "node")
     first = placed.select("node", F.xxhash64("component", "at").alias("block"), F.col("node").alias("label"))
-    found = _linked_in_blocks(texts.join(first, "node"), words, percent).checkpoint()
+    found = _linked_in_blocks(_with_texts(first, docs), words, percent).checkpoint()
     labels = connected_components(found)
     if members.where("blocks > 1").limit(1).count():
-        more = _apart(members.where("blocks > 1"), labels, texts, words, percent, block)
+        more = _apart(members.where("blocks > 1"), labels, docs, words, percent, block)
         labels = connected_components(found.unionByName(more))
     return labels.select(F.col("node").alias("doc_id"), F.col("component").alias("component_id"))
 
 
-def _apart(members: DataFrame, labels: DataFrame, texts: DataFrame, words: int, percent: int, block: int) -> DataFrame:
+def _with_texts(rows: DataFrame, docs: DataFrame, slots: int = 1 << 20) -> DataFrame:
+    """``rows`` with the ``text`` of each ``node``.
+
+    Most documents are in no row. Those whose id falls into none of the ``slots`` that the rows use are left out before
+    the join, so their texts are not shuffled. At most ``slots`` numbers are broadcast."""
+    slot = F.pmod(F.xxhash64("node"), F.lit(slots)).alias("slot")
+    texts = docs.select(F.col("doc_id").alias("node"), "text")
+    used = F.broadcast(rows.select(slot).distinct())
+    return texts.withColumn("slot", slot).join(used, "slot", "left_semi").drop("slot").join(rows, "node")
+
+
+def _apart(members: DataFrame, labels: DataFrame, docs: DataFrame, words: int, percent: int, block: int) -> DataFrame:
     """Links across the blocks of large groups, between documents that are not connected yet.
 
     All documents outside a group's largest component are compared with every document of the group."""
@@ -250,7 +259,7 @@ def _apart(members: DataFrame, labels: DataFrame, texts: DataFrame, words: int,
     every = known.withColumn("part", F.explode(F.sequence(zero, F.col("parts") - 1))).withColumn("at", F.col("own"))
     rest = rest.withColumn("at", F.explode(F.sequence(zero, F.col("blocks") - 1)))
     pairs = every.select("group", "part", "at", "node", "label").unionByName(rest.select("group", "part", "at", "node", "label")).distinct()
-    rows = texts.join(pairs.select("node", F.xxhash64("group", "part", "at").alias("block"), "label"), "node")
+    rows = _with_texts(pairs.select("node", F.xxhash64("group", "part", "at").alias("block"), "label"), docs)
     return _linked_in_blocks(rows, words, percent).checkpoint()
 
 
