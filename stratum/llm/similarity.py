@@ -1,9 +1,10 @@
 """Exact Jaccard join of documents on word shingles, with signature trees.
 
 1. *Signatures.* Two sets that are alike enough differ in a bounded number of shingles. Shingles are dealt by
-   hash over more parts than that, so some part must be equal in both sets. The hash of each part is a key,
-   and documents that link share a key. Which passages are common does not matter: a key stands for
-   all shingles of a part.
+   hash over more parts than that, so several parts must be equal in both sets. The hash of each part is a key,
+   and documents that link share several keys. A key that very many documents have comes from a passage that they
+   share. It connects only documents with more such keys than the parts to spare, as others that link also
+   share a rare key.
 2. *Groups.* Documents that are connected through shared keys form a group; all links lie within groups.
 3. *Signature trees.* In each group, the nodes of a tree hold the OR of their documents' shingle bitmaps and the
    range of set sizes. The tree is matched with itself from the root; a pair of nodes whose largest possible overlap
@@ -22,64 +23,80 @@ from pyspark.sql import functions as F
 from stratum.llm.components import connected_components
 from stratum.llm.texts import documents, mix, portions, shingle_hashes
 
-_SPARE = 3  # parts beyond the bound, so that equal parts are rarely all empty
+#: Parts beyond the bound on differing ones, in sets large enough to contain a passage that many documents share.
+_COMMON = 3
+_LARGE = 10  # differing shingles from which a set counts as large
 
 
-def size_classes(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray]:
-    """Upper bounds of classes of set sizes, and the number of parts in each class.
+def size_classes(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Upper bounds of classes of set sizes; parts in each class; and how often its sets are dealt anew.
 
     A class spans at least the ratio of sizes that linked sets may have, so a set's larger partner lies
-    in its own class or the next."""
-    uppers, parts = [], []
+    in its own class or the next. One equal part of two linked sets could happen to be empty in both, and all
+    others differ. In small sets that is not rare enough, so these are dealt up to four times: the chance to miss a
+    pair at the very limit stays below one in a million, and is far smaller for others."""
+    uppers, parts, deals = [], [], []
     while not uppers or uppers[-1] < largest:
         low = uppers[-1] + 1 if uppers else 1
         uppers.append(max(low * 100 // percent, low * 7 // 5))
         differing = 2 * uppers[-1] * (100 - percent) // (100 + percent)
-        parts.append(differing + 1 + _SPARE if differing else 1)
-    return np.array(uppers), np.array(parts)
+        parts.append(differing + 1 + (_COMMON if differing >= _LARGE else 0))
+        deals.append(1 if not differing or differing >= 2 * _LARGE else 2 if differing >= _LARGE else 4)
+    return np.array(uppers), np.array(parts), np.array(deals)
 
 
 def part_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of every set, and for each key the index of its set. Sets that link share a key."""
+    """Keys of every set, and for each key the index of its set.
+
+    Sets that link share an odd key, or more than ``_COMMON`` even ones."""
     sizes = np.array([len(s) for s in sets])
-    uppers, parts = size_classes(percent, 2 * int(sizes.max(initial=1)) + 2)
+    uppers, parts, deals = size_classes(percent, 2 * int(sizes.max(initial=1)) + 2)
     own = np.searchsorted(uppers, sizes)
     reaches = (sizes * 100 // percent > uppers[own]) & (sizes > 0)
     which = np.concatenate([np.flatnonzero(sizes > 0), np.flatnonzero(reaches)])
     classes = np.concatenate([own[sizes > 0], own[reaches] + 1])
-    if not len(which):
-        return np.zeros(0, np.uint64), which
-    counts = parts[classes]
-    firsts = np.concatenate([[0], np.cumsum(counts)])
-    tokens = np.concatenate([sets[i] for i in which])
-    lengths = sizes[which]
-    slots = np.repeat(firsts[:-1], lengths) + (tokens % np.repeat(counts, lengths).astype(np.uint64)).astype(np.int64)
-    sums = np.zeros(firsts[-1], np.uint64)
-    np.add.at(sums, slots, mix(tokens))
-    filled = np.bincount(slots, minlength=firsts[-1]) > 0
-    # Equal parts could all be empty only in sets with more empty parts than spare ones; these show them too.
-    empties = np.add.reduceat(~filled, firsts[:-1])
-    shown = filled | np.repeat(empties > _SPARE, counts)
-    part = np.arange(firsts[-1]) - np.repeat(firsts[:-1], counts)
-    keys = mix(mix(sums) + (part * 4096 + np.repeat(classes, counts)).astype(np.uint64))
-    return keys[shown], np.repeat(which, counts)[shown]
-
-
-def combined(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Fewer pairs of key and node that connect the same nodes.
-
-    Each key keeps its smallest node; the others are tied to that node by one key of its own."""
-    order = np.lexsort((nodes, keys))
-    keys, nodes = keys[order], nodes[order]
+    found = []
+    for deal in range(4):
+        which, classes = which[deals[classes] > deal], classes[deals[classes] > deal]
+        if not len(which):
+            break
+        counts, lengths = parts[classes], sizes[which]
+        firsts = np.concatenate([[0], np.cumsum(counts)])
+        tokens = np.concatenate([sets[i] for i in which])
+        tokens = mix(tokens + np.uint64(deal)) if deal else tokens
+        slots = np.repeat(firsts[:-1], lengths) + (tokens % np.repeat(counts, lengths).astype(np.uint64)).astype(np.int64)
+        sums = np.zeros(firsts[-1], np.uint64)
+        np.add.at(sums, slots, mix(tokens))
+        filled = np.bincount(slots, minlength=firsts[-1]) > 0
+        part = np.arange(firsts[-1]) - np.repeat(firsts[:-1], counts)
+        keys = mix(mix(sums) + (part * 4096 + np.repeat(classes * 4 + deal, counts)).astype(np.uint64))
+        small = np.repeat(parts[classes] < 1 + _LARGE, counts)
+        found.append((((keys & ~np.uint64(1)) | small)[filled], np.repeat(which, counts)[filled]))
+    return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.uint64), which)
+
+
+def alike(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
+    """Whether two sets link."""
+    shared = len(np.intersect1d(left, right, assume_unique=True))
+    return 100 * shared >= percent * (len(left) + len(right) - shared)
+
+
+def combined(keys: np.ndarray, which: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Fewer pairs of key and set that connect the same sets.
+
+    Where sets with one key link with the first of them, that one keeps the key, and an odd key of their own ties
+    them to it. So a large group of copies leaves few rows for each key."""
+    order = np.lexsort((which, keys))
+    keys, which = keys[order], which[order]
     first = np.concatenate([[True], keys[1:] != keys[:-1]])
-    least = nodes[first][np.cumsum(first) - 1]
-    ties = np.unique(np.stack([least, nodes])[:, nodes != least], axis=1)
-    hubs = np.unique(ties[0])
-
-    def tie_key(hub: np.ndarray) -> np.ndarray:
-        return mix(hub.astype(np.uint64) ^ np.uint64(0x5DEECE66D1234567))
-
-    return (np.concatenate([keys[first], tie_key(ties[0]), tie_key(hubs)]), np.concatenate([nodes[first], ties[1], hubs]))
+    hubs = which[first][np.cumsum(first) - 1]
+    pairs, place = np.unique(hubs * len(sets) + which, return_inverse=True)
+    hub, other = pairs // len(sets), pairs % len(sets)
+    tied = np.array([h != o and alike(sets[h], sets[o], percent) for h, o in zip(hub.tolist(), other.tolist())], bool)
+    kept = ~tied[place]
+    ends = np.concatenate([hub[tied], other[tied]])
+    ties = mix(np.tile(pairs[tied], 2).astype(np.uint64) + np.uint64(int(keys[0]) | 1)) | np.uint64(1)
+    return np.concatenate([keys[kept], ties]), np.concatenate([which[kept], ends])
 
 
 class Links:
@@ -163,18 +180,33 @@ def link_sets(sets: list[np.ndarray], percent: int, links: Links, leaf: int = 16
 
 
 def _shared_keys(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``key`` and ``node``: documents that may link are connected through equal keys."""
+    """``key`` and ``node`` for all documents (see ``part_keys``)."""
 
     def run(batches):
         for batch in portions(batches):
-            keys, which = part_keys(shingle_hashes(batch.column("text"), words), percent)
+            sets = shingle_hashes(batch.column("text"), words)
+            keys, which = part_keys(sets, percent)
             if len(keys):
-                keys, nodes = combined(keys, batch.column("doc_id").to_numpy()[which])
+                keys, which = combined(keys, which, sets, percent)
+                nodes = batch.column("doc_id").to_numpy()[which]
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(nodes)], ["key", "node"])
 
     return docs.mapInArrow(run, "key long, node long")
 
 
+def _maybe_linked(keys: DataFrame, many: int = 50) -> DataFrame:
+    """Pairs (``a``, ``b``) that connect all documents that may link: each with the smallest that has the same key.
+
+    An even key of more than ``many`` rows counts only for documents with more than ``_COMMON`` such keys."""
+    same = Window.partitionBy("key")
+    pairs = (keys.select(F.col("node").alias("a"), F.min("node").over(same).alias("b"),
+                         (F.col("key").bitwiseAND(F.lit(1)) == 0).alias("even"), F.count("*").over(same).alias("n"))
+             .where("n > 1").groupBy("a", "b", (F.col("even") & (F.col("n") > many)).alias("common")).agg(F.count("*").alias("keys"))
+             .checkpoint())
+    full = pairs.where("common").groupBy("a").agg(F.sum("keys").alias("keys")).where(F.col("keys") > _COMMON).select("a")
+    return pairs.where("NOT common").select("a", "b").unionByName(pairs.where("common").join(full, "a").select("a", "b"))
+
+
 def _linked_in_blocks(rows: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (``a``, ``b``) that connect the documents of each ``block``; equal ``label`` means connected already."""
 
@@ -216,9 +248,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, block: in
     hundredths or more. ``component_id`` is the smallest id reachable by links. Rows with equal ids are one
     document; rows without an id, and texts without words, link with nothing."""
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-    # A key has one row for each portion of texts at most, so even one that a third of all documents share fits a task.
-    keys = _shared_keys(docs, words, percent).withColumn("b", F.min("node").over(Window.partitionBy("key")))
-    maybe = connected_components(keys.select(F.col("node").alias("a"), "b")).checkpoint()
+    maybe = connected_components(_maybe_linked(_shared_keys(docs, words, percent))).checkpoint()
     sizes = maybe.groupBy("component").agg(F.count("*").alias("n"))
     # Documents go to the blocks of their group by hash; about ``common`` of them, by another hash, lie in every block.
     members = (maybe.join(sizes, "component").withColumn("blocks", F.ceil(F.col("n") / block))
