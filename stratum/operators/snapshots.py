@@ -41,7 +41,8 @@ def bag_diff(left: DataFrame, right: DataFrame, key: str, columns: list[str]) ->
     names the differing columns of a representative pair (copies = paired-off count of those rows)
     and any remaining surplus is reported as only_left / only_right."""
     def side(df: DataFrame, n: str, row: str) -> DataFrame:
-        h = F.xxhash64(*[F.col(c) for c in columns])
+        # Hashing skips nulls, so which columns are null is hashed as well.
+        h = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
         return df.groupBy(F.col(key).alias("_k"), h.alias("_h")).agg(
             F.count(F.lit(1)).alias(n), F.first(F.struct(*columns)).alias(row))
 

@@ -107,16 +107,13 @@ def polygon_edges(vertices: DataFrame) -> DataFrame:
                     (F.col("x1") + F.col("dlon")).alias("x2"), F.col("lat2").alias("y2"))
 
 
-def points_in_polygons(points: DataFrame, edges: DataFrame, max_edges: int = 1_000_000) -> DataFrame:
+def points_in_polygons(points: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, territory_id) for every point (id, lat, lon) inside a territory (union of its rings),
     by even-odd ray crossing in planar (longitude, latitude) degrees.
 
     Edges are joined to points by 1-degree latitude band, an equi-join, so each point meets only the
-    edges crossing its band. The edge table is broadcast after its size is checked; points are also
+    edges crossing its band. Spark broadcasts the edges if they are few; points are also
     tried at lon +- 360 where an unwrapped ring extends beyond +-180."""
-    n_edges = edges.count()
-    if n_edges > max_edges:
-        raise ValueError(f"{n_edges} polygon edges exceed the broadcast limit {max_edges}")
     ext = edges.agg(F.min(F.least("x1", "x2")), F.max(F.greatest("x1", "x2"))).first()
     shifts = [0.0] + ([360.0] if ext[1] is not None and ext[1] > 180 else []) + \
         ([-360.0] if ext[0] is not None and ext[0] < -180 else [])
@@ -128,7 +125,7 @@ def points_in_polygons(points: DataFrame, edges: DataFrame, max_edges: int = 1_0
     if len(shifts) > 1:
         pts = pts.filter((F.col("shift") == 0) | F.col("px").between(ext[0], ext[1]))
     pts = pts.withColumn("band", F.floor("py").cast("int"))
-    j = pts.join(F.broadcast(banded), "band")
+    j = pts.join(banded, "band")
     straddles = (F.col("y1") > F.col("py")) != (F.col("y2") > F.col("py"))
     slope = (F.col("x2") - F.col("x1")) / F.when(F.col("y2") != F.col("y1"), F.col("y2") - F.col("y1"))
     crosses = straddles & (F.col("px") < F.col("x1") + (F.col("py") - F.col("y1")) * slope)

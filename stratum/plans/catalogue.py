@@ -99,16 +99,16 @@ def merge_product_output(spark: SparkSession, source_dir: str) -> DataFrame:
         .withColumn("product_id", (F.col("_n") + F.lit(max_id)).cast("bigint")).drop("_n") \
         .withColumn("action", F.lit("INSERT"))
     upd = j.filter(F.col("product_id").isNotNull()).withColumn("action", F.lit("UPDATE"))
-    changes = upd.unionByName(ins)
+    store = t.store()
+    key = param_key("merge_product_output", max_id)
+    # New ids are settled by one write, from which the catalogue and the report are both derived.
+    changes = spark.read.parquet(store.commit(upd.unionByName(ins).drop("m"), "merge_changes", key))
     report = changes.select(
         "action", F.col("product_key").alias("source_key"), "product_id", "new_name",
         F.when(F.col("action") == "UPDATE", F.col("product_name")).alias("old_name"),
         F.col("new_price").cast("decimal(18,4)").alias("new_price"),
         F.when(F.col("action") == "UPDATE", F.col("base_price")).alias("old_price"))
-    store = t.store()
-    key = param_key("merge_product_output", max_id)
-    report_path = store.committed("merge_report", key)
-    if report_path is None:
+    if store.committed("merge_report", key) is None:
         changed = changes.select("product_id", F.col("new_name").alias("product_name"),
                                  F.col("new_category").alias("category"),
                                  F.col("new_price").cast("decimal(18,4)").alias("base_price"),
@@ -116,8 +116,7 @@ def merge_product_output(spark: SparkSession, source_dir: str) -> DataFrame:
                                  F.when(F.col("action") == "UPDATE", F.col("is_discontinued")).alias("is_discontinued"))
         merged = prods.join(changed.select("product_id"), "product_id", "left_anti").unionByName(changed)
         store.commit(merged, "catalogue_merged", key)
-        report_path = store.commit(report, "merge_report", key)
-    return spark.read.parquet(report_path)
+    return spark.read.parquet(store.commit(report, "merge_report", key))
 
 
 def change_feed(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,27 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratum.functions.money import txn_amount
 from stratum.sources.tables import read_table
-from stratum.sources.store import TableStore, param_key, store_for
+from stratum.sources.store import TableStore, param_key, source_identity, store_for
 
 
 class Tables:
-    """Lazy, declared-schema access to the tables of one source folder: ``Tables(spark, d).txns``.
+    """Lazy, declared-schema access to the tables of one source folder: ``Tables(spark, d).txns``."""
 
-    ``spread=True`` is for jobs that parse documents row by row: a table that scans as far fewer
-    splits than there are cores is dealt over all cores before the parsing (``spread_small_scan``)."""
-
-    def __init__(self, spark: SparkSession, source_dir: str, spread: bool = False):
+    def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
         self.source_dir = source_dir
-        self.spread = spread
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.source_dir, name, self.spread)
+        return read_table(self.spark, self.source_dir, name)
 
     def store(self) -> TableStore:
-        return store_for(self.spark, self.source_dir)
+        """Store for results derived from the tables as they are now: changed tables get a store of their own, so a
+        finished job is found again only while its input is the same."""
+        return store_for(self.spark, self.source_dir, source_identity(self.spark, self.source_dir))
 
 
 def txns_with_amount(txns: DataFrame) -> DataFrame:

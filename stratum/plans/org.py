@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from stratum.operators import hierarchy as H
 from stratum.operators.ordering import with_ordinal
 from stratum.plans.common import Tables, param_key
-from stratum.sources.tables import table_path
 
 # Employee columns carried along every walk, enough for all the hierarchy queries.
 _CARRY = ["full_name", "department", "job_title", "salary"]
@@ -23,7 +22,7 @@ def _walks(t: Tables, carry=None) -> DataFrame:
     """The ancestor walk of the employee table, computed once per version of the employee files and
     kept as a written table that all hierarchy queries of this module read."""
     store = t.store()
-    key = param_key("ancestry", *_CARRY, store.fingerprint(table_path(t.source_dir, "employees")))
+    key = param_key("ancestry", *_CARRY)
     path = store.committed("employee_ancestry", key)
     if path is None:
         path = store.commit(H.ancestry(t.employees, _CARRY), "employee_ancestry", key)

@@ -24,8 +24,6 @@ def local_session(app: str = "stratum", cores: str = "*", shuffle_partitions: in
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
-        # One machine lists folders faster itself than through a listing job per partition folder.
-        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
     )
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)

@@ -85,17 +85,6 @@ class TableStore:
         writer.parquet(path)
         return path
 
-    def fingerprint(self, path: str) -> str:
-        """Identity of the files under ``path`` (names, sizes, modification times), so a result
-        derived from them is reused only while they are unchanged."""
-        fs = self._fs(path)
-        it = fs.listFiles(self._Path(path), True)
-        parts = []
-        while it.hasNext():
-            st = it.next()
-            parts.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
-        return param_key(path, *sorted(parts))
-
     def read(self, table: str, key: str, schema: str | None = None) -> DataFrame:
         path = self.committed(table, key)
         if path is None:
@@ -136,9 +125,25 @@ class TableStore:
         return None
 
 
-def store_for(spark: SparkSession, source_dir: str) -> TableStore:
-    """The store holding tables derived from ``source_dir``."""
-    return TableStore(spark, f"{output_root(spark)}/{_namespace(source_dir)}")
+def source_identity(spark: SparkSession, source_dir: str) -> str:
+    """A key that changes when a table under ``source_dir`` does.
+
+    Each table counts with its name, bytes, number of files and time of change: two calls to the file system per
+    table, however many files it has."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    tables = []
+    for status in fs.listStatus(path):
+        held = fs.getContentSummary(status.getPath())
+        tables.append((status.getPath().getName(), held.getLength(), held.getFileCount(), status.getModificationTime()))
+    return param_key(*sorted(tables))
+
+
+def store_for(spark: SparkSession, source_dir: str, identity: str | None = None) -> TableStore:
+    """The store holding tables derived from ``source_dir``, or from its state named by ``identity``. Streams, which go
+    on as files arrive, have no identity."""
+    root = f"{output_root(spark)}/{_namespace(source_dir)}"
+    return TableStore(spark, f"{root}/of-{identity}" if identity else root)
 
 
 class CompactedLog:

@@ -36,9 +36,12 @@ def event_log_files(source_dir: str) -> str:
     return f"{source_dir.rstrip('/')}/event_log.parq*"
 
 
-def read_event_stream(spark: SparkSession, files: str, max_files_per_batch: int = 1) -> DataFrame:
-    return (spark.readStream.schema(EVENT_SCHEMA).option("maxFilesPerTrigger", max_files_per_batch)
-            .parquet(files))
+def read_file_stream(spark: SparkSession, schema: str, files: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of parquet files; a batch takes all that wait unless ``files_per_batch`` sets a limit."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(files)
 
 
 class DedupedEventStream:
@@ -86,7 +89,7 @@ class DedupedEventStream:
         self.log.append(fresh.hint("rebalance", self.partition), batch_id)
         return fresh
 
-    def run(self, on_batch: Callable[[DataFrame, int], None] | None = None, max_files_per_batch: int = 1) -> None:
+    def run(self, on_batch: Callable[[DataFrame, int], None] | None = None, files_per_batch: int | None = None) -> None:
         def each(batch: DataFrame, batch_id: int) -> None:
             fresh = self.new_events(batch, batch_id)
             try:
@@ -96,7 +99,7 @@ class DedupedEventStream:
                 fresh.unpersist()
 
         checkpoint = self.store.location("_stream_checkpoints", self.key)
-        query = (read_event_stream(self.spark, self.files, max_files_per_batch).writeStream
+        query = (read_file_stream(self.spark, EVENT_SCHEMA, self.files, files_per_batch).writeStream
                  .foreachBatch(each).option("checkpointLocation", checkpoint)
                  .trigger(availableNow=True).start())
         query.awaitTermination()
@@ -109,11 +112,12 @@ def _amount(doc_col: str) -> F.Column:
     return F.when(numeric, F.try_variant_get(doc, "$.amount", "decimal(18,2)"))
 
 
-def audit_log_ingest(spark: SparkSession, source_dir: str, files: str | None = None) -> DataFrame:
+def audit_log_ingest(spark: SparkSession, source_dir: str, files: str | None = None,
+                     files_per_batch: int | None = None) -> DataFrame:
     """Stream the audit log into a table partitioned by event_day, one row per log_id, with the
     before/after amounts parsed; return the table after the available input is processed."""
     job = DedupedEventStream(spark, store_for(spark, source_dir), "audit_log_ingest", files or event_log_files(source_dir))
-    job.run()
+    job.run(files_per_batch=files_per_batch)
     ev = job.seen()
     return ev.select("log_id", "event_time", "event_day", "event_type", "table_name",
                      F.trim("record_id").alias("record_id"), _amount("old_values").alias("old_amount"),
@@ -140,7 +144,8 @@ _RUNNING_SCHEMA = COUNTS_SCHEMA + ", last_time TIMESTAMP_NTZ, final_batch BIGINT
 _COUNT_COLUMNS = [c.split(" ")[0] for c in COUNTS_SCHEMA.split(", ")]
 
 
-def stream_event_counts(spark: SparkSession, source_dir: str, files: str | None = None, lateness_days: int = 10) -> DataFrame:
+def stream_event_counts(spark: SparkSession, source_dir: str, files: str | None = None, lateness_days: int = 10,
+                        files_per_batch: int | None = None) -> DataFrame:
     """Streaming count of distinct events per (event_day, event_type).
 
     Each batch folds its new events into the count table (a new snapshot per batch). A day is final
@@ -154,8 +159,11 @@ def stream_event_counts(spark: SparkSession, source_dir: str, files: str | None
 
     def fold(fresh: DataFrame, batch_id: int) -> None:
         bkey = job.batch_key(batch_id)
-        if store.committed(counts_table, bkey):
-            return
+        path = store.committed(counts_table, bkey) or store.commit(counted(fresh, batch_id), counts_table, bkey)
+        newly_final = spark.read.schema(_RUNNING_SCHEMA).parquet(path).filter(F.col("final_batch") == batch_id)
+        store.commit(newly_final.select(*_COUNT_COLUMNS), final_table, bkey)
+
+    def counted(fresh: DataFrame, batch_id: int) -> DataFrame:
         prev_path = store.latest(counts_table, job.key)
         prev = spark.read.schema(_RUNNING_SCHEMA).parquet(prev_path) if prev_path else spark.createDataFrame([], _RUNNING_SCHEMA)
         delta = fresh.groupBy("event_day", "event_type").agg(
@@ -169,11 +177,9 @@ def stream_event_counts(spark: SparkSession, source_dir: str, files: str | None
             now_final = F.date_add(F.col("event_day"), 1 + lateness_days) <= F.to_date(F.lit(horizon))
             merged = merged.withColumn("final_batch", F.coalesce(
                 F.col("final_batch"), F.when(now_final, F.lit(batch_id).cast("bigint"))))
-        path = store.commit(merged, counts_table, bkey)
-        newly_final = spark.read.schema(_RUNNING_SCHEMA).parquet(path).filter(F.col("final_batch") == batch_id)
-        store.commit(newly_final.select(*_COUNT_COLUMNS), final_table, bkey)
+        return merged
 
-    job.run(fold)
+    job.run(fold, files_per_batch)
     latest = store.latest(counts_table, job.key)
     if not latest:
         return spark.createDataFrame([], COUNTS_SCHEMA)
@@ -190,7 +196,7 @@ FROM e GROUP BY 1, 2
 # ---------------------------------------------------------------- stream_event_counts_final
 
 def stream_event_counts_final(spark: SparkSession, source_dir: str, files: str | None = None,
-                              lateness_days: int = 10) -> DataFrame:
+                              lateness_days: int = 10, files_per_batch: int | None = None) -> DataFrame:
     """Counts per (event_day, event_type), each emitted once, when the day is final.
 
     Spark's own event-time machinery: a watermark ``lateness_days`` behind the largest event time
@@ -202,7 +208,7 @@ def stream_event_counts_final(spark: SparkSession, source_dir: str, files: str |
     files = files or event_log_files(source_dir)
     store = store_for(spark, source_dir)
     key = param_key("stream_event_counts_final", files, lateness_days)
-    events = read_event_stream(spark, files).withColumn("event_ts", F.col("event_time").cast("timestamp"))
+    events = read_file_stream(spark, EVENT_SCHEMA, files, files_per_batch).withColumn("event_ts", F.col("event_time").cast("timestamp"))
     counts = (events.withWatermark("event_ts", f"{lateness_days} days")
               .dropDuplicatesWithinWatermark(["log_id"])
               .groupBy(F.window("event_ts", "1 day").alias("day"), "event_type")
@@ -237,7 +243,8 @@ def _fold_changes(deltas: DataFrame) -> DataFrame:
         F.sum("changes").cast("bigint").alias("changes"), F.max("latest").alias("latest"))
 
 
-def stream_change_feed(spark: SparkSession, source_dir: str, files: str | None = None) -> DataFrame:
+def stream_change_feed(spark: SparkSession, source_dir: str, files: str | None = None,
+                       files_per_batch: int | None = None) -> DataFrame:
     """Net latest change per audited record from the stream of INSERT / UPDATE / DELETE events.
 
     Merge-on-read: each batch appends only its own per-record partial aggregate (change count and
@@ -257,7 +264,7 @@ def stream_change_feed(spark: SparkSession, source_dir: str, files: str | None =
             F.max(F.struct("event_time", "log_id", "event_type", "new_values")).alias("latest"))
         log.append(delta, batch_id)
 
-    job.run(append_delta)
+    job.run(append_delta, files_per_batch)
     rows = _fold_changes(log.read())
     return rows.select("table_name", "record_id", F.col("latest.event_type").alias("last_op"), "changes",
                        F.col("latest.event_time").alias("last_time"),

@@ -8,26 +8,30 @@ batch job, so the streamed table equals the batch-built one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratum.plans.history import version_table
 from stratum.sources.store import CompactedLog, param_key, store_for
 from stratum.sources.tables import SCHEMAS
+from stratum.streaming.audit import read_file_stream
 
 RAW_SCHEMA = ("txn_id BIGINT, quantity INT, unit_price DECIMAL(18,4), discount_pct DECIMAL(5,4), payment_status STRING, "
               "valid_from TIMESTAMP_NTZ, valid_to TIMESTAMP_NTZ")
 
 
 def stream_txn_versions(spark: SparkSession, source_dir: str, history_files: str | None = None,
-                        current_files: str | None = None) -> DataFrame:
+                        current_files: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """The versions table from streams of closed versions and of current rows.
+
+    A newer current row of a transaction closes the one before it, unless its closed version has arrived."""
     src = source_dir.rstrip("/")
     history_files = history_files or f"{src}/txn_history.parq*"
     current_files = current_files or f"{src}/txns.parq*"
     store = store_for(spark, source_dir)
     key = param_key("stream_txn_versions", history_files, current_files)
-    hist = spark.readStream.schema(SCHEMAS["txn_history"]).option("maxFilesPerTrigger", 1).parquet(history_files)
-    cur = spark.readStream.schema(SCHEMAS["txns"]).option("maxFilesPerTrigger", 1).parquet(current_files).select(
+    hist = read_file_stream(spark, SCHEMAS["txn_history"], history_files, files_per_batch)
+    cur = read_file_stream(spark, SCHEMAS["txns"], current_files, files_per_batch).select(
         "txn_id", "quantity", "unit_price", "discount_pct", "payment_status", "valid_from",
         F.lit(None).cast("timestamp_ntz").alias("valid_to"))
     changes = hist.select(*[c.split(" ")[0] for c in RAW_SCHEMA.split(", ")]).unionByName(cur)
@@ -45,5 +49,8 @@ def stream_txn_versions(spark: SparkSession, source_dir: str, history_files: str
     query.awaitTermination()
     rows = log.read().dropDuplicates(["txn_id", "valid_from", "valid_to"])
     closed = rows.filter(F.col("valid_to").isNotNull())
-    current = rows.filter(F.col("valid_to").isNull()).select(*[c for c in closed.columns if c != "valid_to"])
-    return version_table(current, closed)
+    following = F.lead("valid_from").over(Window.partitionBy("txn_id").orderBy("valid_from"))
+    opened = rows.filter(F.col("valid_to").isNull()).withColumn("valid_to", following)
+    replaced = opened.filter(F.col("valid_to").isNotNull()).join(closed, ["txn_id", "valid_from"], "left_anti")
+    current = opened.filter(F.col("valid_to").isNull()).drop("valid_to")
+    return version_table(current, closed.unionByName(replaced))

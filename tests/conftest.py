@@ -26,6 +26,8 @@ def spark():
     s = local_session("stratum-tests", cores="8", shuffle_partitions=8)
     if not s.sparkContext.getCheckpointDir() and not s.conf.get("spark.checkpoint.dir", None):
         s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stratum-test-ckpt-"))
+    # One machine lists folders faster itself than through a listing job per partition folder.
+    s.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
     # Written tables of this test session go to a fresh folder.
     s.conf.set("stratum.output.dir", tempfile.mkdtemp(prefix="stratum-test-out-"))
     yield s

@@ -25,31 +25,31 @@ def split_events(sf_dir):
 
 
 def test_audit_log_ingest(spark, sf_dir, duck, split_events):
-    df = SA.audit_log_ingest(spark, sf_dir, files=split_events)
+    df = SA.audit_log_ingest(spark, sf_dir, files=split_events, files_per_batch=1)
     assert_columns(df, "log_id bigint, event_time timestamp_ntz, event_day date, event_type string, table_name string, "
                        "record_id string, old_amount decimal(18,2), new_amount decimal(18,2), changed_by string, severity int")
     assert_same_rows(df, duck, SA.AUDIT_LOG_INGEST_SQL)
-    again = SA.audit_log_ingest(spark, sf_dir, files=split_events)
+    again = SA.audit_log_ingest(spark, sf_dir, files=split_events, files_per_batch=1)
     assert again.count() == df.count()
 
 
 def test_stream_event_counts(spark, sf_dir, duck, split_events):
-    df = SA.stream_event_counts(spark, sf_dir, files=split_events)
+    df = SA.stream_event_counts(spark, sf_dir, files=split_events, files_per_batch=1)
     assert_columns(df, "event_day date, event_type string, event_count bigint, max_severity int")
     assert_same_rows(df, duck, SA.STREAM_EVENT_COUNTS_SQL)
-    assert_same_rows(SA.stream_event_counts(spark, sf_dir, files=split_events), duck, SA.STREAM_EVENT_COUNTS_SQL)
+    assert_same_rows(SA.stream_event_counts(spark, sf_dir, files=split_events, files_per_batch=1), duck, SA.STREAM_EVENT_COUNTS_SQL)
 
 
 def test_stream_event_counts_final(spark, sf_dir, duck, split_events):
-    df = SA.stream_event_counts_final(spark, sf_dir, files=split_events)
+    df = SA.stream_event_counts_final(spark, sf_dir, files=split_events, files_per_batch=1)
     assert_columns(df, "event_day date, event_type string, event_count bigint, max_severity int")
     assert_same_rows(df, duck, SA.STREAM_EVENT_COUNTS_FINAL_SQL)
     # A rerun resumes from its checkpoint: nothing new to read, nothing written twice.
-    assert_same_rows(SA.stream_event_counts_final(spark, sf_dir, files=split_events), duck, SA.STREAM_EVENT_COUNTS_FINAL_SQL)
+    assert_same_rows(SA.stream_event_counts_final(spark, sf_dir, files=split_events, files_per_batch=1), duck, SA.STREAM_EVENT_COUNTS_FINAL_SQL)
 
 
 def test_stream_change_feed(spark, sf_dir, duck, split_events):
-    df = SA.stream_change_feed(spark, sf_dir, files=split_events)
+    df = SA.stream_change_feed(spark, sf_dir, files=split_events, files_per_batch=1)
     assert_columns(df, "table_name string, record_id string, last_op string, changes bigint, last_time timestamp_ntz, "
                        "new_values string")
     assert_same_rows(df, duck, SA.STREAM_CHANGE_FEED_SQL)
@@ -84,7 +84,7 @@ def test_ingest_drops_copies_across_batches_even_without_event_time(spark, sf_di
     table = pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema=schema)
     for i in range(2):
         pq.write_table(table, os.path.join(folder, f"event_log.part{i}.parquet"))
-    df = SA.audit_log_ingest(spark, sf_dir, files=os.path.join(folder, "event_log.part*"))
+    df = SA.audit_log_ingest(spark, sf_dir, files=os.path.join(folder, "event_log.part*"), files_per_batch=1)
     got = sorted((r.log_id, r.record_id, r.new_amount) for r in df.collect())
     assert [(g[0], g[1]) for g in got] == [(1, None), (2, "7")]
     assert float(got[1][2]) == 5.0
@@ -93,7 +93,7 @@ def test_ingest_drops_copies_across_batches_even_without_event_time(spark, sf_di
 def test_event_table_compaction_keeps_every_event_once(spark, sf_dir, duck, split_events):
     from stratum.sources.store import store_for
     job = SA.DedupedEventStream(spark, store_for(spark, sf_dir), "compaction_check", split_events, compact_every=2)
-    job.run()
+    job.run(files_per_batch=1)
     last, tail = job.log.parts()
     assert last is not None and len(tail) < 2
     want = duck.execute("select count(distinct log_id) from event_log").fetchone()[0]
@@ -103,7 +103,7 @@ def test_event_table_compaction_keeps_every_event_once(spark, sf_dir, duck, spli
 
 def test_stream_event_counts_emits_each_final_day_once(spark, sf_dir, duck, split_events):
     from stratum.sources.store import store_for
-    SA.stream_event_counts(spark, sf_dir, files=split_events)
+    SA.stream_event_counts(spark, sf_dir, files=split_events, files_per_batch=1)
     store = store_for(spark, sf_dir)
     key = SA.DedupedEventStream(spark, store, "stream_event_counts", split_events).key
     final = store.read_all("event_counts_final", SA.COUNTS_SCHEMA, prefix=key)
@@ -127,7 +127,7 @@ def test_change_feed_with_compaction_equals_batch(spark, sf_dir, duck, split_eve
             F.count(F.lit(1)).alias("changes"),
             F.max(F.struct("event_time", "log_id", "event_type", "new_values")).alias("latest")), batch_id)
 
-    job.run(append_delta)
+    job.run(append_delta, 1)
     assert log.parts()[0] is not None
     rows = SA._fold_changes(log.read()).select(
         "table_name", "record_id", F.col("latest.event_type").alias("last_op"), "changes",
