@@ -15,22 +15,10 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from stratum.llm.pieces import PieceEncoder, tokenizer_text
-from stratum.llm.texts import documents
-
-_SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Letters beyond these were added to Unicode over the years, so tables of different age disagree on them.
-_SETTLED = re.compile("[^\x00-Ֆ‐-‧‰-⁞€™]")
-
-
-def byte_letters() -> dict[str, int]:
-    """The printable letter that stands for each byte in a byte-level vocabulary, and its byte."""
-    shown = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
-    hidden = [b for b in range(256) if b not in shown]
-    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+from stratum.llm.pieces import PieceEncoder, byte_letters, split_pieces, tokenizer_text
+from stratum.llm.texts import documents, portions
 
 
 class TokenAutomaton:
@@ -120,17 +108,10 @@ class TokenAutomaton:
             if part in self.special:
                 path.append(self.special[part])
             else:
-                for piece in self.pieces(part):
+                for piece in split_pieces(part):
                     path += self.read(piece.encode())
         return np.array(path, "<u4").tobytes()
 
-    def pieces(self, text: str) -> list[str]:
-        if _SETTLED.search(text) is None:
-            return _SPLIT.findall(text)
-        from tokenizers.pre_tokenizers import ByteLevel
-
-        return [text[a:b] for _, (a, b) in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
-
     def decode(self, ids: bytes) -> str:
         """The text that the labels of the arcs spell."""
         return b"".join(map(self.labels.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
@@ -149,7 +130,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: str | None = None) -> DataFram
 
     def run(batches):
         made, encoder = automaton(definition.value)
-        for batch in batches:
+        for batch in portions(batches):
             ids = encoder([t or "" for t in batch.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(ids, pa.binary()), pa.array([made.decode(i) for i in ids], pa.string())],

@@ -11,6 +11,8 @@ import os
 import re
 from collections.abc import Callable
 
+import regex
+
 #: A space that white space surrounds, or that ends the text after white space.
 _INSIDE_RUN = re.compile(r" (?!\S)(?<=\s\s)")
 
@@ -21,13 +23,34 @@ def tokenizer_text(path: str | None = None) -> str:
         return f.read()
 
 
+_SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: Letters beyond these were added to Unicode over the years, so tables of different age disagree on them.
+_SETTLED = re.compile("[^\x00-Ֆ‐-‧‰-⁞€™]")
+
+
+def byte_letters() -> dict[str, int]:
+    """The printable letter that stands for each byte in a byte-level vocabulary, and its byte."""
+    shown = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
+def split_pieces(text: str) -> list[str]:
+    """The pieces of a text without special tokens, within which alone tokens are merged."""
+    if _SETTLED.search(text) is None:
+        return _SPLIT.findall(text)
+    from tokenizers.pre_tokenizers import ByteLevel
+
+    return [text[a:b] for _, (a, b) in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
+
+
 class PieceEncoder:
     """Token ids of texts as little-endian unsigned 32-bit integers.
 
     ``encode`` turns a list of strings into a list of such byte strings. At most ``remember`` chunks are
     remembered; then the memory starts anew, so it stays bounded whatever the texts hold."""
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], special: list[str], remember: int = 1_000_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], special: list[str], remember: int = 600_000):
         self.encode, self.special, self.remember = encode, special, remember
         self.known: dict[str, bytes] = {}
 

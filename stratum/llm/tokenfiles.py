@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratum.llm.pieces import PieceEncoder, tokenizer_text
-from stratum.llm.texts import documents
+from stratum.llm.pieces import PieceEncoder, byte_letters, split_pieces, tokenizer_text
+from stratum.llm.texts import documents, portions
 from stratum.session import checkpoint_root
 
 _encoders: dict[str, PieceEncoder] = {}
@@ -30,10 +30,24 @@ def library_encoder(definition: str) -> PieceEncoder:
         tokenizer.no_padding()
         tokenizer.no_truncation()
 
+        special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+        shown = str.maketrans({byte: letter for letter, byte in byte_letters().items()})
+        known: dict[str, bytes] = {}
+
+        def piece(text: str) -> bytes:
+            ids = known.get(text)
+            if ids is None:
+                tokens = tokenizer.model.tokenize(text.encode().decode("latin-1").translate(shown))
+                ids = known[text] = np.array([t.id for t in tokens], "<u4").tobytes()
+            return ids
+
         def encode(texts: list[str]) -> list[bytes]:
-            return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            if len(known) > 400_000:
+                known.clear()
+            return [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() if any(s in t for s in special)
+                    else b"".join(map(piece, split_pieces(t))) for t in texts]
 
-        _encoders[definition] = PieceEncoder(encode, [t.content for t in tokenizer.get_added_tokens_decoder().values()])
+        _encoders[definition] = PieceEncoder(encode, special)
     return _encoders[definition]
 
 
@@ -48,7 +62,7 @@ def write_tokens(docs: DataFrame, path: str, end_id: int = 0, tokenizer: str | N
     def run(batches):
         encoder, before = library_encoder(definition.value), 0
         end = np.array([end_id], "<u4").tobytes()
-        for batch in batches:
+        for batch in portions(batches):
             encoded = [ids + end for ids in encoder([t or "" for t in batch.column("text").to_pylist()])]
             ends = np.cumsum([0] + [len(ids) // 4 for ids in encoded])
             ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
@@ -60,7 +74,7 @@ def write_tokens(docs: DataFrame, path: str, end_id: int = 0, tokenizer: str | N
     (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
      .withColumn("file", F.spark_partition_id()).mapInArrow(run, "doc_id long, file int, first long, ids array<int>")
      .write.option("orc.bloom.filter.columns", "doc_id").option("orc.bloom.filter.fpp", "0.01")
-     .option("orc.create.index", "true").option("orc.compress", "ZSTD").orc(path))
+     .option("orc.create.index", "true").option("orc.compress", "SNAPPY").orc(path))
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
