@@ -45,6 +45,7 @@ class TokenAutomaton:
         self.special = {t["content"]: t["id"] for t in model["added_tokens"]}
         self.labels |= {i: text.encode() for text, i in self.special.items()}
         self.arcs: dict[tuple[int, int], bool] = {}
+        self.read_before: dict[str, bytes] = {}
         self.specials = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
 
     def has_arc(self, state: int, token: int) -> bool:
@@ -103,14 +104,19 @@ class TokenAutomaton:
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text, special tokens included, as little-endian unsigned 32-bit integers."""
-        path: list[int] = []
+        known, out = self.read_before, []
+        if len(known) > 400_000:
+            known.clear()
         for part in self.specials.split(text) if self.specials else [text]:
             if part in self.special:
-                path.append(self.special[part])
-            else:
-                for piece in split_pieces(part):
-                    path += self.read(piece.encode())
-        return np.array(path, "<u4").tobytes()
+                out.append(self.special[part].to_bytes(4, "little"))
+                continue
+            for piece in split_pieces(part):
+                ids = known.get(piece)
+                if ids is None:
+                    ids = known[piece] = np.array(self.read(piece.encode()), "<u4").tobytes()
+                out.append(ids)
+        return b"".join(out)
 
     def decode(self, ids: bytes) -> str:
         """The text that the labels of the arcs spell."""
