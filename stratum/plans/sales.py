@@ -184,12 +184,13 @@ def grouping_sets_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales over (dept, employee, category), (dept, employee), (dept, category), (dept), (category), ().
 
     grouping_level is the bit mask of rolled-up columns (department 4, employee 2, category 1).
-    Rolled-up columns read 'ALL'; a real NULL stays NULL, told apart by grouping(), not by value."""
+    Rolled-up columns read 'ALL'; a real NULL stays NULL, told apart by grouping(), not by value.
+    Sales are summed per employee and category first, so only those sums are repeated for each set."""
     t = Tables(spark, source_dir)
-    sales = _sales(t)
     emp = t.employees.select("employee_id", "full_name", "department")
     prod = t.products.select("product_id", "category")
-    rows = sales.join(emp, "employee_id").join(prod, "product_id")
+    sums = _sales(t).join(prod, "product_id").groupBy("employee_id", "category").agg(F.sum("amount").alias("amount"))
+    rows = sums.join(emp, "employee_id")
     d, e, n, c = F.col("department"), F.col("employee_id"), F.col("full_name"), F.col("category")
     sets = [[d, e, n, c], [d, e, n], [d, c], [d], [c], []]
     agg = rows.groupingSets(sets, d, e, n, c).agg(

@@ -1,8 +1,9 @@
 """Protection of personal data: column encryption, decrypting reports, masking, row-level rules.
 
 Encryption is AES-256-GCM (``aes_encrypt``/``try_aes_decrypt``): random nonces, authenticated, and a
-wrong key yields NULL rather than an error. The key is a job parameter; when none is given a random
-session key is generated and kept only in the session's runtime configuration, never written out.
+wrong key yields NULL rather than an error. The key is a job parameter. By default it comes from an
+environment variable of the calling process or is made up for that process. Queries refer to it as a one-row
+table, so it stands neither in the session's settings nor in the text of a plan, which Spark logs.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,19 +19,20 @@ from pyspark.sql import functions as F
 from stratum.functions.text import digits_only
 from stratum.plans.common import Tables, param_key
 
-KEY_CONF = "stratum.protect.key"
+KEY_VARIABLE = "STRATUM_PROTECT_KEY"
 
 
-def session_key(spark: SparkSession) -> bytes:
-    """The protection key of this session (hex in ``stratum.protect.key``); generated when unset."""
-    hexkey = spark.conf.get(KEY_CONF, None)
-    if not hexkey:
-        hexkey = os.urandom(32).hex()
-        spark.conf.set(KEY_CONF, hexkey)
-    key = bytes.fromhex(hexkey)
+@lru_cache(maxsize=1)
+def process_key() -> bytes:
+    """The protection key of this process (hex in ``STRATUM_PROTECT_KEY``); random when unset."""
+    return bytes.fromhex(os.environ.get(KEY_VARIABLE, "")) or os.urandom(32)
+
+
+def key_column(spark: SparkSession, key: bytes) -> Column:
+    """The key as a scalar subquery over a table of one row, whose values no plan shows."""
     if len(key) != 32:
         raise ValueError("the protection key must be 32 bytes (AES-256)")
-    return key
+    return spark.createDataFrame([(bytearray(key),)], "key binary").scalar()
 
 
 def key_fingerprint(key: bytes) -> str:
@@ -48,7 +51,7 @@ def normalise_sensitive(df: DataFrame) -> DataFrame:
 
 
 def encrypt_columns(df: DataFrame, key: bytes, protected_at: dt.datetime) -> DataFrame:
-    k = F.lit(key)
+    k = key_column(df.sparkSession, key)
 
     def enc(c: str) -> Column:
         return F.when(F.col(c).isNotNull(), F.aes_encrypt(F.col(c).cast("binary"), k, F.lit("GCM")))
@@ -63,7 +66,7 @@ def encrypt_columns(df: DataFrame, key: bytes, protected_at: dt.datetime) -> Dat
 def encrypt_sensitive(spark: SparkSession, source_dir: str, key: bytes | None = None,
                       protected_at: str = "2027-01-01 00:00:00") -> DataFrame:
     """Normalise and encrypt the personal columns; write only ciphertext (never plaintext or key)."""
-    key = key or session_key(spark)
+    key = key or process_key()
     t = Tables(spark, source_dir)
     at = dt.datetime.fromisoformat(protected_at)
     path = t.store().commit(encrypt_columns(t.sensitive_data, key, at), "sensitive_protected",
@@ -72,7 +75,7 @@ def encrypt_sensitive(spark: SparkSession, source_dir: str, key: bytes | None =
 
 
 def decrypt_columns(protected: DataFrame, employees: DataFrame, key: bytes) -> DataFrame:
-    k = F.lit(key)
+    k = key_column(protected.sparkSession, key)
 
     def dec(c: str) -> Column:
         return F.try_aes_decrypt(F.col(c), k, F.lit("GCM")).cast("string")
@@ -87,11 +90,11 @@ def decrypt_columns(protected: DataFrame, employees: DataFrame, key: bytes) -> D
 
 
 def decrypt_report(spark: SparkSession, source_dir: str, key: bytes | None = None) -> DataFrame:
-    """Decrypt the protected table with ``key`` (default: the session key), join employee names and
+    """Decrypt the protected table with ``key`` (default: the process's key), join employee names and
     mask the SSN to its last four digits; a wrong key gives NULLs, never an error."""
     t = Tables(spark, source_dir)
     protected = encrypt_sensitive(spark, source_dir)
-    return decrypt_columns(protected, t.employees, key or session_key(spark))
+    return decrypt_columns(protected, t.employees, key or process_key())
 
 
 def row_level_filter(spark: SparkSession, source_dir: str, viewer_id: int = 1, manager_role: bool = False) -> DataFrame:

@@ -20,6 +20,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from stratum.session import checkpoint_root
 
@@ -54,6 +55,10 @@ class TableStore:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
+    def part(self, name: str) -> TableStore:
+        """A store of its own below this one, for a job whose tables no other job shares."""
+        return TableStore(self.spark, f"{self.root}/{name}")
+
     def _fs(self, path: str):
         return self._Path(path).getFileSystem(self._conf)
 
@@ -85,7 +90,7 @@ class TableStore:
         writer.parquet(path)
         return path
 
-    def read(self, table: str, key: str, schema: str | None = None) -> DataFrame:
+    def read(self, table: str, key: str, schema: str | StructType | None = None) -> DataFrame:
         path = self.committed(table, key)
         if path is None:
             raise FileNotFoundError(f"{table}/{key} has no committed snapshot")
@@ -102,7 +107,7 @@ class TableStore:
             return []
         return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())
 
-    def read_all(self, table: str, schema: str, prefix: str = "") -> DataFrame:
+    def read_all(self, table: str, schema: str | StructType, prefix: str = "") -> DataFrame:
         """Union of every committed key of ``table`` starting with ``prefix`` (the appended batches of
         an append-only table)."""
         paths = [p for p in (self.committed(table, k) for k in self.keys(table) if k.startswith(prefix)) if p]

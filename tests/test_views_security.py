@@ -1,5 +1,10 @@
 """View, join and protection queries against DuckDB references, and protection round trips."""
 
+import base64
+import os
+import subprocess
+import sys
+
 import pytest
 
 from conftest import assert_columns, assert_same_rows
@@ -54,3 +59,27 @@ def test_wrong_key_gives_nulls(spark, sf_dir):
     rep = S.decrypt_report(spark, sf_dir, key=b"\x01" * 32)
     assert rep.filter("masked_ssn is not null or salary is not null or card_last4 is not null").count() == 0
     assert rep.count() > 0
+
+
+PROTECT = """
+import sys
+from stratum.plans import security
+from stratum.session import local_session
+spark = local_session("protect", cores="2")
+key = bytes(range(65, 97))  # made up for the test
+security.encrypt_sensitive(spark, sys.argv[1], key=key)
+security.decrypt_columns(security.encrypt_sensitive(spark, sys.argv[1], key=key), spark.read.parquet(sys.argv[1] + "/employees.parquet"), key).collect()
+spark.stop()
+"""
+
+
+def test_key_is_not_logged(sf_dir, tmp_path):
+    conf = {"spark.eventLog.enabled": "true", "spark.eventLog.compress": "false", "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.dir": f"file://{tmp_path}", "stratum.output.dir": f"{tmp_path}/out"}
+    options = " ".join(f"--conf {k}={v}" for k, v in conf.items()) + " pyspark-shell"
+    subprocess.run([sys.executable, "-c", PROTECT, sf_dir], check=True, timeout=120,
+                   env=os.environ | {"PYSPARK_SUBMIT_ARGS": options, "PYTHONPATH": os.pathsep.join(p for p in sys.path if p)})
+    log = "".join(p.read_text() for p in tmp_path.iterdir() if p.is_file() and not p.name.endswith(".crc"))
+    key = bytes(range(65, 97))
+    assert "aes_encrypt" in log.lower() or "aesEncrypt" in log
+    assert key.hex() not in log.lower() and key.decode()[:20] not in log and base64.b64encode(key).decode() not in log
