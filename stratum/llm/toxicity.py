@@ -171,7 +171,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> To
     if rows.select("label", late).distinct().count() < 4:
         return ToxicityModel()
     learned = learn_beginnings(rows.where(~late))
-    known = with_features(rows, learned).drop("text").checkpoint()
+    known = with_features(rows, learned).drop("text").checkpoint().coalesce(4)  # a few numbers for each of ``sample`` rows
     trees = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.3, seed=7).fit(known.where(~late))
     scored = trees.transform(known.where(late)).select("label", vector_to_array("probability")[1].alias("raw"))
     return ToxicityModel(learned, trees, IsotonicRegression(featuresCol="raw", predictionCol="score").fit(scored))
