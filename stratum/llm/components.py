@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stratum.session import checkpoint_root
@@ -13,7 +13,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each round turns every node's neighbours towards the smallest of them, first the larger neighbours, then
     the smaller ones, until each component is a star around its smallest node. The smallest neighbour is
-    found by an aggregation and joined back, so a node with very many neighbours does not meet in one task."""
+    found by an aggregation and joined back, so a node with very many neighbours does not meet in one task.
+    Number and hash of the edges, which tell when nothing changes any more, are noted while they are saved."""
     checkpoint_root(edges.sparkSession)
 
     def towards_least(pairs: DataFrame) -> DataFrame:
@@ -21,17 +22,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = pairs.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         return pairs.join(least, "a")
 
-    def state(pairs: DataFrame):
-        return pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+    def saved(pairs: DataFrame) -> tuple[DataFrame, dict]:
+        state = Observation()
+        noted = pairs.distinct().observe(
+            state, F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("hash")).checkpoint()
+        return noted, state.get
 
-    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
-    before, now = None, state(edges)
+    edges, now = saved(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
+    before = None
     while now != before:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = towards_least(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        large = towards_least(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         small = towards_least(large)
-        edges = (small.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-                 .unionByName(small.select("a", F.col("m").alias("b"))).distinct().checkpoint())
-        before, now = now, state(edges)
+        before = now
+        edges, now = saved(small.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+                           .unionByName(small.select("a", F.col("m").alias("b"))))
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
