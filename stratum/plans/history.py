@@ -198,3 +198,47 @@ def history_retention(spark: SparkSession, source_dir: str, cutoff: str = "2023-
 
 
 HISTORY_RETENTION_SQL = "SELECT * FROM txn_history WHERE valid_to >= TIMESTAMP '2023-01-01 00:00:00'"
+
+
+# ---------------------------------------------------------------- revenue_restatement
+
+def revenue_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month, revenue as recorded when the month closed beside revenue as recorded now, with the number of
+    transactions that were changed since (restated) or had no version yet (late).
+
+    Each transaction has one closing instant, so its history is filtered right after an equi-join and reduced to the
+    latest version that covers the instant."""
+    t = Tables(spark, source_dir)
+    month = F.date_trunc("month", "txn_time").cast("date")
+    now = t.txns.filter(F.col("txn_time").isNotNull()).select(
+        "txn_id", month.alias("month_start"), F.add_months(month, 1).cast("timestamp_ntz").alias("closed_at"),
+        txn_amount().alias("amount"), F.col("valid_from").alias("since"))
+    past = t.txn_history.select(F.col("txn_id"), "valid_from", "valid_to", txn_amount().alias("past_amount"))
+    at_close = (past.join(now.select("txn_id", "closed_at"), "txn_id")
+                .filter("valid_from <= closed_at AND (valid_to IS NULL OR closed_at < valid_to)")
+                .groupBy("txn_id").agg(F.max(F.struct("valid_from", "past_amount")).alias("old")))
+    rows = now.join(at_close, "txn_id", "left").withColumn(
+        "is_current", F.expr("coalesce(since <= closed_at AND (old IS NULL OR since >= old.valid_from), false)"))
+    rows = rows.withColumn("closing", F.when(F.col("is_current"), F.col("amount")).otherwise(F.col("old.past_amount")))
+    late = ~F.col("is_current") & F.col("old").isNull()
+    zero = F.lit(0).cast("decimal(28,2)")
+    return rows.groupBy("month_start").agg(
+        F.coalesce(F.sum("closing").cast("decimal(28,2)"), zero).alias("closing_revenue"),
+        F.coalesce(F.sum("amount").cast("decimal(28,2)"), zero).alias("current_revenue"),
+        F.count_if(~late & ~F.col("closing").eqNullSafe(F.col("amount"))).alias("restated_txns"),
+        F.count_if(late).alias("late_txns"))
+
+
+REVENUE_RESTATEMENT_SQL = f"""
+WITH n AS (SELECT txn_id, CAST(date_trunc('month', txn_time) AS DATE) AS month_start,
+                  date_trunc('month', txn_time) + INTERVAL 1 MONTH AS c, {AMOUNT_SQL} AS amount FROM txns WHERE txn_time IS NOT NULL),
+v AS (SELECT txn_id, valid_from, valid_to, {AMOUNT_SQL} AS past FROM txn_history
+      UNION ALL SELECT txn_id, valid_from, NULL, {AMOUNT_SQL} FROM txns),
+o AS (SELECT n.txn_id, v.past FROM n JOIN v ON v.txn_id = n.txn_id AND v.valid_from <= n.c AND (v.valid_to IS NULL OR n.c < v.valid_to)
+      QUALIFY row_number() OVER (PARTITION BY n.txn_id ORDER BY v.valid_from DESC, v.valid_to DESC NULLS FIRST) = 1)
+SELECT month_start, CAST(coalesce(sum(o.past), 0) AS DECIMAL(28,2)) AS closing_revenue,
+       CAST(coalesce(sum(n.amount), 0) AS DECIMAL(28,2)) AS current_revenue,
+       count(*) FILTER (WHERE o.txn_id IS NOT NULL AND o.past IS DISTINCT FROM n.amount) AS restated_txns,
+       count(*) FILTER (WHERE o.txn_id IS NULL) AS late_txns
+FROM n LEFT JOIN o ON o.txn_id = n.txn_id GROUP BY month_start
+"""
