@@ -245,3 +245,31 @@ def test_cross_entropy_difference_prefers_the_target(spark):
     docs = table(spark, rows).withColumn("target", F.expr("doc_id % 2 = 1 AND doc_id < 100"))
     got = {r.doc_id: r.difference for r in lmscoring.cross_entropy_difference(docs, 1 << 12, 1 << 14).collect()}
     assert max(got[i] for i in range(101, 200, 2)) < min(got[i] for i in range(100, 200, 2))
+
+
+@pytest.mark.parametrize("common, bucket", [(20_000, 1 << 21), (40, 500), (1, 500)])
+def test_language_models_count_every_word_and_pair(spark, common, bucket):
+    rng = np.random.default_rng(13)
+    rows = [(i, " ".join([*rng.choice(WORDS[:12], 20), *(f"w{x}" for x in rng.integers(0, 400, i % 40))])) for i in range(150)] + [(150, "one"), (151, "")]
+    docs = table(spark, rows).withColumn("target", F.expr("doc_id % 3 = 0")).repartition(3)
+    split = {i: t.split() for i, t in rows}
+    single, double = {i: Counter(w) for i, w in split.items()}, {i: Counter(zip(w, w[1:])) for i, w in split.items()}
+    distinct = len(set().union(*single.values()))
+    want = {}
+    for name, chosen in (("target_loss", [i for i in split if i % 3 == 0]), ("background_loss", list(split))):
+        words, pairs = sum((single[i] for i in chosen), Counter()), sum((double[i] for i in chosen), Counter())
+        for i, text in split.items():
+            own = (single[i], double[i]) if i in chosen else (Counter(), Counter())
+            loss = 0.0
+            for before, word in zip([None, *text], text):
+                p = (words[word] - own[0][word] + 0.5) / (sum(words.values()) + 0.5 * distinct)
+                if before is not None:
+                    p = (pairs[before, word] - own[1][before, word] + 8 * p) / (words[before] - own[0][before] + 8)
+                loss -= np.log(p)
+            want[i, name] = loss / len(text) if text else None
+    got = lmscoring.cross_entropy_difference(docs, common, bucket).collect()
+    assert sorted(r.doc_id for r in got) == sorted(split)
+    for r in got:
+        assert r.n_words == len(split[r.doc_id])
+        for name in ("target_loss", "background_loss"):
+            assert r[name] == (None if want[r.doc_id, name] is None else pytest.approx(want[r.doc_id, name], rel=1e-5))
