@@ -15,7 +15,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import pyarrow.compute as pc
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ from stratum.llm.texts import documents, mix, portions, word_hashes
 
 _COUNTS = "key long, b long, t long"
 _LOSSES = "portion long, places binary, losses binary, ids array<bigint>, n_words array<bigint>"
-_OCCURRENCES = f"bucket int, {_LOSSES}, words binary, pairs binary, own_words binary, own_pairs binary"
+_OCCURRENCES = f"bucket int, {_LOSSES}, words binary, codes binary, pairs binary, own_words binary, own_pairs binary"
 
 
 class Occurrences(NamedTuple):
@@ -58,12 +59,21 @@ def known(rows) -> Known:
     return Known(rows["key"].to_numpy(), rows[["b", "t"]].to_numpy(np.int64).T)
 
 
-def words_and_pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def of_target(batch: pa.RecordBatch, ids: Broadcast | None) -> np.ndarray:
+    """Whether each text is of the target: by the column ``target``, or because its ``doc_id`` is in the sorted ``ids``."""
+    if ids is None:
+        return batch.column("target").to_numpy(zero_copy_only=False).astype(bool)
+    keys = batch.column("doc_id")
+    found = Known(ids.value, ids.value).find(pc.fill_null(keys, 0).to_numpy())[1]
+    return found & keys.is_valid().to_numpy(zero_copy_only=False)
+
+
+def words_and_pairs(batch: pa.RecordBatch, ids: Broadcast | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all words and pairs of a batch, whether their text is of the target, and where each text starts."""
     words, starts = word_hashes(batch.column("text"), lower=True)
     before = np.concatenate([np.zeros(1, np.uint64), words])[:len(words)]
     before[starts[:-1][np.diff(starts) > 0]] = 0
-    target = np.repeat(batch.column("target").to_numpy(zero_copy_only=False).astype(bool), np.diff(starts))
+    target = np.repeat(of_target(batch, ids), np.diff(starts))
     return words, mix(mix(before) + words), target, starts
 
 
@@ -73,7 +83,7 @@ def tally(keys: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return distinct, places, np.stack([counts, np.bincount(places[target], minlength=len(distinct))])
 
 
-def count_common(docs: DataFrame, common: int) -> tuple[Known, Known, np.ndarray, int]:
+def count_common(docs: DataFrame, common: int, ids: Broadcast | None) -> tuple[Known, Known, np.ndarray, int]:
     """Words and pairs that occur ``common`` times or more; the number of all words, in all texts and in those of the
     target; and the number of distinct words.
 
@@ -82,7 +92,7 @@ def count_common(docs: DataFrame, common: int) -> tuple[Known, Known, np.ndarray
 
     def first(batches):
         for batch in portions(batches):
-            words, pairs, target, _ = words_and_pairs(batch)
+            words, pairs, target, _ = words_and_pairs(batch, ids)
             for keys, least, pair in ((words, 1, False), (pairs, max(common >> 10, 1), True)):
                 distinct, _, counts = tally(keys, target)
                 often = counts[0] >= least
@@ -92,7 +102,7 @@ def count_common(docs: DataFrame, common: int) -> tuple[Known, Known, np.ndarray
 
     seen = Observation()
     word = ~F.col("pair")
-    found = (docs.select("text", "target").mapInArrow(first, f"pair boolean, {_COUNTS}")
+    found = (docs.mapInArrow(first, f"pair boolean, {_COUNTS}")
              .groupBy("pair", "key").agg(F.sum("b").alias("b"), F.sum("t").alias("t"))
              .observe(seen, F.count_if(word).alias("n"), *(F.sum(F.when(word, F.col(c))).alias(c) for c in "bt"))
              .where(F.col("b") >= common).toPandas())
@@ -101,14 +111,14 @@ def count_common(docs: DataFrame, common: int) -> tuple[Known, Known, np.ndarray
     def again(batches):
         sums = np.zeros((2, len(pairs)), np.int64)
         for batch in portions(batches):
-            _, keys, target, _ = words_and_pairs(batch)
+            _, keys, target, _ = words_and_pairs(batch, ids)
             at, there = Known(pairs, sums).find(keys)
             sums += np.stack([np.bincount(at[x], minlength=len(pairs)) for x in (there, there & target)])
         yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), *map(pa.array, sums)], ["key", "b", "t"])
 
     exact = found.loc[found["pair"]]
     if len(pairs):
-        exact = docs.select("text", "target").mapInArrow(again, _COUNTS).groupBy("key").agg(
+        exact = docs.mapInArrow(again, _COUNTS).groupBy("key").agg(
             F.sum("b").alias("b"), F.sum("t").alias("t")).toPandas()
     totals = seen.get
     return known(found.loc[~found["pair"]]), known(exact), np.array([totals["b"] or 0, totals["t"] or 0]), totals["n"]
@@ -138,12 +148,14 @@ def unpacked(data: bytes, n: int) -> np.ndarray:
     return np.frombuffer(data, f"u{len(data) // n}").astype(np.int64)
 
 
-def cross_entropy_difference(docs: DataFrame, common: int = 20_000, bucket: int = 1 << 21) -> DataFrame:
+def cross_entropy_difference(docs: DataFrame, common: int = 20_000, bucket: int = 1 << 20, ids: Broadcast | None = None) -> DataFrame:
     """Losses per word of each row of ``docs`` (``doc_id``, ``text``, boolean ``target``) and their difference.
 
     A text without words has null losses. Words and pairs that occur ``common`` times are broadcast; the others are
-    counted in buckets of about ``bucket`` words."""
-    *frequent, totals, distinct = count_common(docs, common)
+    counted in buckets of about ``bucket`` words. With ``ids``, a sorted array, the target is the documents whose
+    ``doc_id`` is there, and the column ``target`` is not needed."""
+    docs = docs.select("doc_id", "text", *(["target"] if ids is None else []))
+    *frequent, totals, distinct = count_common(docs, common, ids)
     buckets = int(totals[0]) // bucket + 1
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
@@ -151,7 +163,7 @@ def cross_entropy_difference(docs: DataFrame, common: int = 20_000, bucket: int
         common_words, common_pairs = shared.value
         for number, batch in enumerate(portions(batches)):
             portion = (TaskContext.get().partitionId() << 32) + number
-            words, pairs, target, starts = words_and_pairs(batch)
+            words, pairs, target, starts = words_and_pairs(batch, ids)
             n = np.diff(starts)
             text = np.repeat(np.arange(len(n)), n)
             own = []
@@ -174,7 +186,8 @@ def cross_entropy_difference(docs: DataFrame, common: int = 20_000, bucket: int
             cuts = np.flatnonzero(np.diff(goes_to, prepend=np.uint64(buckets)))
             for a, b in zip(cuts, [*cuts[1:], len(goes_to)]):
                 part = away.take(slice(a, b))
-                rows.append({"bucket": int(goes_to[a]), "portion": portion, "words": part.words.tobytes(), "pairs": part.pairs.tobytes(),
+                distinct_words, codes = np.unique(part.words, return_inverse=True)
+                rows.append({"bucket": int(goes_to[a]), "portion": portion, "words": distinct_words.tobytes(), "codes": packed(codes), "pairs": part.pairs.tobytes(),
                              "own_words": packed(part.own_words), "own_pairs": packed(part.own_pairs), "places": packed(part.places)})
             yield pa.RecordBatch.from_pylist(rows, dealt)
 
@@ -184,8 +197,9 @@ def cross_entropy_difference(docs: DataFrame, common: int = 20_000, bucket: int
         out = [{k: r[k] for k in lost.names} for r in rows if r["words"] is None]
         rows = [r for r in rows if r["words"] is not None]
         if rows:
-            sizes = [len(r["words"]) // 8 for r in rows]
-            seen = Occurrences(*(np.concatenate([np.frombuffer(r[k], np.uint64) for r in rows]) for k in ("words", "pairs")),
+            sizes = [len(r["pairs"]) // 8 for r in rows]
+            seen = Occurrences(np.concatenate([np.frombuffer(r["words"], np.uint64)[unpacked(r["codes"], n)] for r, n in zip(rows, sizes)]),
+                               np.concatenate([np.frombuffer(r["pairs"], np.uint64) for r in rows]),
                                *(np.concatenate([unpacked(r[k], n) for r, n in zip(rows, sizes)]) for k in ("own_words", "own_pairs", "places")))
             target = seen.places & 1 > 0
             keys, at, single = tally(seen.words, target)
@@ -214,18 +228,23 @@ def cross_entropy_difference(docs: DataFrame, common: int = 20_000, bucket: int
 
     binary, longs = pa.binary(), pa.list_(pa.int64())
     lost = pa.schema({"portion": pa.int64(), "places": binary, "losses": binary, "ids": longs, "n_words": longs})
-    dealt = pa.schema([pa.field("bucket", pa.int32()), *lost, *(pa.field(k, binary) for k in ("words", "pairs", "own_words", "own_pairs"))])
-    return (docs.select("doc_id", "text", "target").mapInArrow(deal, _OCCURRENCES)
+    dealt = pa.schema([pa.field("bucket", pa.int32()), *lost, *(pa.field(k, binary) for k in ("words", "codes", "pairs", "own_words", "own_pairs"))])
+    return (docs.mapInArrow(deal, _OCCURRENCES)
             .groupBy("bucket").applyInArrow(count, _LOSSES)
             .groupBy("portion").applyInArrow(
                 gather, "doc_id long, n_words long, target_loss double, background_loss double, difference double"))
 
 
-def score_documents(spark: SparkSession, sf_dir: str, sample: int = 20_000) -> DataFrame:
-    """Scores of all documents. The target is at most ``sample`` documents labelled good and not toxic, chosen by a
-    hash of their id; the background is every document."""
+def score_documents(spark: SparkSession, sf_dir: str, most: int = 20_000_000) -> DataFrame:
+    """Scores of all documents. The target is every document labelled good and not toxic; the background is every
+    document.
+
+    Up to ``most`` ids of the target, at 8 bytes each, go to the texts; only beyond that do the texts move to be joined."""
     good = (spark.read.parquet(f"{sf_dir}/labels.parquet").where("doc_id IS NOT NULL").groupBy("doc_id")
-            .agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic")).where("quality = 1 AND toxic = 0")
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select("doc_id", F.lit(True).alias("target")))
-    docs = documents(spark, sf_dir, "doc_id", "text").join(F.broadcast(good), "doc_id", "left")
-    return cross_entropy_difference(docs.withColumn("target", F.coalesce("target", F.lit(False))))
+            .agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic")).where("quality = 1 AND toxic = 0").select("doc_id"))
+    docs = documents(spark, sf_dir, "doc_id", "text")
+    if good.count() > most:
+        joined = docs.join(good.withColumn("target", F.lit(True)), "doc_id", "left")
+        return cross_entropy_difference(joined.withColumn("target", F.coalesce("target", F.lit(False))))
+    ids = np.sort(good.toPandas()["doc_id"].to_numpy(np.int64))
+    return cross_entropy_difference(docs, ids=spark.sparkContext.broadcast(ids))

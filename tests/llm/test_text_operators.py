@@ -273,3 +273,14 @@ def test_language_models_count_every_word_and_pair(spark, common, bucket):
         assert r.n_words == len(split[r.doc_id])
         for name in ("target_loss", "background_loss"):
             assert r[name] == (None if want[r.doc_id, name] is None else pytest.approx(want[r.doc_id, name], rel=1e-5))
+
+
+@pytest.mark.parametrize("most", [{}, {"most": 0}])
+def test_target_model_counts_all_good_documents(spark, tmp_path, most):
+    ids = spark.range(25_000).withColumnRenamed("id", "doc_id")
+    text = "concat('a', doc_id % 7, ' b', doc_id % 11) AS text"
+    ids.selectExpr("doc_id", text).unionByName(spark.createDataFrame([(None, "c"), (1 << 60, "c")], "doc_id long, text string")).write.parquet(f"{tmp_path}/documents.parquet")
+    ids.selectExpr("doc_id", "1 AS quality", "0 AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    scores = lmscoring.score_documents(spark, str(tmp_path), **most).toPandas()
+    good = scores[scores["doc_id"] < 25_000]
+    assert len(scores) == 25_002 and len(good) == 25_000 and np.ptp(good["difference"]) < 1e-3 and abs(good["difference"]).max() < 1e-3
