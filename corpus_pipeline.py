@@ -38,8 +38,8 @@ def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training bins."""
-    return pack_documents(docs)
+    """Each piece of each document with its text and where it lies in the training bins."""
+    return pack_documents(docs, texts=True)
 
 
 STAGES = [

@@ -65,18 +65,27 @@ def pack(pieces: DataFrame, capacity: int, per_source: int = 3, group: int = 409
     return dealt.groupBy("_group").applyInPandas(fill, schema)
 
 
-def pack_documents(docs: DataFrame, capacity: int = 16_384) -> DataFrame:
+def pack_documents(docs: DataFrame, capacity: int = 16_384, texts: bool = False) -> DataFrame:
     """A place in a bin of ``capacity`` characters for every part of every document.
 
     Longer documents are cut into pieces; ``start`` and ``length`` say which characters a piece holds. Each piece takes
-    one character more, for a separator, so an empty or null text takes one. Equal texts are duplicates of each other."""
+    one character more, for a separator, so an empty or null text takes one. Equal texts are duplicates of each other.
+
+    With ``texts``, each place also has the ``text`` of its piece. Packing moves sizes only; the texts join afterwards, by a
+    hash of id and text, as ids may be missing or repeated."""
     most = capacity - 1
     length = F.coalesce(F.length("text"), F.lit(0))
-    pieces = (docs.select("doc_id", "source", F.when(length > 0, F.xxhash64("text")).alias("cluster"), length.alias("n"))
+    row = F.xxhash64("doc_id", "text").alias("row")
+    pieces = (docs.select("doc_id", "source", *[row] * texts, F.when(length > 0, F.xxhash64("text")).alias("cluster"), length.alias("n"))
               .withColumn("piece", F.explode(F.sequence(F.lit(0), F.greatest(F.ceil(F.col("n") / most).cast("int") - 1, F.lit(0)))))
-              .selectExpr("doc_id", "source", "cluster", "piece", f"piece * {most} AS start", f"least(n - piece * {most}, {most}) AS length")
+              .selectExpr("doc_id", "source", *["row"] * texts, "cluster", "piece", f"piece * {most} AS start", f"least(n - piece * {most}, {most}) AS length")
               .withColumn("size", F.col("length") + 1))
-    return pack(pieces, capacity).select("bin", "offset", "doc_id", "piece", "start", "length", "source")
+    columns = ["bin", "offset", "doc_id", "piece", "start", "length", "source"]
+    places = pack(pieces, capacity)
+    if not texts:
+        return places.select(columns)
+    return places.join(docs.select(row, "text").dropDuplicates(["row"]), "row").select(
+        *columns, F.substring("text", F.col("start") + 1, F.col("length")).alias("text"))
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from stratum.llm import bpe, lmscoring, packing, pii, quality, sharding, similarity, texts, tokenfiles, toxicity, winnowing
 
 WORDS = [f"{a}{b}{c}" for a in "bdfgk" for b in ("an", "or", "il", "ue") for c in ("", "ta", "son", "é")]
@@ -284,3 +285,19 @@ def test_target_model_counts_all_good_documents(spark, tmp_path, most):
     scores = lmscoring.score_documents(spark, str(tmp_path), **most).toPandas()
     good = scores[scores["doc_id"] < 25_000]
     assert len(scores) == 25_002 and len(good) == 25_000 and np.ptp(good["difference"]) < 1e-3 and abs(good["difference"]).max() < 1e-3
+
+
+def test_bins_hold_the_masked_texts(spark, odd):
+    # The address is made up.
+    docs = odd.unionByName(table(spark, [(20, "write to jo@ex.org " * 2000)]))
+    masked = pii.mask_documents(docs).localCheckpoint()
+    whole = defaultdict(list)
+    for r in corpus_pipeline.packing(spark, masked, "").orderBy("doc_id", "bin", "piece").collect():
+        assert len(r.text or "") == r.length
+        whole[r.doc_id].append((r.piece, r.text))
+    want = defaultdict(list)
+    for r in masked.collect():
+        want[r.doc_id] += [(i, r.text and r.text[i * 16_383:(i + 1) * 16_383]) for i in range(max(1, -(-len(r.text or "") // 16_383)))]
+    order = lambda pieces: sorted(pieces, key=str)
+    assert {i: order(p) for i, p in whole.items()} == {i: order(p) for i, p in want.items()}
+    assert "jo@ex.org" not in "".join(t for _, t in whole[20])
