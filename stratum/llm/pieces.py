@@ -23,11 +23,18 @@ def tokenizer_text(path: str | None = None) -> str:
         return f.read()
 
 
-_SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: The pattern of the pieces, within which alone tokens are merged.
+PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_SPLIT = regex.compile(PIECES)
 #: Letters beyond these were added to Unicode over the years, so tables of different age disagree on them.
 _SETTLED = re.compile("[^\x00-Ֆ‐-‧‰-⁞€™]")
 
 
+def settled(text: str) -> bool:
+    """Whether all implementations of the pattern split the text alike."""
+    return _SETTLED.search(text) is None
+
+
 def byte_letters() -> dict[str, int]:
     """The printable letter that stands for each byte in a byte-level vocabulary, and its byte."""
     shown = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
@@ -37,7 +44,7 @@ def byte_letters() -> dict[str, int]:
 
 def split_pieces(text: str) -> list[str]:
     """The pieces of a text without special tokens, within which alone tokens are merged."""
-    if _SETTLED.search(text) is None:
+    if settled(text):
         return _SPLIT.findall(text)
     from tokenizers.pre_tokenizers import ByteLevel
 
