@@ -100,7 +100,7 @@ class Aligner:
 
     def __call__(self, texts: list[str]) -> list[tuple[int, int, str, bytes]]:
         """Number of A tokens and of B tokens, groups and links of each text."""
-        if len(self.windows) > 300_000:
+        if len(self.windows) > 80_000:
             self.windows.clear()
         encoded = self.tokens(texts)
         a, b = (b"".join(side) for side in zip(*encoded))
@@ -116,7 +116,7 @@ class Aligner:
             window = a[a0:a1], b[b0:b1]
             if (aligned := known.get(window)) is None:
                 aligned = self._align(*window)
-                if a1 - a0 + b1 - b0 < 1000:
+                if a1 - a0 + b1 - b0 < 400:
                     known[window] = aligned
             found.append(aligned)
         # Every text begins with a space in both, so it begins with a window.
@@ -146,13 +146,14 @@ def align_tokens(docs: DataFrame, byte_bpe: str | None = None, piece_bpe: str |
 
     def run(batches):
         align = aligner(*models.value)
-        for batch in portions(batches, size=2 << 20):
+        for batch in portions(batches, size=1 << 20):
             n_a, n_b, groups, links = zip(*align([t or "" for t in batch.column("text").to_pylist()]))
             ends = np.cumsum([0] + [len(x) // 8 for x in links])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(groups, pa.string()),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(links), np.int64)))],
                 ["doc_id", "n_a", "n_b", "groups", "links"])
+        align.windows.clear()  # the worker process stays on after its task
 
     return docs.select("doc_id", "text").mapInArrow(run, ALIGNED)
 
