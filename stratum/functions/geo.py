@@ -1,7 +1,7 @@
 """Geodesy on a sphere: great-circle distance, unit vectors and WKT text.
 
 Distances use the haversine formula on a sphere of radius 6371.0088 km (the IUGG mean Earth radius).
-Against an ellipsoidal (WGS84) engine the spherical error stays within about 0.5 %.
+Against the WGS84 ellipsoid the spherical error stays within about 0.5 %; ``functions.geodesic`` has none.
 """
 
 from __future__ import annotations

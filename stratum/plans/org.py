@@ -69,6 +69,22 @@ FROM r JOIN employees e ON e.employee_id = r.employee_id
 """
 
 
+def org_paths_cycles(spark: SparkSession, source_dir: str, max_level: int = 10) -> DataFrame:
+    """``org_paths`` with ``cut_reports``: how many direct reports of an employee at ``max_level`` were left out.
+
+    Cycles are never entered, since no root leads into one; the cap only ever cuts deep branches."""
+    reports = Tables(spark, source_dir).employees.filter("manager_id IS NOT NULL").groupBy(F.col("manager_id").alias("employee_id")).agg(
+        F.count(F.lit(1)).alias("reports"))
+    cut = F.when(F.col("level") == max_level, F.coalesce("reports", F.lit(0))).otherwise(0).cast("bigint")
+    return org_paths(spark, source_dir, max_level).join(reports, "employee_id", "left").withColumn("cut_reports", cut).drop("reports")
+
+
+ORG_PATHS_CYCLES_SQL = f"""
+SELECT p.*, CASE WHEN p.level = 10 THEN (SELECT count(*) FROM employees e WHERE e.manager_id = p.employee_id) ELSE 0 END AS cut_reports
+FROM ({ORG_PATHS_SQL}) p
+"""
+
+
 def org_depth_from_path(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every employee reachable from a root, without a depth cap; depth = ids on the path."""
     t = Tables(spark, source_dir)
@@ -306,6 +322,57 @@ FROM n
 """
 
 
+def chart_drift(chart: DataFrame, employees: DataFrame, in_tree: DataFrame) -> DataFrame:
+    """Nodes of ``chart`` that disagree with ``employees``, and employees of ``in_tree`` (employee_id) without a node.
+
+    ``problems`` lists, in this order: 'missing' (no node), 'employee' (the node's employee is unknown; nothing else can be
+    compared then), 'repeated' (another node has the same employee), 'manager', 'title' and 'department'."""
+    emp = employees.select("employee_id", "manager_id", "job_title", F.col("department").alias("emp_department"), F.lit(True).alias("known"))
+    parents = chart.select(F.col("org_node").alias("parent_node"), F.col("employee_id").alias("chart_manager_id"))
+    copies = chart.groupBy("employee_id").agg(F.count(F.lit(1)).alias("nodes"))
+    rows = (chart.withColumn("parent_node", F.regexp_replace("org_node", "[^/]+/$", ""))
+            .join(parents, "parent_node", "left").join(emp, "employee_id", "left").join(copies, "employee_id", "left"))
+    found = [(F.col("nodes") > 1, "repeated"), (~F.col("chart_manager_id").eqNullSafe(F.col("manager_id")), "manager"),
+             (~F.col("position_title").eqNullSafe(F.col("job_title")), "title"),
+             (~F.col("department").eqNullSafe(F.col("emp_department")), "department")]
+    listed = F.array_compact(F.array(*[F.when(wrong, name) for wrong, name in found]))
+    problems = F.when(F.col("known"), listed).otherwise(F.array(F.lit("employee")))
+    columns = ["org_node", "employee_id", "chart_manager_id", "manager_id"]
+    nodes = rows.select(*columns, problems.alias("problems")).filter(F.size("problems") > 0)
+    missing = in_tree.join(chart, "employee_id", "left_anti").join(employees, "employee_id").select(
+        F.lit(None).cast("string").alias("org_node"), "employee_id", F.lit(None).cast("bigint").alias("chart_manager_id"), "manager_id",
+        F.array(F.lit("missing")).alias("problems"))
+    return nodes.unionByName(missing)
+
+
+def org_chart_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where the materialised org chart no longer matches the employee table it copies."""
+    t = Tables(spark, source_dir)
+    in_tree = _walks(t).filter("end = 'root'").select(F.col("id").alias("employee_id"))
+    return chart_drift(t.org_chart, t.employees, in_tree)
+
+
+ORG_CHART_DRIFT_SQL = """
+WITH RECURSIVE tree AS (
+  SELECT employee_id FROM employees WHERE manager_id IS NULL
+  UNION ALL SELECT e.employee_id FROM tree JOIN employees e ON e.manager_id = tree.employee_id),
+n AS (
+  SELECT o.*, p.employee_id AS chart_manager_id, e.employee_id IS NOT NULL AS known, e.manager_id, e.job_title, e.department AS dept,
+         count(*) OVER (PARTITION BY o.employee_id) AS nodes
+  FROM org_chart o LEFT JOIN org_chart p ON p.org_node = regexp_replace(o.org_node, '[^/]+/$', '')
+  LEFT JOIN employees e ON e.employee_id = o.employee_id)
+SELECT org_node, employee_id, chart_manager_id, manager_id, problems FROM (
+  SELECT *, CASE WHEN NOT known THEN ['employee'] ELSE list_filter([
+    CASE WHEN nodes > 1 THEN 'repeated' END, CASE WHEN chart_manager_id IS DISTINCT FROM manager_id THEN 'manager' END,
+    CASE WHEN position_title IS DISTINCT FROM job_title THEN 'title' END,
+    CASE WHEN department IS DISTINCT FROM dept THEN 'department' END], lambda x: x IS NOT NULL) END AS problems FROM n)
+WHERE len(problems) > 0
+UNION ALL
+SELECT NULL, e.employee_id, NULL, e.manager_id, ['missing'] FROM employees e
+WHERE e.employee_id IN (SELECT employee_id FROM tree) AND e.employee_id NOT IN (SELECT employee_id FROM org_chart WHERE employee_id IS NOT NULL)
+"""
+
+
 # ---------------------------------------------------------------- source-shape restore
 
 def restore_source_shape(spark: SparkSession, source_dir: str) -> DataFrame:

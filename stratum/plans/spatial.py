@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.functions.geo import EARTH_RADIUS_KM, haversine_km, point_wkt, unit_vector, unit_vector_py
+from stratum.functions.geodesic import geodesic_to_point_km
 from stratum.functions.money import txn_amount
 from stratum.operators.ordering import segmented_scan
 from stratum.operators.spatial import closest_pairs, points_in_polygons, polygon_edges
@@ -43,6 +44,14 @@ def spatial_proximity(spark: SparkSession, source_dir: str, lat: float = CENTRE[
         .withColumn("proximity", F.when(F.col("distance_km") <= radius_km, "Within Range").otherwise("Outside Range"))
 
 
+def ellipsoid_distance(spark: SparkSession, source_dir: str, lat: float = CENTRE[0], lon: float = CENTRE[1]) -> DataFrame:
+    """Length of the shortest path over the WGS84 ellipsoid from a point to every located transaction."""
+    finite = F.abs("longitude") < float("inf")  # NaN is larger than any number
+    rows = Tables(spark, source_dir).txns.filter(F.col("latitude").between(-90, 90) & finite)
+    return rows.select("txn_id", geodesic_to_point_km(F.col("latitude"), F.col("longitude"), lat, lon).alias("distance_km")) \
+        .withColumn("distance_miles", F.col("distance_km") / 1.609344)
+
+
 def _duck_haversine(lat: float, lon: float) -> str:
     return (f"2 * {EARTH_RADIUS_KM} * asin(sqrt(least(1, greatest(0, pow(sin((radians({lat}) - radians(latitude)) / 2), 2) + "
             f"cos(radians(latitude)) * cos(radians({lat})) * pow(sin((radians({lon}) - radians(longitude)) / 2), 2)))))")
