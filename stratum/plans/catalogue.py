@@ -82,11 +82,10 @@ def merge_product_output(spark: SparkSession, source_dir: str) -> DataFrame:
     action_code is ignored: keys in the catalogue are updated, others inserted under new ids above
     the current maximum (dense, numbered per partition without a sort). Fails when a key keeps two source rows."""
     t = Tables(spark, source_dir)
-    parsed = parse_feed(t.etl_feed).filter(F.col("product_key").isNotNull() &
-                                           (F.col("price").isNull() | (F.col("price") >= 0)))
-    top = parsed.groupBy("product_key").agg(F.max(F.struct("imported_at", "source_id")).alias("m"))
-    src = parsed.join(top, "product_key").filter(
-        (F.col("imported_at") == F.col("m.imported_at")) & (F.col("source_id") == F.col("m.source_id")))
+    parsed = parse_feed(t.etl_feed).filter(F.col("product_key").isNotNull() & (F.col("price") >= 0))
+    top = parsed.groupBy("product_key").agg(F.max(F.struct("imported_at", "source_id")).alias("m"))  # no time is the earliest
+    latest = F.col("imported_at").eqNullSafe(F.col("m.imported_at")) & (F.col("source_id") == F.col("m.source_id"))
+    src = parsed.join(top, "product_key").filter(latest)
     dup = src.groupBy("product_key").count().filter("count > 1")
     if not dup.isEmpty():
         raise ValueError("MERGE source holds two rows for one key")
