@@ -17,9 +17,9 @@ import os
 import re
 import time
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stratum.session import checkpoint_root
@@ -151,63 +151,24 @@ def store_for(spark: SparkSession, source_dir: str, identity: str | None = None)
     return TableStore(spark, f"{root}/of-{identity}" if identity else root)
 
 
-class CompactedLog:
-    """An append-only table written one committed batch at a time, compacted every ``compact_every``
-    batches.
-
-    Batch ``i`` is committed under key ``<prefix>-<i>``; a compaction writes ``fold`` of everything
-    so far under the key of the batch that triggered it. Readers take the latest committed
-    compaction plus the batches after it, so a read is one snapshot and fewer than
-    ``compact_every`` batch scans however long the log runs. ``fold`` must give the same result
-    when applied again to its own output with newer batches (identity for event rows, a
-    re-aggregation for partial aggregates). An interrupted compaction has no commit marker and is
-    ignored; the batches it would have covered are still read one by one."""
-
-    def __init__(self, store: TableStore, table: str, prefix: str, schema: str,
-                 partition_by: list[str] | None = None, compact_every: int = 64,
-                 fold: Callable[[DataFrame], DataFrame] | None = None):
-        self.store = store
-        self.table = table
-        self.compacted_table = f"{table}_compacted"
-        self.prefix = prefix
-        self.schema = schema
-        self.partition_by = partition_by
-        self.compact_every = compact_every
-        self.fold = fold or (lambda df: df)
-
-    def batch_key(self, batch_id: int) -> str:
-        return f"{self.prefix}-{batch_id:010d}"
-
-    def committed(self, batch_id: int) -> str | None:
-        return self.store.committed(self.table, self.batch_key(batch_id))
-
-    def parts(self) -> tuple[str | None, list[str]]:
-        """Key of the latest committed compaction and the committed batch keys after it."""
-        last = next((k for k in reversed(self.store.keys(self.compacted_table))
-                     if k.startswith(self.prefix) and self.store.committed(self.compacted_table, k)), None)
-        newer = [k for k in self.store.keys(self.table) if k.startswith(self.prefix) and (last is None or k > last)]
-        return last, [k for k in newer if self.store.committed(self.table, k)]
-
-    def read(self) -> DataFrame:
-        last, tail = self.parts()
-        paths = ([self.store.committed(self.compacted_table, last)] if last else []) + \
-            [self.store.committed(self.table, k) for k in tail]
-        if not paths:
-            return self.store.spark.createDataFrame([], self.schema)
-        frames = [self.store.spark.read.schema(self.schema).parquet(p) for p in paths]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+class BatchTable:
+    """An append-only Parquet table that a stream writes batch by batch, in folders by ``batch_id`` and ``partition_by``.
 
-    def append(self, df: DataFrame, batch_id: int) -> str:
-        """Commit ``df`` as batch ``batch_id`` (once), then compact if due; returns the batch's path."""
-        key = self.batch_key(batch_id)
-        path = self.store.commit(df, self.table, key, partition_by=self.partition_by)
-        _, tail = self.parts()
-        if len(tail) >= self.compact_every:
-            folded = self.fold(self.read())
-            if self.partition_by:
-                folded = folded.hint("rebalance", *self.partition_by)
-            self.store.commit(folded, self.compacted_table, key, partition_by=self.partition_by)
-        return path
+    Spark replaces exactly the folders that a write touches, so a batch repeated after a stop takes the place of its
+    first attempt. Readers see one table."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: tuple[str, ...] = ()):
+        self.spark, self.path, self.schema, self.partition_by = spark, path, schema, partition_by
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        (rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", *self.partition_by).parquet(self.path))
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """All rows, or those of the batches before one."""
+        schema = f"{self.schema}, batch_id BIGINT"
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        if not folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+            return self.spark.createDataFrame([], schema).drop("batch_id")
+        rows = self.spark.read.schema(schema).parquet(self.path)
+        return (rows if before is None else rows.filter(F.col("batch_id") < before)).drop("batch_id")

@@ -1,9 +1,9 @@
 """Structured Streaming over the audit log.
 
 The source is a folder (or glob) of event-log parquet files read with the declared schema. Every job
-runs ``foreachBatch`` with a checkpoint, so a restart resumes after the last completed batch. Writes
-are committed under the batch id (see ``sources.store``): replaying a batch finds its output
-committed and writes nothing, which makes every sink exactly-once.
+runs ``foreachBatch`` with a checkpoint, so a restart resumes after the last completed batch. Rows are
+written under their batch id (see ``sources.store.BatchTable``): a repeated batch replaces what it wrote
+before, which makes every sink exactly-once.
 
 Duplicate deliveries (same log_id, identical rows) are removed against the job's own append-only
 event table, partitioned by event_day (the ingest) or event_month (jobs that keep only aggregates,
@@ -16,11 +16,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.functions import jsonlax
-from stratum.sources.store import CompactedLog, TableStore, param_key, store_for
+from stratum.sources.store import BatchTable, TableStore, param_key, store_for
 from stratum.sources.tables import SCHEMAS
 
 EVENT_SCHEMA = SCHEMAS["event_log"]
@@ -28,6 +28,9 @@ INGESTED_SCHEMA = (
     "log_id BIGINT, event_time TIMESTAMP_NTZ, event_type STRING, table_name STRING, record_id STRING, "
     "old_values STRING, new_values STRING, changed_by STRING, session_context STRING, severity INT, event_day DATE, "
     "event_month DATE")
+PARSED_SCHEMA = (
+    "log_id BIGINT, event_time TIMESTAMP_NTZ, event_day DATE, event_type STRING, table_name STRING, record_id STRING, "
+    "old_amount DECIMAL(18,2), new_amount DECIMAL(18,2), changed_by STRING, severity INT")
 CHANGE_TYPES = ["INSERT", "UPDATE", "DELETE"]
 
 
@@ -48,30 +51,23 @@ class DedupedEventStream:
     """Runs a stream over event-log files and hands each batch's new, de-duplicated events to a callback."""
 
     def __init__(self, spark: SparkSession, store: TableStore, job: str, files: str, partition: str = "event_day",
-                 compact_every: int = 64):
+                 schema: str = INGESTED_SCHEMA, columns: dict[str, Column] | None = None):
         self.spark = spark
         self.partition = partition  # event_day or event_month: the folder level of the event table
         self.store = store
-        self.job = job
         self.files = files
         self.key = param_key(job, files)
-        # Append-only event table, one commit per batch, compacted every ``compact_every`` batches.
-        self.log = CompactedLog(store, f"{job}_events", self.key, INGESTED_SCHEMA, [partition], compact_every)
+        self.columns = columns or {}  # what the event table holds instead of columns of the events
+        self.names = [c.split(" ")[0] for c in schema.split(", ")]
+        self.events = BatchTable(spark, store.location(f"{job}_events", self.key), schema, (partition,))
 
     def batch_key(self, batch_id: int) -> str:
-        return self.log.batch_key(batch_id)
-
-    def seen(self) -> DataFrame:
-        """Every event committed so far (latest compaction plus the batches after it)."""
-        return self.log.read()
+        return f"{self.key}-{batch_id:010d}"
 
     def new_events(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Commit this batch's events that were not seen before and return them."""
-        path = self.log.committed(batch_id)
-        if path is not None:  # replay of a committed batch
-            return self.spark.read.schema(INGESTED_SCHEMA).parquet(path)
+        """Write this batch's events that no earlier batch brought, and return them."""
         rows = batch.dropDuplicates(["log_id"]).withColumn("event_day", F.to_date("event_time")) \
-            .withColumn("event_month", F.trunc(F.to_date("event_time"), "month"))
+            .withColumn("event_month", F.trunc(F.to_date("event_time"), "month")).withColumns(self.columns)
         # Earlier copies can only sit in the folders of this batch's own days (months): read just
         # those, so a batch costs its own size, not the size of everything ingested so far. The
         # list has one value per calendar day (month) the batch touches, so it stays small.
@@ -79,14 +75,13 @@ class DedupedEventStream:
         in_folders = F.col(self.partition).isin([v for v in touched if v is not None])
         if None in touched:
             in_folders = in_folders | F.col(self.partition).isNull()
-        prior = self.seen().filter(in_folders).select(
+        prior = self.events.read(before=batch_id).filter(in_folders).select(
             F.col(self.partition).alias("_p_part"), F.col("log_id").alias("_p_log_id"))
         same = F.col(self.partition).eqNullSafe(F.col("_p_part")) & (F.col("log_id") == F.col("_p_log_id"))
-        fresh = rows.join(prior, same, "left_anti").select(
-            *[f.split(" ")[0] for f in INGESTED_SCHEMA.split(", ")]).persist()
+        fresh = rows.join(prior, same, "left_anti").select(*self.names).persist()
         # Rebalance on the folder column: AQE splits a hot day over several writers and packs small
         # days together, so no task writes a third of a batch and tiny days do not each get a task.
-        self.log.append(fresh.hint("rebalance", self.partition), batch_id)
+        self.events.append(fresh.hint("rebalance", self.partition), batch_id)
         return fresh
 
     def run(self, on_batch: Callable[[DataFrame, int], None] | None = None, files_per_batch: int | None = None) -> None:
@@ -116,12 +111,11 @@ def audit_log_ingest(spark: SparkSession, source_dir: str, files: str | None = N
                      files_per_batch: int | None = None) -> DataFrame:
     """Stream the audit log into a table partitioned by event_day, one row per log_id, with the
     before/after amounts parsed; return the table after the available input is processed."""
-    job = DedupedEventStream(spark, store_for(spark, source_dir), "audit_log_ingest", files or event_log_files(source_dir))
+    parsed = {"record_id": F.trim("record_id"), "old_amount": _amount("old_values"), "new_amount": _amount("new_values")}
+    job = DedupedEventStream(spark, store_for(spark, source_dir), "audit_log_ingest", files or event_log_files(source_dir),
+                             schema=PARSED_SCHEMA, columns=parsed)
     job.run(files_per_batch=files_per_batch)
-    ev = job.seen()
-    return ev.select("log_id", "event_time", "event_day", "event_type", "table_name",
-                     F.trim("record_id").alias("record_id"), _amount("old_values").alias("old_amount"),
-                     _amount("new_values").alias("new_amount"), "changed_by", "severity")
+    return job.events.read().select(*job.names)
 
 
 AUDIT_LOG_INGEST_SQL = """
@@ -248,24 +242,21 @@ def stream_change_feed(spark: SparkSession, source_dir: str, files: str | None =
     """Net latest change per audited record from the stream of INSERT / UPDATE / DELETE events.
 
     Merge-on-read: each batch appends only its own per-record partial aggregate (change count and
-    latest change), so a batch costs its own size; reading folds the partials, and every 64 batches
-    they are folded into one compacted snapshot."""
+    latest change), so a batch costs its own size; reading folds the partials."""
     store = store_for(spark, source_dir)
     job = DedupedEventStream(spark, store, "stream_change_feed", files or event_log_files(source_dir), "event_month")
-    log = CompactedLog(store, "record_change_deltas", job.key, CHANGES_SCHEMA, fold=_fold_changes)
+    deltas = BatchTable(spark, store.location("record_change_deltas", job.key), CHANGES_SCHEMA)
 
     def append_delta(fresh: DataFrame, batch_id: int) -> None:
-        if log.committed(batch_id):
-            return
         ev = fresh.withColumn("record_id", F.trim("record_id")).filter(
             F.col("event_type").isin(*CHANGE_TYPES) & F.col("record_id").isNotNull())
         delta = ev.groupBy("table_name", "record_id").agg(
             F.count(F.lit(1)).alias("changes"),
             F.max(F.struct("event_time", "log_id", "event_type", "new_values")).alias("latest"))
-        log.append(delta, batch_id)
+        deltas.append(delta, batch_id)
 
     job.run(append_delta, files_per_batch)
-    rows = _fold_changes(log.read())
+    rows = _fold_changes(deltas.read())
     return rows.select("table_name", "record_id", F.col("latest.event_type").alias("last_op"), "changes",
                        F.col("latest.event_time").alias("last_time"),
                        F.when(F.col("latest.event_type") != "DELETE", F.col("latest.new_values")).alias("new_values"))

@@ -1,8 +1,8 @@
 """Streaming maintenance of the transaction versions table.
 
 History rows (closed versions) and current rows (open versions) arrive as two file streams, unioned
-into one. Each batch appends its raw version rows under its batch id (exactly-once on replay) to a
-compacted append log; the versions table is derived from all appended rows by the same rule as the
+into one. Each batch adds its raw version rows to a table under its batch id, which a repeated batch
+replaces; the versions table is derived from all appended rows by the same rule as the
 batch job, so the streamed table equals the batch-built one.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratum.plans.history import version_table
-from stratum.sources.store import CompactedLog, param_key, store_for
+from stratum.sources.store import BatchTable, param_key, store_for
 from stratum.sources.tables import SCHEMAS
 from stratum.streaming.audit import read_file_stream
 
@@ -36,14 +36,8 @@ def stream_txn_versions(spark: SparkSession, source_dir: str, history_files: str
         F.lit(None).cast("timestamp_ntz").alias("valid_to"))
     changes = hist.select(*[c.split(" ")[0] for c in RAW_SCHEMA.split(", ")]).unionByName(cur)
 
-    # Raw version rows, one commit per batch; compaction folds repeated rows away.
-    log = CompactedLog(store, "txn_version_rows", key, RAW_SCHEMA,
-                       fold=lambda df: df.dropDuplicates(["txn_id", "valid_from", "valid_to"]))
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch, batch_id)
-
-    query = (changes.writeStream.foreachBatch(append)
+    log = BatchTable(spark, store.location("txn_version_rows", key), RAW_SCHEMA)
+    query = (changes.writeStream.foreachBatch(log.append)
              .option("checkpointLocation", store.location("_stream_checkpoints", key))
              .trigger(availableNow=True).start())
     query.awaitTermination()

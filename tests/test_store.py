@@ -1,21 +1,15 @@
-"""The append log behind the streams: replayed batches are ignored, compaction keeps every row once."""
+"""The table behind the streams: a repeated batch replaces its first attempt."""
 
 import tempfile
 
-from pyspark.sql import functions as F
+from stratum.sources.store import BatchTable
 
-from stratum.sources.store import CompactedLog, TableStore
 
-
-def test_compacted_log_replay_and_compaction(spark):
-    store = TableStore(spark, tempfile.mkdtemp(prefix="stratum-test-log-"))
-    schema = "id bigint, v bigint"
-    log = CompactedLog(store, "counts", "job", schema, compact_every=3,
-                       fold=lambda df: df.groupBy("id").agg(F.sum("v").cast("bigint").alias("v")))
-    for b in range(7):
-        log.append(spark.createDataFrame([(b % 2, 1)], schema), b)
-    # A replay of batch 3 with other content finds the batch committed and writes nothing.
-    log.append(spark.createDataFrame([(0, 100)], schema), 3)
-    last, tail = log.parts()
-    assert last is not None and len(tail) < 3
-    assert {r.id: r.v for r in log.fold(log.read()).collect()} == {0: 4, 1: 3}
+def test_batches_are_replaced_and_read_as_one_table(spark):
+    table = BatchTable(spark, tempfile.mkdtemp(prefix="stratum-test-log-") + "/t", "id bigint, day int, v bigint", ("day",))
+    assert table.read().count() == 0 and table.read(before=5).columns == ["id", "day", "v"]
+    for batch in range(4):
+        table.append(spark.createDataFrame([(batch, 1, 1), (batch, None, 2)], table.schema), batch)
+    table.append(spark.createDataFrame([(2, 1, 100), (2, None, 200)], table.schema), 2)
+    assert sorted((r.id, r.v) for r in table.read().collect()) == [(0, 1), (0, 2), (1, 1), (1, 2), (2, 100), (2, 200), (3, 1), (3, 2)]
+    assert {r.id for r in table.read(before=2).collect()} == {0, 1}

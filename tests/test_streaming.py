@@ -5,7 +5,6 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import assert_columns, assert_same_rows
 from stratum.plans import history
@@ -90,14 +89,17 @@ def test_ingest_drops_copies_across_batches_even_without_event_time(spark, sf_di
     assert float(got[1][2]) == 5.0
 
 
-def test_event_table_compaction_keeps_every_event_once(spark, sf_dir, duck, split_events):
+def test_repeated_batches_replace_their_first_attempt(spark, sf_dir, duck, split_events):
     from stratum.sources.store import store_for
-    job = SA.DedupedEventStream(spark, store_for(spark, sf_dir), "compaction_check", split_events, compact_every=2)
+    job = SA.DedupedEventStream(spark, store_for(spark, sf_dir), "repeat_check", split_events, "event_month")
     job.run(files_per_batch=1)
-    last, tail = job.log.parts()
-    assert last is not None and len(tail) < 2
     want = duck.execute("select count(distinct log_id) from event_log").fetchone()[0]
-    seen = job.seen()
+    files = sorted(os.path.join(os.path.dirname(split_events), f) for f in os.listdir(os.path.dirname(split_events)))
+    for batch_id in (1, 4):  # as after a stop between a batch's write and its entry in the checkpoint
+        again = job.new_events(spark.read.schema(SA.EVENT_SCHEMA).parquet(files[batch_id]), batch_id)
+        assert again.count() > 0
+        again.unpersist()
+    seen = job.events.read()
     assert seen.count() == want and seen.select("log_id").distinct().count() == want
 
 
@@ -112,25 +114,3 @@ def test_stream_event_counts_emits_each_final_day_once(spark, sf_dir, duck, spli
     want_sql = SA.STREAM_EVENT_COUNTS_SQL.replace("FROM e GROUP BY 1, 2", "FROM e GROUP BY 1, 2 HAVING CAST(event_time AS DATE) "
                                                   "+ INTERVAL 11 DAY <= (SELECT CAST(max(event_time) AS DATE) FROM e)")
     assert_same_rows(final, duck, want_sql)
-
-
-def test_change_feed_with_compaction_equals_batch(spark, sf_dir, duck, split_events):
-    from stratum.sources.store import CompactedLog, store_for
-    store = store_for(spark, sf_dir)
-    job = SA.DedupedEventStream(spark, store, "change_feed_compaction_check", split_events, "event_month")
-    log = CompactedLog(store, "change_deltas_check", job.key, SA.CHANGES_SCHEMA, compact_every=2, fold=SA._fold_changes)
-
-    def append_delta(fresh, batch_id):
-        ev = fresh.filter(F.col("event_type").isin(*SA.CHANGE_TYPES) & F.trim("record_id").isNotNull()) \
-            .withColumn("record_id", F.trim("record_id"))
-        log.append(ev.groupBy("table_name", "record_id").agg(
-            F.count(F.lit(1)).alias("changes"),
-            F.max(F.struct("event_time", "log_id", "event_type", "new_values")).alias("latest")), batch_id)
-
-    job.run(append_delta, 1)
-    assert log.parts()[0] is not None
-    rows = SA._fold_changes(log.read()).select(
-        "table_name", "record_id", F.col("latest.event_type").alias("last_op"), "changes",
-        F.col("latest.event_time").alias("last_time"),
-        F.when(F.col("latest.event_type") != "DELETE", F.col("latest.new_values")).alias("new_values"))
-    assert_same_rows(rows, duck, SA.STREAM_CHANGE_FEED_SQL)
