@@ -14,11 +14,12 @@ blow up quadratically.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratum.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
+from stratum.functions.geo import EARTH_RADIUS_KM, chord_for_km, haversine_km, unit_vector
 
 MICRO_CELL = 2.0 ** -45  # chord units; sqrt(3) * MICRO_CELL * R ~ 3e-10 km, below a 1e-9 km tolerance
 _OFFSETS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
@@ -89,6 +90,50 @@ def closest_pairs(points: DataFrame, k: int = 50, budget_per_point: int = 64) ->
         c = min(2.0, c * 2)
 
 
+# ---------------------------------------------------------------- nearest neighbour of many points
+
+def on_earth(lat: str = "latitude", lon: str = "longitude") -> Column:
+    """Whether two coordinates in degrees are a place: both finite, the latitude within -90 and 90."""
+    return F.col(lat).between(-90, 90) & (F.abs(F.col(lon)) < float("inf"))  # NaN is larger than any number
+
+
+def place(lat: str, lon: str) -> list[Column]:
+    """One pair of coordinates for each place: longitudes from 0 to 360, and 0 at the poles."""
+    turned = F.when(F.abs(F.col(lat)) == 90, 0.0).otherwise(F.pmod(F.col(lon), F.lit(360.0)))
+    return [(F.col(lat) + 0.0).alias("lat"), (turned + 0.0).alias("lon")]
+
+
+def nearest_within(points: DataFrame, known: DataFrame, radius_m: int, rounds: int = 3) -> DataFrame:
+    """The nearest row of ``known`` (id, latitude, longitude, value) for every place of ``points`` (latitude, longitude).
+
+    Returns lat, lon (as ``place`` writes them) and ``nearest``: distance_m in whole metres, id and value, ties to the
+    lowest id. Places without a row within ``radius_m`` are absent.
+
+    A grid of cells as wide as the radius makes this an equi-join with the cells around each place. Points that share
+    a place are one row on either side. Radii grow by 16: where rows lie close together, the first small cells find
+    the nearest one, and only places with nothing near them look into larger cells."""
+    best = F.min(F.struct("id", "value")).alias("best")
+    kept = known.filter(on_earth()).select(*place("latitude", "longitude"), "id", "value").groupBy("lat", "lon").agg(best)
+    kept = _with_xyz(kept).checkpoint(eager=True)
+    left = points.filter(on_earth()).select(*place("latitude", "longitude")).distinct().checkpoint(eager=True)
+    found = []
+    for step in reversed(range(rounds)):
+        reach = radius_m / 16 ** step
+        side = chord_for_km((reach + 1) / 1000)
+        around = _with_xyz(left).select("lat", "lon", *_cell(side)).withColumn(
+            "o", F.explode(F.array(*[F.struct(F.lit(dx).alias("x"), F.lit(dy).alias("y"), F.lit(dz).alias("z")) for dx, dy, dz in _OFFSETS])))
+        around = around.select("lat", "lon", *[(F.col(f"c{a}") + F.col(f"o.{a}")).alias(f"c{a}") for a in "xyz"])
+        others = kept.select(F.col("lat").alias("lat2"), F.col("lon").alias("lon2"), "best", *_cell(side))
+        metres = F.round(haversine_km("lat", "lon", "lat2", "lon2") * 1000).cast("bigint")
+        # Rows farther than the reach may be missing here, so a match counts only if none of them can tie with it.
+        limit = radius_m if not step else reach - 1
+        near = around.join(others, ["cx", "cy", "cz"]).withColumn("distance_m", metres).filter(F.col("distance_m") <= limit)
+        matches = near.groupBy("lat", "lon").agg(F.min(F.struct("distance_m", "best.id", "best.value")).alias("nearest")).checkpoint(eager=True)
+        found.append(matches)
+        left = left.join(matches, ["lat", "lon"], "left_anti")
+    return reduce(DataFrame.unionByName, found)
+
+
 # ---------------------------------------------------------------- point in polygon
 
 def polygon_edges(vertices: DataFrame) -> DataFrame:

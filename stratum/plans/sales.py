@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from stratum.functions.money import exact_ratio, txn_amount
 from stratum.operators.ordering import segmented_scan, with_ordinal
 from stratum.plans.common import AMOUNT_SQL, Tables, amount_sql, param_key
+from stratum.sources.store import TableStore
 
 
 def _sales(t: Tables) -> DataFrame:
@@ -121,7 +122,7 @@ SELECT employee_id, full_name, total_sales, tx_count, count(*) OVER (PARTITION B
 
 def monthly_revenue_summary(txns: DataFrame) -> DataFrame:
     """Additive monthly summary (count and sum); the average is derived, so a summary of new rows
-    can be merged into an existing one with ``merge_monthly_revenue``."""
+    can be merged into an existing one with ``extend_monthly_revenue``."""
     return txns.groupBy(F.year("txn_time").alias("year"), F.month("txn_time").alias("month")).agg(
         F.count(F.lit(1)).alias("txn_count"),
         F.sum(txn_amount()).cast("decimal(28,2)").alias("revenue"),
@@ -141,6 +142,15 @@ def with_monthly_average(summary: DataFrame) -> DataFrame:
                           exact_ratio("revenue", "txn_count", 6, 24).alias("avg_amount"))
 
 
+def extend_monthly_revenue(store: TableStore, stored_key: str, new_txns: DataFrame, key: str) -> DataFrame:
+    """The stored monthly summary ``stored_key`` with transactions added that it does not cover, written as ``key``.
+
+    Only the summary and the new rows are read; a rerun finds the written summary."""
+    merged = merge_monthly_revenue(store.read("monthly_revenue", stored_key), monthly_revenue_summary(new_txns))
+    store.commit(merged, "monthly_revenue", key)
+    return with_monthly_average(store.read("monthly_revenue", key))
+
+
 def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue per calendar month: written as an additive summary table, read back with the average."""
     t = Tables(spark, source_dir)

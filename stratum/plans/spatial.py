@@ -14,7 +14,7 @@ from stratum.functions.geo import EARTH_RADIUS_KM, haversine_km, point_wkt, unit
 from stratum.functions.geodesic import geodesic_to_point_km
 from stratum.functions.money import txn_amount
 from stratum.operators.ordering import segmented_scan
-from stratum.operators.spatial import closest_pairs, points_in_polygons, polygon_edges
+from stratum.operators.spatial import closest_pairs, nearest_within, on_earth, place, points_in_polygons, polygon_edges
 from stratum.plans.common import AMOUNT_SQL, Tables
 from stratum.session import checkpoint_root
 
@@ -46,8 +46,7 @@ def spatial_proximity(spark: SparkSession, source_dir: str, lat: float = CENTRE[
 
 def ellipsoid_distance(spark: SparkSession, source_dir: str, lat: float = CENTRE[0], lon: float = CENTRE[1]) -> DataFrame:
     """Length of the shortest path over the WGS84 ellipsoid from a point to every located transaction."""
-    finite = F.abs("longitude") < float("inf")  # NaN is larger than any number
-    rows = Tables(spark, source_dir).txns.filter(F.col("latitude").between(-90, 90) & finite)
+    rows = Tables(spark, source_dir).txns.filter(on_earth())
     return rows.select("txn_id", geodesic_to_point_km(F.col("latitude"), F.col("longitude"), lat, lon).alias("distance_km")) \
         .withColumn("distance_miles", F.col("distance_km") / 1.609344)
 
@@ -83,6 +82,32 @@ WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND {_duck_haversine(*CENTR
 """
 
 
+def propose_sellers(spark: SparkSession, source_dir: str, radius_m: int = 25_000) -> DataFrame:
+    """For every sale without an employee, the employee of the nearest sale within ``radius_m`` (great-circle metres)."""
+    checkpoint_root(spark)
+    txns = Tables(spark, source_dir).txns.select("txn_id", "employee_id", "latitude", "longitude")
+    unsigned = txns.filter("employee_id IS NULL")
+    known = txns.filter("employee_id IS NOT NULL").select(F.col("txn_id").alias("id"), F.col("employee_id").alias("value"), "latitude", "longitude")
+    nearest = nearest_within(unsigned, known, radius_m)
+    at = [F.when(on_earth(), c).alias(n) for c, n in zip(place("latitude", "longitude"), ("lat", "lon"))]
+    return unsigned.select("txn_id", *at).join(nearest, ["lat", "lon"], "left").select(
+        "txn_id", F.col("nearest.id").alias("matched_txn_id"), F.col("nearest.value").alias("employee_id"), "nearest.distance_m")
+
+
+PROPOSE_SELLERS_SQL = f"""
+WITH l AS (SELECT txn_id, employee_id, latitude, longitude FROM txns
+           WHERE latitude BETWEEN -90 AND 90 AND isfinite(longitude)),
+d AS (
+  SELECT o.txn_id, k.txn_id AS matched, k.employee_id, CAST(round(2000 * {EARTH_RADIUS_KM} * asin(sqrt(least(1, greatest(0,
+           pow(sin((radians(k.latitude) - radians(o.latitude)) / 2), 2) + cos(radians(k.latitude)) * cos(radians(o.latitude)) *
+           pow(sin((radians(k.longitude) - radians(o.longitude)) / 2), 2)))))) AS BIGINT) AS m
+  FROM l o JOIN l k ON o.employee_id IS NULL AND k.employee_id IS NOT NULL),
+b AS (SELECT DISTINCT ON (txn_id) * FROM d WHERE m <= 25000 ORDER BY txn_id, m, matched)
+SELECT t.txn_id, b.matched AS matched_txn_id, b.employee_id, b.m AS distance_m
+FROM txns t LEFT JOIN b ON b.txn_id = t.txn_id WHERE t.employee_id IS NULL
+"""
+
+
 # Sales territory as two planar boxes (lon_min, lon_max, lat_min, lat_max).
 TERRITORY_BOXES = [(-125.0, -100.0, 25.0, 50.0), (-100.0, -80.0, 30.0, 45.0)]
 

@@ -6,7 +6,7 @@ import uuid
 import pytest
 
 from conftest import assert_columns, assert_same_rows, duck_for
-from stratum.plans import catalogue, masking, org, search, table_migration, versioning
+from stratum.plans import catalogue, masking, org, sales, search, spatial, summary, table_migration, versioning
 from stratum.plans.table_migration import REJECTS, Target
 from stratum.sources.store import TableStore, output_root
 from stratum.sources.tables import SCHEMAS
@@ -22,6 +22,9 @@ CASES = [
     (org.org_paths_cycles, org.ORG_PATHS_CYCLES_SQL,
      "employee_id bigint, full_name string, department string, job_title string, salary decimal(18,2), level int, name_path string, "
      "id_path string, cumulative_salary decimal(38,2), indented string, cut_reports bigint"),
+    (summary.maintain_sales_summary, summary.MAINTAIN_SALES_SUMMARY_SQL,
+     "month_start date, category string, txn_count bigint, customers bigint, revenue decimal(28,2), changed_txns bigint"),
+    (spatial.propose_sellers, spatial.PROPOSE_SELLERS_SQL, "txn_id bigint, matched_txn_id bigint, employee_id bigint, distance_m bigint"),
 ]
 
 
@@ -130,3 +133,24 @@ def test_merge_takes_the_latest_priced_row(spark, tmp_path):
     rows = {r.source_key: r for r in catalogue.merge_product_output(spark, str(tmp_path)).collect()}
     assert set(rows) == {1, 2} and (rows[1].new_name, rows[1].new_price, rows[1].action) == ("name 2", D(7), "UPDATE")
     assert (rows[2].action, rows[2].new_price) == ("INSERT", D(8))
+
+
+def test_monthly_revenue_grows_by_new_rows_alone(spark, sf_dir, store):
+    txns = spark.read.schema(SCHEMAS["txns"]).parquet(f"{sf_dir}/txns.parquet")
+    first, second = txns.filter("txn_id % 3 <> 0"), txns.filter("txn_id % 3 = 0")
+    store.commit(sales.monthly_revenue_summary(first), "monthly_revenue", "first")
+    for _ in range(2):  # a rerun adds nothing
+        got = sales.extend_monthly_revenue(store, "first", second, "second")
+        assert_same_rows(got, duck_for(sf_dir), sales.MONTHLY_REVENUE_SQL)
+
+
+def test_nearest_across_the_date_line_and_at_the_poles(spark):
+    from stratum.operators.spatial import nearest_within
+
+    points = spark.createDataFrame([(0.0, 180.0), (90.0, 12.0), (-90.0, 0.0), (10.0, 370.0), (45.0, 45.0), (91.0, 0.0), (float("nan"), 1.0)],
+                                   "latitude double, longitude double")
+    crowd = [(100 + i, 10.0 + i % 40 * 1e-5, 10.0 + i // 40 * 1e-5, 7) for i in range(4000)]  # many rows close to one point
+    known = spark.createDataFrame([(1, 0.0, -179.99, 1), (5, 0.0, -179.99, 2), (2, 90.0, -77.0, 3), (3, -89.9, 100.0, 4), (4, 44.0, 45.0, 5), *crowd],
+                                  "id bigint, latitude double, longitude double, value bigint")
+    got = {(round(r.lat), round(r.lon)): tuple(r.nearest) for r in nearest_within(points, known, 25_000).collect()}
+    assert got == {(0, 180): (1112, 1, 1), (90, 0): (0, 2, 3), (-90, 0): (11120, 3, 4), (10, 10): (0, 100, 7)}
