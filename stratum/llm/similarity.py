@@ -81,22 +81,31 @@ def alike(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(left) + len(right) - shared)
 
 
-def combined(keys: np.ndarray, which: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Fewer pairs of key and set that connect the same sets.
-
-    Where sets with one key link with the first of them, that one keeps the key, and an odd key of their own ties
-    them to it. So a large group of copies leaves few rows for each key."""
-    order = np.lexsort((which, keys))
-    keys, which = keys[order], which[order]
-    first = np.concatenate([[True], keys[1:] != keys[:-1]])
+def combined(keys: np.ndarray, which: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fewer pairs of key and set that connect the same sets, and for each set the one that leads it.
+
+    A set follows an earlier one that it links with. It leaves to that one all keys they share, and an odd key of its own
+    ties them. So a large group of copies leaves few rows for each key. Sets that follow each other have one leader;
+    together its sets have at least the keys that each of them had."""
+    n = len(sets)
+    distinct, numbers = np.unique(keys, return_inverse=True)
+    rows = np.unique(numbers * n + which)  # by key, then by set
+    numbers, which = rows // n, rows % n
+    first = np.concatenate([[True], numbers[1:] != numbers[:-1]])
     hubs = which[first][np.cumsum(first) - 1]
-    pairs, place = np.unique(hubs * len(sets) + which, return_inverse=True)
-    hub, other = pairs // len(sets), pairs % len(sets)
-    tied = np.array([h != o and alike(sets[h], sets[o], percent) for h, o in zip(hub.tolist(), other.tolist())], bool)
-    kept = ~tied[place]
-    ends = np.concatenate([hub[tied], other[tied]])
-    ties = mix(np.tile(pairs[tied], 2).astype(np.uint64) + np.uint64(int(keys[0]) | 1)) | np.uint64(1)
-    return np.concatenate([keys[kept], ties]), np.concatenate([which[kept], ends])
+    pairs, shared = np.unique(hubs * n + which, return_counts=True)
+    follows = np.arange(n)
+    for at in np.argsort(shared, kind="stable")[::-1].tolist():
+        hub, other = divmod(int(pairs[at]), n)
+        if hub != other and follows[other] == other and alike(sets[hub], sets[other], percent):
+            follows[other] = hub
+    leads = follows
+    while (leads[leads] != leads).any():  # an earlier set leads each, so this ends
+        leads = leads[leads]
+    other = np.flatnonzero(follows != np.arange(n))
+    left = (follows[which] != which) & np.isin(numbers * n + follows[which], rows)
+    ties = mix((follows[other] * n + other).astype(np.uint64) + np.uint64(int(keys[0]) | 1)) | np.uint64(1)
+    return np.concatenate([distinct[numbers[~left]], ties, ties]), np.concatenate([which[~left], follows[other], other]), leads
 
 
 class Links:
@@ -180,31 +189,33 @@ def link_sets(sets: list[np.ndarray], percent: int, links: Links, leaf: int = 16
 
 
 def _shared_keys(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``key`` and ``node`` for all documents (see ``part_keys``)."""
+    """``key`` and ``node`` for all documents (see ``part_keys``), and the node that leads each (see ``combined``)."""
 
     def run(batches):
         for batch in portions(batches):
             sets = shingle_hashes(batch.column("text"), words)
             keys, which = part_keys(sets, percent)
             if len(keys):
-                keys, which = combined(keys, which, sets, percent)
-                nodes = batch.column("doc_id").to_numpy()[which]
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(nodes)], ["key", "node"])
+                keys, which, leads = combined(keys, which, sets, percent)
+                ids = batch.column("doc_id").to_numpy()
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys.view(np.int64)), pa.array(ids[which]), pa.array(ids[leads[which]])], ["key", "node", "lead"])
 
-    return docs.mapInArrow(run, "key long, node long")
+    return docs.mapInArrow(run, "key long, node long, lead long")
 
 
 def _maybe_linked(keys: DataFrame, many: int = 50) -> DataFrame:
     """Pairs (``a``, ``b``) that connect all documents that may link: each with the smallest that has the same key.
 
-    An even key of more than ``many`` rows counts only for documents with more than ``_COMMON`` such keys."""
+    An even key of more than ``many`` rows counts only for documents whose leader's documents have more than ``_COMMON``
+    such keys together. No document has more of them than these, whatever keys it left to others."""
     same = Window.partitionBy("key")
-    pairs = (keys.select(F.col("node").alias("a"), F.min("node").over(same).alias("b"),
+    pairs = (keys.select(F.col("node").alias("a"), "lead", F.min("node").over(same).alias("b"),
                          (F.col("key").bitwiseAND(F.lit(1)) == 0).alias("even"), F.count("*").over(same).alias("n"))
-             .where("n > 1").groupBy("a", "b", (F.col("even") & (F.col("n") > many)).alias("common")).agg(F.count("*").alias("keys"))
+             .where("n > 1").groupBy("a", "lead", "b", (F.col("even") & (F.col("n") > many)).alias("common")).agg(F.count("*").alias("keys"))
              .checkpoint())
-    full = pairs.where("common").groupBy("a").agg(F.sum("keys").alias("keys")).where(F.col("keys") > _COMMON).select("a")
-    return pairs.where("NOT common").select("a", "b").unionByName(pairs.where("common").join(full, "a").select("a", "b"))
+    full = pairs.where("common").groupBy("lead").agg(F.sum("keys").alias("keys")).where(F.col("keys") > _COMMON).select("lead")
+    return pairs.where("NOT common").select("a", "b").unionByName(pairs.where("common").join(full, "lead").select("a", "b"))
 
 
 def _linked_in_blocks(rows: DataFrame, words: int, percent: int) -> DataFrame:

@@ -42,12 +42,12 @@ def library_encoder(definition: str) -> PieceEncoder:
             return ids
 
         def encode(texts: list[str]) -> list[bytes]:
-            if len(known) > 400_000:
+            if len(known) > 100_000:
                 known.clear()
             return [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() if any(s in t for s in special)
                     else b"".join(map(piece, split_pieces(t))) for t in texts]
 
-        _encoders[definition] = PieceEncoder(encode, special)
+        _encoders[definition] = PieceEncoder(encode, special, remember=150_000)
     return _encoders[definition]
 
 

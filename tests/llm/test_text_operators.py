@@ -206,6 +206,34 @@ def test_similar_groups_are_exact(spark, block, common):
     assert {i: got.get(i, i) for i, _ in rows} == brute_components(rows, 4, 85)
 
 
+def test_frequent_keys_connect_linked_sets_in_other_batches(spark):
+    """Sets made up so that each leaves some of the keys it shares with a linked set elsewhere to others in its batch."""
+    rng = np.random.default_rng(12)
+    batches = [[] for _ in range(6)]
+    for _ in range(30):
+        base = rng.integers(0, 1 << 62, 120).astype(np.uint64)
+        for batch in batches:
+            for drop in (0.02, 0.05, 0.08):
+                kept = base[rng.random(120) > drop]
+                batch.append(np.unique(np.concatenate([kept, rng.integers(0, 1 << 62, int(rng.integers(0, 9))).astype(np.uint64)])))
+    rows, sets = [], []
+    for batch in batches:
+        all_keys, owners = similarity.part_keys(batch, 85)
+        keys, which, leads = similarity.combined(all_keys, owners, batch, 85)
+        # What a set leaves to others stays with its leader's sets, so these count at least as many frequent keys.
+        held = set(zip(keys.tolist(), leads[which].tolist()))
+        assert all((key, leads[owner]) in held for key, owner in zip(all_keys.tolist(), owners.tolist()))
+        assert len(keys) < len(all_keys)
+        rows += zip(keys.view(np.int64).tolist(), (which + len(sets)).tolist(), (leads[which] + len(sets)).tolist())
+        sets += batch
+    pairs = similarity._maybe_linked(spark.createDataFrame(rows, "key long, node long, lead long"), many=2).collect()
+    found = similarity.Links(len(sets))
+    for a, b in pairs:
+        found.join(a, b)
+    missed = [(i, j) for i in range(len(sets)) for j in range(i) if found.root(i) != found.root(j) and similarity.alike(sets[i], sets[j], 85)]
+    assert missed == []
+
+
 def test_signature_tree_finds_all_links():
     rng = np.random.default_rng(10)
     sets = []
