@@ -154,6 +154,7 @@ def align_tokens(docs: DataFrame, byte_bpe: str | None = None, piece_bpe: str |
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(links), np.int64)))],
                 ["doc_id", "n_a", "n_b", "groups", "links"])
         align.windows.clear()  # the worker process stays on after its task
+        pa.default_memory_pool().release_unused()
 
     return docs.select("doc_id", "text").mapInArrow(run, ALIGNED)
 
@@ -171,7 +172,7 @@ def with_link_counts(aligned: DataFrame) -> DataFrame:
 
     def run(batches):
         pairs, count, best = table.value
-        for batch in batches:
+        for batch in (whole.slice(at, 256) for whole in batches for at in range(0, whole.num_rows, 256)):
             links = batch.column("links")
             at = np.searchsorted(pairs, links.flatten().to_numpy())
             ends = np.cumsum([0, *links.value_lengths().to_pylist()])
