@@ -100,7 +100,7 @@ class Aligner:
 
     def __call__(self, texts: list[str]) -> list[tuple[int, int, str, bytes]]:
         """Number of A tokens and of B tokens, groups and links of each text."""
-        if len(self.windows) > 80_000:
+        if len(self.windows) > 180_000:
             self.windows.clear()
         encoded = self.tokens(texts)
         a, b = (b"".join(side) for side in zip(*encoded))
