@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratum.llm.components import connected_components
+from stratum.llm.components import connected_components, labelled
 from stratum.llm.texts import documents, mix, portions, shingle_hashes
 
 #: Parts beyond the bound on differing ones, in sets large enough to contain a passage that many documents share.
@@ -219,7 +219,8 @@ def _maybe_linked(keys: DataFrame, many: int = 50) -> DataFrame:
 
 
 def _linked_in_blocks(rows: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (``a``, ``b``) that connect the documents of each ``block``; equal ``label`` means connected already."""
+    """Links (``a``, ``b``) from the documents of each ``block`` to the smallest that each is connected to there; equal
+    ``label`` means connected already."""
 
     def links_of(block: pa.Table):
         nodes, labels = block.column("node").to_numpy(), block.column("label").to_numpy()
@@ -228,7 +229,8 @@ def _linked_in_blocks(rows: DataFrame, words: int, percent: int) -> DataFrame:
             links.join(i, seen.setdefault(("node", node), i))
             links.join(i, seen.setdefault(("label", label), i))
         link_sets(shingle_hashes(block.column("text").combine_chunks(), words), percent, links)
-        return nodes, nodes[[links.root(i) for i in range(len(nodes))]]
+        once = np.flatnonzero(np.diff(nodes, prepend=nodes[0] - 1))  # rows are in order of their nodes
+        return nodes[once], nodes[[links.root(i) for i in once.tolist()]]
 
     def run(batches):
         held: pa.Table | None = None
@@ -248,7 +250,7 @@ def _linked_in_blocks(rows: DataFrame, words: int, percent: int) -> DataFrame:
             a, b = (np.concatenate(x) for x in zip(*found))
             yield pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], ["a", "b"])
 
-    placed = rows.select("block", "node", "label", "text").repartition("block").sortWithinPartitions("block")
+    placed = rows.select("block", "node", "label", "text").repartition("block").sortWithinPartitions("block", "node")
     return placed.mapInArrow(run, "a long, b long")
 
 
@@ -261,18 +263,27 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, block: in
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     maybe = connected_components(_maybe_linked(_shared_keys(docs, words, percent))).checkpoint()
     sizes = maybe.groupBy("component").agg(F.count("*").alias("n"))
-    # Documents go to the blocks of their group by hash; about ``common`` of them, by another hash, lie in every block.
-    members = (maybe.join(sizes, "component").withColumn("blocks", F.ceil(F.col("n") / block))
-               .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks"))))
+    members = maybe.join(sizes, "component").withColumn("blocks", F.ceil(F.col("n") / block))
+    small, large = members.where("blocks = 1"), members.where("blocks > 1")
+    # A group that fits one block needs no more than its links there.
+    rows = _with_texts(small.select("node", F.col("component").alias("block"), F.col("node").alias("label")), docs)
+    labels = labelled(_linked_in_blocks(rows, words, percent).checkpoint())
+    if large.limit(1).count():
+        labels = labels.unionByName(_across_blocks(large, docs, words, percent, block, common))
+    return labels.select(F.col("node").alias("doc_id"), F.col("component").alias("component_id"))
+
+
+def _across_blocks(large: DataFrame, docs: DataFrame, words: int, percent: int, block: int, common: int) -> DataFrame:
+    """``node`` and ``component`` of the linked documents of groups that need several blocks.
+
+    Documents go to the blocks of their group by hash; about ``common`` of them, by another hash, lie in every block."""
+    members = large.withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
     shared = F.pmod(F.xxhash64("node", F.lit(1)), F.col("n")) < common
     placed = members.withColumn("at", F.explode(F.when(shared, F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array("own"))))
     first = placed.select("node", F.xxhash64("component", "at").alias("block"), F.col("node").alias("label"))
     found = _linked_in_blocks(_with_texts(first, docs), words, percent).checkpoint()
-    labels = connected_components(found)
-    if members.where("blocks > 1").limit(1).count():
-        more = _apart(members.where("blocks > 1"), labels, docs, words, percent, block)
-        labels = connected_components(found.unionByName(more))
-    return labels.select(F.col("node").alias("doc_id"), F.col("component").alias("component_id"))
+    more = _apart(members, connected_components(found), docs, words, percent, block)
+    return connected_components(found.unionByName(more))
 
 
 def _with_texts(rows: DataFrame, docs: DataFrame, slots: int = 1 << 20) -> DataFrame:
