@@ -19,8 +19,8 @@ from stratum.llm.texts import documents
 #: Kinds of spans, in the order in which spans that start together are listed.
 KINDS = ["email", "ip", "card", "phone", "contact", "account"]
 SCHEMES = ["mailto:", "tel:", "sip:", "sips:", "xmpp:", "skype:"]
-CUES = ["account", "acct", "api_key", "apikey", "bic", "iban", "konto", "cuenta", "compte", "passport", "passwd", "password",
-        "secret", "ssn", "swift", "tax id", "token"]
+CUES = ["account", "acct", "bic", "iban", "konto", "cuenta", "compte", "passport", "ssn", "swift", "tax id"]
+SECRETS = ["api_key", "apikey", "passwd", "password", "secret", "token"]
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -28,7 +28,7 @@ _IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _CONTACT = re.compile(r"""[^\s"'<>()]{3,}""")
-_ACCOUNT = re.compile(r"""(?:\s?(?:no|nr|number|is|key)\b\.?)?\s?[:=#]?\s?["']?((?:[A-Za-z]{2}[0-9]{2}(?: [A-Za-z0-9]{4}){3,7}(?: [A-Za-z0-9]{1,3})?|[A-Za-z0-9_-]{6,}))(?![A-Za-z0-9_-])""")
+_ACCOUNT = re.compile(r"""(?:\s?(?:no|nr|number|is|key)\b\.?)?\s?[:=#]?\s?["']?((?:[A-Za-z]{2}[0-9]{2}(?: [A-Za-z0-9]{4}){3,7}(?: [A-Za-z0-9]{1,3})?|[0-9]{3,}(?:[ -][0-9]{2,}){2,}|[A-Za-z0-9_-]{6,}))(?![A-Za-z0-9_-])""")
 
 
 def luhn(digits: str) -> bool:
@@ -47,7 +47,7 @@ def anchors():
         found.add_word(c, ("digit", 1))
     found.add_word("@", ("at", 1))
     found.add_word("+", ("plus", 1))
-    for kind, words in (("scheme", SCHEMES), ("cue", CUES)):
+    for kind, words in (("scheme", SCHEMES), ("cue", CUES), ("secret", SECRETS)):
         for word in words:
             for form in {word, word.upper(), word.capitalize()}:
                 found.add_word(form, (kind, len(form)))
@@ -92,7 +92,9 @@ def find_spans(text: str) -> list[tuple[int, int, str]]:
                 done["contact"] = m.end()
                 spans.append((start, m.end(), "contact"))
         elif start >= done["account"] and (m := _ACCOUNT.match(text, at + 1)) and m.start(1) > at + 1:
-            if sum("0" <= c <= "9" for c in m[1]) >= 4:
+            # Ordinary words follow cues too. One digit tells a value that is assigned to a secret, four any other.
+            assigned = anchor == "secret" and not {":", "="}.isdisjoint(text[at + 1:m.start(1)])
+            if sum("0" <= c <= "9" for c in m[1]) >= (1 if assigned else 4):
                 done["account"] = m.end()
                 spans.append((m.start(1), m.end(1), "account"))
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))

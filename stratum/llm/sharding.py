@@ -39,7 +39,7 @@ def shard_of(key: Column, shards: int) -> Column:
 
 
 def with_slots(rows: DataFrame, shard: str = "shard", slot: str = "slot") -> DataFrame:
-    """``rows`` plus each row's place in its shard, gapless from 0.
+    """``rows`` plus each row's place in its shard, gapless from 0, instead of a column of that name.
 
     The rows are saved once with their partition and position. Places are counted within each shard
     of each partition and shifted by the counts of the partitions before, so no task sees a whole shard."""
@@ -52,7 +52,7 @@ def with_slots(rows: DataFrame, shard: str = "shard", slot: str = "slot") -> Dat
     place = F.row_number().over(Window.partitionBy(shard, "_part").orderBy("_row")) - 1
     return (saved.withColumn("_place", place).join(offsets, [shard, "_part"])
             .withColumn(slot, F.col("_before") + F.col("_place"))
-            .select(*[c for c in rows.columns], slot))
+            .select(*[c for c in rows.columns if c != slot], slot))
 
 
 def shard_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

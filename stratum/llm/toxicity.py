@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratum.llm.texts import documents, portions, split_words
@@ -151,11 +151,19 @@ class ToxicityModel:
         self.learned, self.trees, self.calibration = learned, trees, calibration
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """``docs`` plus ``score``, from 0 to 1; all 0 if there was nothing to learn."""
+        """``docs`` plus ``score``, from 0 to 1, in place of a column of that name.
+
+        Without trees, as labels lacked a class, the insults of the fixed list decide: the score passes 0.5 where they are
+        two or more and at least one word in fifty."""
+        # The trees add columns of their own, so those of ``docs`` take other names meanwhile.
+        kept = {c: "text" if c == "text" else f"column_{i}" for i, c in enumerate(docs.columns) if c != "score"}
+        rows = with_features(docs.select(*[F.col(c).alias(name) for c, name in kept.items()]), self.learned)
         if self.trees is None:
-            return docs.withColumn("score", F.lit(0.0))
-        scored = self.trees.transform(with_features(docs, self.learned)).withColumn("raw", vector_to_array("probability")[1])
-        return self.calibration.transform(scored).select(*docs.columns, "score")
+            insults, density = (vector_to_array("features")[FEATURES.index(c)] for c in ("insults", "insult_density"))
+            scored = rows.withColumn("score", F.when(insults >= 2, density / (density + 0.02)).otherwise(F.lit(0.0)))
+        else:
+            scored = self.calibration.transform(self.trees.transform(rows).withColumn("raw", vector_to_array("probability")[1]))
+        return scored.select(*[F.col(name).alias(c) for c, name in kept.items()], "score")
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> ToxicityModel:
@@ -166,8 +174,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> To
     checkpoint_root(docs.sparkSession)
     chosen = (labels.where("toxic IS NOT NULL AND crc32(CAST(doc_id AS STRING)) % 5 <> 0").groupBy("doc_id")
               .agg(F.max("toxic").cast("double").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").checkpoint()
-    late = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    # Every fourth of each class, so both parts hold both classes even where one is rare.
+    turn = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id"))
+    places = chosen.select("doc_id", (turn % 4 == 2).alias("late"))
+    rows = rows.join(F.broadcast(places), "doc_id").checkpoint()
+    late = F.col("late")
     if rows.select("label", late).distinct().count() < 4:
         return ToxicityModel()
     learned = learn_beginnings(rows.where(~late))

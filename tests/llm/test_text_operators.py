@@ -78,6 +78,13 @@ def test_one_more_shard_takes_rows_only_into_itself():
     assert np.bincount(before, minlength=40).min() > 350
 
 
+def test_slots_take_the_place_of_a_column_of_that_name(spark):
+    rows = spark.range(100).select("id", (F.col("id") % 3).alias("shard"), F.lit("old").alias("slot"))
+    placed = sharding.with_slots(rows)
+    assert placed.columns == ["id", "shard", "slot"]
+    assert {(r.shard, r.slot) for r in placed.collect()} == {(i % 3, i // 3) for i in range(100)}
+
+
 def test_text_counts():
     text = "A b c d\nx y\nA b c d\n\n# b! c?\nx y"
     assert quality.count_text(text) == (15, 17, 1, 2, 8, 5, 2, 2)
@@ -131,6 +138,8 @@ def test_personal_data_matches_the_plain_patterns():
         text = "".join(rng.choice(parts, rng.integers(0, 30)))
         want = {(m.start(), m.end(), k) for k, p in patterns.items() for m in re.finditer(p, text) if valid[k](m[0])}
         assert {s for s in pii.find_spans(text) if s[2] in patterns} == want
+    assert pii.mask("account number 1234 5678 9012, password: hunter2x, the password is required, token = reader") == (
+        "account number [ACCOUNT], password: [ACCOUNT], the password is required, token = reader")
     assert pii.mask("Write to jo@ex.org or +1 (555) 010-9999, iban: DE89 3704 0044 0532 0130 00.") == "Write to [EMAIL] or [PHONE], iban: [ACCOUNT]."
 
 
@@ -261,12 +270,29 @@ def test_toxicity_on_held_out_documents(spark):
         rows.append((i, " ".join(words)))
         labels.append((i, 1, toxic))
     labels = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
-    docs = table(spark, rows).drop("score")
-    scores = {r.doc_id: r.score for r in toxicity.fit_toxicity(docs, labels).score(docs).collect()}
+    docs = table(spark, rows).withColumns({c: F.lit("kept") for c in ("features", "probability", "raw", "prediction")})
+    scored = toxicity.fit_toxicity(docs, labels).score(docs)
+    assert sorted(scored.columns) == sorted(docs.columns) and scored.where("features <> 'kept' OR raw <> 'kept'").count() == 0
+    scores = {r.doc_id: r.score for r in scored.collect()}
     held = [i for i in range(600) if zlib.crc32(str(i).encode()) % 5 == 0]
     assert sum((scores[i] >= 0.5) == (i % 4 == 0) for i in held) >= 0.95 * len(held)
 
 
+def test_toxicity_without_toxic_labels_relies_on_the_fixed_list(spark):
+    # The insults are made up for the test.
+    docs = table(spark, [(1, "you idiot you are scum"), (2, "idiot " + "word " * 200), (3, "a plain text"), (4, None)])
+    labels = spark.createDataFrame([(1, 1, 0), (3, 1, 0)], "doc_id long, quality int, toxic int")
+    assert [r.doc_id for r in toxicity.keep_civil(docs, labels).orderBy("doc_id").collect()] == [2, 3, 4]
+
+
+def test_rare_toxic_labels_reach_both_parts(spark):
+    # Eight toxic texts among 400, with insults made up for the test.
+    rng = np.random.default_rng(13)
+    rows = [(i, prose(rng, 30) + (" you idiot scum idiot" if i % 50 == 0 else "")) for i in range(400)]
+    labels = spark.createDataFrame([(i, 1, int(i % 50 == 0)) for i, _ in rows], "doc_id long, quality int, toxic int")
+    assert toxicity.fit_toxicity(table(spark, rows), labels).trees is not None
+
+
 def test_cross_entropy_difference_prefers_the_target(spark):
     rng = np.random.default_rng(12)
     one, two = WORDS[:30], WORDS[30:]
