@@ -31,12 +31,13 @@ def running_totals_ranks(spark: SparkSession, source_dir: str) -> DataFrame:
     No window is partitioned by employee alone, which would put the hot employee (a large share of
     all rows) in one task. The time-ordered values come from a segmented scan over a range-sorted
     copy. The rank comes from counts per (employee, amount): the number of larger amounts is a
-    prefix sum over those counts in descending order, joined back on (employee, amount)."""
+    prefix sum over those counts in descending order, joined back on (employee, amount). The counts
+    read the sorted copy as well, so transactions are scanned and joined once."""
     t = Tables(spark, source_dir)
     emp = t.employees.select("employee_id", "full_name")
     rows = _sales(t).join(emp, "employee_id").select("txn_id", "employee_id", "full_name", "amount", "txn_time")
     timed = segmented_scan(rows, "employee_id", [F.col("txn_time"), F.col("txn_id")], "amount", "t")
-    counts = rows.groupBy("employee_id", "amount").agg(F.count(F.lit(1)).alias("c"))
+    counts = timed.groupBy("employee_id", "amount").agg(F.count(F.lit(1)).alias("c"))
     ranked = segmented_scan(counts, "employee_id", [F.col("amount").desc()], "c", "r")
     totals = counts.groupBy("employee_id").agg(F.sum("c").alias("n"))
     ranked = ranked.join(totals, "employee_id").select(

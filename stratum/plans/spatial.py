@@ -132,14 +132,16 @@ FROM txns WHERE latitude IS NOT NULL AND longitude IS NOT NULL
 
 def territory_join(spark: SparkSession, source_dir: str) -> DataFrame:
     """Located transactions assigned to every territory polygon containing them; count and amount
-    per territory (0 when none)."""
+    per territory (0 when none).
+
+    Sales at one place are summed first, and the sums go with the place through the polygon test, so
+    transactions are read once and not joined back."""
     t = Tables(spark, source_dir)
-    edges = polygon_edges(t.territories)
-    pts = located(t.txns).select(F.col("txn_id").alias("id"), F.col("latitude").alias("lat"),
-                                 F.col("longitude").alias("lon"), txn_amount().alias("amount"))
-    inside = points_in_polygons(pts.select("id", "lat", "lon"), edges)
-    sums = inside.join(pts.select("id", "amount"), "id").groupBy("territory_id").agg(
-        F.count(F.lit(1)).alias("txn_count"), F.sum("amount").cast("decimal(28,2)").alias("total_amount"))
+    places = located(t.txns).select(F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), txn_amount().alias("amount")).groupBy(
+        "lat", "lon").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
+    inside = points_in_polygons(places.select(F.struct("lat", "lon", "n", "amount").alias("id"), "lat", "lon"), polygon_edges(t.territories))
+    sums = inside.groupBy("territory_id").agg(
+        F.sum("id.n").alias("txn_count"), F.sum("id.amount").cast("decimal(28,2)").alias("total_amount"))
     names = t.territories.select("territory_id", "territory_name").distinct()
     return names.join(sums, "territory_id", "left").select(
         "territory_id", "territory_name", F.coalesce("txn_count", F.lit(0)).alias("txn_count"),

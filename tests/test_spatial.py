@@ -1,14 +1,18 @@
 """Spatial queries: DuckDB references, a brute-force closest-pair check and polygon edge cases."""
 
 import os
+from collections import defaultdict
+from decimal import Decimal
 
 import numpy as np
 import pytest
 
 from conftest import assert_columns, assert_same_rows, duck_for
 from stratum.functions.geo import EARTH_RADIUS_KM
+from stratum.functions.money import txn_amount
 from stratum.operators.spatial import points_in_polygons, polygon_edges
 from stratum.plans import spatial as Sp
+from stratum.plans.common import Tables
 
 CASES = [
     (Sp.spatial_proximity, Sp.SPATIAL_PROXIMITY_SQL,
@@ -77,4 +81,22 @@ def test_polygon_orientation_and_antimeridian(spark):
 def test_territory_join(spark, sf_dir):
     df = Sp.territory_join(spark, sf_dir)
     assert_columns(df, "territory_id int, territory_name string, txn_count bigint, total_amount decimal(28,2)")
-    assert df.count() == 12 and df.filter("txn_count > 0").count() > 0
+    tables = Tables(spark, sf_dir)
+    sales = tables.txns.where("latitude IS NOT NULL AND longitude IS NOT NULL").select("latitude", "longitude", txn_amount().alias("amount")).collect()
+    rings = defaultdict(list)
+    for v in tables.territories.orderBy("territory_id", "ring", "vertex_seq").collect():
+        rings[v.territory_id, v.ring].append((v.longitude, v.latitude))
+    lon, lat = np.array([s.longitude for s in sales]), np.array([s.latitude for s in sales])
+    inside = {territory: np.zeros(len(sales), bool) for territory, _ in rings}
+    for (territory, _), ring in rings.items():
+        xs = np.unwrap([x for x, _ in ring], period=360)
+        ys = [y for _, y in ring]
+        for shift in (-360, 0, 360):
+            odd = np.zeros(len(sales), bool)
+            for x1, y1, x2, y2 in zip(xs, ys, np.roll(xs, -1), np.roll(ys, -1)):
+                if y1 != y2:
+                    odd ^= ((y1 > lat) != (y2 > lat)) & (lon + shift < x1 + (lat - y1) * (x2 - x1) / (y2 - y1))
+            inside[territory] |= odd
+    want = {k: (int(v.sum()), sum((s.amount or 0 for s, hit in zip(sales, v) if hit), Decimal(0))) for k, v in inside.items()}
+    assert {r.territory_id: (r.txn_count, r.total_amount) for r in df.collect()} == want
+    assert any(n for n, _ in want.values())
