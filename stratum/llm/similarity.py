@@ -26,23 +26,31 @@ from stratum.llm.texts import documents, mix, portions, shingle_hashes
 #: Parts beyond the bound on differing ones, in sets large enough to contain a passage that many documents share.
 _COMMON = 3
 _LARGE = 10  # differing shingles from which a set counts as large
+#: Keys of a large set that has more parts than this, and the differing shingles for each of its parts then.
+_ENOUGH, _DIFFERING = 87, 1.5
 
 
 def size_classes(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Upper bounds of classes of set sizes; parts in each class; and how often its sets are dealt anew.
+    """Upper bounds of classes of set sizes; parts in each class; and how many keys its sets have.
+
+    Sets with more keys than parts are dealt anew for the rest.
 
     A class spans at least the ratio of sizes that linked sets may have, so a set's larger partner lies
     in its own class or the next. One equal part of two linked sets could happen to be empty in both, and all
-    others differ. In small sets that is not rare enough, so these are dealt up to four times: the chance to miss a
-    pair at the very limit stays below one in a million, and is far smaller for others."""
-    uppers, parts, deals = [], [], []
+    others differ. In small sets that is not rare enough, so these are dealt up to four times. Large sets need not show
+    all their parts, however long they are: each part of two linked sets is equal with a chance of ``exp(-_DIFFERING)``
+    at least, so ``_ENOUGH`` of them hold more than ``_COMMON`` equal ones. In both cases the chance to miss a pair at the
+    very limit stays below one in a million, and is far smaller for others."""
+    uppers, parts, keys = [], [], []
     while not uppers or uppers[-1] < largest:
         low = uppers[-1] + 1 if uppers else 1
         uppers.append(max(low * 100 // percent, low * 7 // 5))
         differing = 2 * uppers[-1] * (100 - percent) // (100 + percent)
         parts.append(differing + 1 + (_COMMON if differing >= _LARGE else 0))
-        deals.append(1 if not differing or differing >= 2 * _LARGE else 2 if differing >= _LARGE else 4)
-    return np.array(uppers), np.array(parts), np.array(deals)
+        keys.append(parts[-1] * (1 if not differing or differing >= 2 * _LARGE else 2 if differing >= _LARGE else 4))
+        if keys[-1] > _ENOUGH and differing >= 2 * _LARGE:
+            parts[-1], keys[-1] = int(differing / _DIFFERING) + 1, _ENOUGH
+    return np.array(uppers), np.array(parts), np.array(keys)
 
 
 def part_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -50,21 +58,24 @@ def part_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndar
 
     Sets that link share an odd key, or more than ``_COMMON`` even ones."""
     sizes = np.array([len(s) for s in sets])
-    uppers, parts, deals = size_classes(percent, 2 * int(sizes.max(initial=1)) + 2)
+    uppers, parts, totals = size_classes(percent, 2 * int(sizes.max(initial=1)) + 2)
     own = np.searchsorted(uppers, sizes)
     reaches = (sizes * 100 // percent > uppers[own]) & (sizes > 0)
     which = np.concatenate([np.flatnonzero(sizes > 0), np.flatnonzero(reaches)])
     classes = np.concatenate([own[sizes > 0], own[reaches] + 1])
     found = []
     for deal in range(4):
-        which, classes = which[deals[classes] > deal], classes[deals[classes] > deal]
+        more = totals[classes] > deal * parts[classes]
+        which, classes = which[more], classes[more]
         if not len(which):
             break
-        counts, lengths = parts[classes], sizes[which]
+        counts, lengths = np.minimum(parts[classes], totals[classes] - deal * parts[classes]), sizes[which]
         firsts = np.concatenate([[0], np.cumsum(counts)])
         tokens = np.concatenate([sets[i] for i in which])
         tokens = mix(tokens + np.uint64(deal)) if deal else tokens
-        slots = np.repeat(firsts[:-1], lengths) + (tokens % np.repeat(counts, lengths).astype(np.uint64)).astype(np.int64)
+        slots = (tokens % np.repeat(parts[classes], lengths).astype(np.uint64)).astype(np.int64)
+        shown = slots < np.repeat(counts, lengths)
+        tokens, slots = tokens[shown], (slots + np.repeat(firsts[:-1], lengths))[shown]
         sums = np.zeros(firsts[-1], np.uint64)
         np.add.at(sums, slots, mix(tokens))
         filled = np.bincount(slots, minlength=firsts[-1]) > 0
@@ -204,18 +215,28 @@ def _shared_keys(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.mapInArrow(run, "key long, node long, lead long")
 
 
-def _maybe_linked(keys: DataFrame, many: int = 50) -> DataFrame:
+def _maybe_linked(keys: DataFrame, many: int = 50, passes: int = 2) -> DataFrame:
     """Pairs (``a``, ``b``) that connect all documents that may link: each with the smallest that has the same key.
 
-    An even key of more than ``many`` rows counts only for documents whose leader's documents have more than ``_COMMON``
-    such keys together. No document has more of them than these, whatever keys it left to others."""
+    An even key counts only for documents whose leader's documents share more than ``_COMMON`` even keys together. No
+    document has more of them than these, whatever keys it left to others. What this leaves out takes partners from other
+    documents, so it is done ``passes`` times; documents that link keep all keys they share. Among these, an even key of more
+    than ``many`` rows counts only where more than ``_COMMON`` are so common, as others that link also share a rare one."""
     same = Window.partitionBy("key")
-    pairs = (keys.select(F.col("node").alias("a"), "lead", F.min("node").over(same).alias("b"),
-                         (F.col("key").bitwiseAND(F.lit(1)) == 0).alias("even"), F.count("*").over(same).alias("n"))
-             .where("n > 1").groupBy("a", "lead", "b", (F.col("even") & (F.col("n") > many)).alias("common")).agg(F.count("*").alias("keys"))
-             .checkpoint())
-    full = pairs.where("common").groupBy("lead").agg(F.sum("keys").alias("keys")).where(F.col("keys") > _COMMON).select("lead")
-    return pairs.where("NOT common").select("a", "b").unionByName(pairs.where("common").join(full, "lead").select("a", "b"))
+    odd = F.col("key").bitwiseAND(F.lit(1)) == 1
+
+    def shared(rows: DataFrame) -> DataFrame:
+        return rows.select("key", "node", "lead", F.count("*").over(same).alias("n")).where("n > 1").checkpoint()
+
+    def counted(rows: DataFrame, which) -> DataFrame:
+        """``rows`` but for even keys of documents with too few that are ``which``."""
+        full = rows.where(~odd & which).groupBy("lead").agg(F.count("*").alias("keys")).where(F.col("keys") > _COMMON).select("lead")
+        return rows.where(odd | ~which).unionByName(rows.where(~odd & which).join(full, "lead", "left_semi").select(*rows.columns))
+
+    rows = shared(keys)
+    for _ in range(passes):
+        rows = shared(counted(rows, F.lit(True)))
+    return counted(rows, F.col("n") > many).select(F.col("node").alias("a"), F.min("node").over(same).alias("b")).distinct()
 
 
 def _linked_in_blocks(rows: DataFrame, words: int, percent: int) -> DataFrame:

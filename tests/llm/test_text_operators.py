@@ -1,5 +1,6 @@
 """Text operators against brute force, exact round trips and held-out accuracy, on small made-up texts."""
 
+import math
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -243,6 +244,25 @@ def test_frequent_keys_connect_linked_sets_in_other_batches(spark):
     assert missed == []
 
 
+@pytest.mark.parametrize("size", [700, 5000])
+def test_large_sets_at_the_limit_share_enough_keys(size):
+    rng = np.random.default_rng(size)
+    own = size // 9  # of each set alone, so that the two are just alike enough
+    for _ in range(200):
+        tokens = rng.integers(0, 1 << 63, size + own, dtype=np.uint64)
+        pair = [np.sort(tokens[:size]), np.sort(tokens[own:])]
+        assert similarity.alike(*pair, 80) and not similarity.alike(pair[0], np.sort(tokens[own:])[size // 50:], 80)
+        keys, which = similarity.part_keys(pair, 80)
+        assert len(np.intersect1d(keys[which == 0], keys[which == 1])) > similarity._COMMON
+        assert len(keys) <= 4 * similarity._ENOUGH  # however long the texts are
+
+
+def test_chance_to_miss_a_large_pair():
+    equal = math.exp(-similarity._DIFFERING)
+    few = sum(math.comb(similarity._ENOUGH, k) * equal**k * (1 - equal)**(similarity._ENOUGH - k) for k in range(similarity._COMMON + 1))
+    assert few < 1e-6
+
+
 def test_signature_tree_finds_all_links():
     rng = np.random.default_rng(10)
     sets = []
