@@ -11,7 +11,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratum.llm.similarity import similar_groups
 from stratum.llm.texts import documents
+from stratum.session import checkpoint_root
 
 
 def best_fit(sizes: list[int], sources: list, clusters: list, capacity: int, per_source: int) -> tuple[list[int], list[int]]:
@@ -65,29 +67,38 @@ def pack(pieces: DataFrame, capacity: int, per_source: int = 3, group: int = 409
     return dealt.groupBy("_group").applyInPandas(fill, schema)
 
 
-def pack_documents(docs: DataFrame, capacity: int = 16_384, texts: bool = False) -> DataFrame:
+def pack_documents(docs: DataFrame, capacity: int = 16_384, texts: bool = False, groups: DataFrame | None = None) -> DataFrame:
     """A place in a bin of ``capacity`` characters for every part of every document.
 
     Longer documents are cut into pieces; ``start`` and ``length`` say which characters a piece holds. Each piece takes
-    one character more, for a separator, so an empty or null text takes one. Equal texts are duplicates of each other.
+    one character more, for a separator, so an empty or null text takes one. Equal texts are duplicates of each other, and
+    so are documents with one ``component_id`` in ``groups`` (one row for each ``doc_id``, as ``similar_groups`` gives).
 
-    With ``texts``, each place also has the ``text`` of its piece. Packing moves sizes only; the texts join afterwards, by a
-    hash of id and text, as ids may be missing or repeated."""
+    With ``texts``, each place also has the ``text`` of its piece. Packing moves sizes only; the texts join afterwards, by id
+    and a hash of the text, as ids may be missing or repeated."""
     most = capacity - 1
     length = F.coalesce(F.length("text"), F.lit(0))
     row = F.xxhash64("doc_id", "text").alias("row")
-    pieces = (docs.select("doc_id", "source", *[row] * texts, F.when(length > 0, F.xxhash64("text")).alias("cluster"), length.alias("n"))
-              .withColumn("piece", F.explode(F.sequence(F.lit(0), F.greatest(F.ceil(F.col("n") / most).cast("int") - 1, F.lit(0)))))
+    sized = docs.select("doc_id", "source", *[row] * texts, F.when(length > 0, F.xxhash64("text")).alias("cluster"), length.alias("n"))
+    if groups is not None:
+        group = F.when(F.col("component_id").isNotNull(), F.xxhash64(F.lit("group"), "component_id"))
+        checkpoint_root(docs.sparkSession)
+        # Pieces are dealt by their order, which a join may change when a lost task runs again; saved rows keep theirs.
+        sized = (sized.join(groups.select("doc_id", "component_id"), "doc_id", "left")
+                 .withColumn("cluster", F.coalesce(group, "cluster")).drop("component_id").checkpoint())
+    pieces = (sized.withColumn("piece", F.explode(F.sequence(F.lit(0), F.greatest(F.ceil(F.col("n") / most).cast("int") - 1, F.lit(0)))))
               .selectExpr("doc_id", "source", *["row"] * texts, "cluster", "piece", f"piece * {most} AS start", f"least(n - piece * {most}, {most}) AS length")
               .withColumn("size", F.col("length") + 1))
     columns = ["bin", "offset", "doc_id", "piece", "start", "length", "source"]
     places = pack(pieces, capacity)
     if not texts:
         return places.select(columns)
-    return places.join(docs.select(row, "text").dropDuplicates(["row"]), "row").select(
+    held = docs.select(row, F.col("doc_id").alias("id"), "text").dropDuplicates(["row", "id"])
+    return places.join(held, (places["row"] == held["row"]) & places["doc_id"].eqNullSafe(held["id"])).select(
         *columns, F.substring("text", F.col("start") + 1, F.col("length")).alias("text"))
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents packed into bins of 16,384 characters."""
-    return pack_documents(documents(spark, sf_dir, "doc_id", "text", "source"))
+    """All documents packed into bins of 16,384 characters, with near copies in different bins."""
+    docs = documents(spark, sf_dir, "doc_id", "text", "source")
+    return pack_documents(docs, groups=similar_groups(docs))

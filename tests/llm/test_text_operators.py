@@ -160,6 +160,17 @@ def test_best_fit_respects_room_and_conflicts():
         assert all(n <= 3 for s, n in Counter(sources[i] for i in own).items() if s)
 
 
+def test_near_copies_lie_in_different_bins(spark):
+    base = prose(np.random.default_rng(3), 60)
+    docs = table(spark, [(i, f"{base} {i}") for i in range(12)] + [(i, f"other text {i}") for i in range(12, 40)])
+    groups = similarity.similar_groups(docs)
+    bins = defaultdict(list)
+    for r in packing.pack_documents(docs, groups=groups).collect():
+        bins[r.bin].append(r.doc_id)
+    assert sorted(sum(bins.values(), [])) == list(range(40))
+    assert max(sum(i < 12 for i in ids) for ids in bins.values()) == 1
+
+
 def test_pieces_cover_each_text_once(spark):
     rows = packing.pack_documents(table(spark, [(i, "x" * (i * 37)) for i in range(60)]), capacity=500).orderBy("doc_id", "piece").collect()
     covered = defaultdict(int)
