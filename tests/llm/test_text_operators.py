@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from stratum.llm import bpe, lmscoring, packing, pii, quality, sharding, similarity, texts, tokenfiles, toxicity, winnowing
+from stratum.llm import bpe, components, lmscoring, packing, pii, quality, sharding, similarity, texts, tokenfiles, toxicity, winnowing
 
 WORDS = [f"{a}{b}{c}" for a in "bdfgk" for b in ("an", "or", "il", "ue") for c in ("", "ta", "son", "é")]
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, shard int, score double"
@@ -255,6 +255,24 @@ def test_frequent_keys_connect_linked_sets_in_other_batches(spark):
     assert missed == []
 
 
+def test_documents_meet_only_if_they_share_enough_keys(spark):
+    """Each document shares two even keys with the one before it and two with the one behind; the last two share four."""
+    rows = [(100 * i + k, node, node) for i in range(9) for k in (2, 4) for node in (i, i + 1)]
+    rows += [(2000 + k, node, node) for k in (2, 4) for node in (8, 9)]
+    pairs = similarity._maybe_linked(spark.createDataFrame(rows, "key long, node long, lead long")).collect()
+    assert {frozenset(p) for p in pairs} == {frozenset((8, 9))}
+
+
+@pytest.mark.parametrize("few", [0, 1 << 20])
+def test_components_of_chains_and_stars(spark, few):
+    rng = np.random.default_rng(14)
+    edges = [(i, i + 1) for i in range(40)] + [(100, int(i)) for i in range(101, 160)] + [(7, 7)]
+    edges = [edges[i] for i in rng.permutation(len(edges))]
+    found = components.connected_components(spark.createDataFrame(edges, "a long, b long").repartition(5), few).collect()
+    assert {r.node: r.component for r in found} == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 160)}}
+    assert len(found) == 101
+
+
 @pytest.mark.parametrize("size", [700, 5000])
 def test_large_sets_at_the_limit_share_enough_keys(size):
     rng = np.random.default_rng(size)
