@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratum.llm.components import connected_components, labelled
+from stratum.llm.components import connected_components, labelled, stars
 from stratum.llm.texts import documents, mix, portions, shingle_hashes
 
 #: Parts beyond the bound on differing ones, in sets large enough to contain a passage that many documents share.
@@ -304,7 +304,8 @@ def _tied(met: DataFrame, many: int) -> DataFrame:
                 to[part] = np.where(counted[part], found, to[part])
                 begin = stop
             tied = np.flatnonzero(leads != leads[to])
-            yield pa.RecordBatch.from_arrays([pa.array(leads[tied]), pa.array(leads[to[tied]])], ["a", "b"])
+            # Near copies meet at many keys; one pair for each is enough.
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in stars(leads[tied], leads[to[tied]])], ["a", "b"])
 
     return met.repartition("key").sortWithinPartitions("key", "lead").mapInArrow(run, "a long, b long")
 
