@@ -1,11 +1,11 @@
 """Spatial operators: closest pairs by an adaptive 3-D grid, and point-in-polygon by latitude bands.
 
 Closest pairs never enumerate all pairs. Points are placed on a grid over their 3-D unit vectors
-(no pole or antimeridian special cases) and only points in the same or one of the 26 neighbouring
-cells are compared, an equi-join on the cell. Two-point chord <= c implies neighbouring cells for
-cell side c, so every pair within the chord is found; when at least k such pairs exist the k closest
-overall are among them. The cell side doubles while fewer than k pairs are found and halves while the
-candidate count exceeds a budget. Micro-cells smaller than the distance tolerance keep only their
+(no pole or antimeridian special cases) and compared by an equi-join on the cell. Cells are much wider
+than the chord c that is searched, and one point of each pair also goes to the other cells within c of
+it. Most points have none, so the join moves little more than each point twice and still finds every
+pair within c. When at least k such pairs exist the k closest overall are among them. The chord doubles
+while fewer than k pairs are found and halves while the candidate count exceeds a budget. Micro-cells smaller than the distance tolerance keep only their
 k+1 smallest ids: all their pairs are equally close within the tolerance, and any pair among the
 dropped ids ties with the kept ones, so a hot cluster (for example every point on a pole) cannot
 blow up quadratically.
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from stratum.functions.geo import EARTH_RADIUS_KM, chord_for_km, haversine_km, unit_vector
 
 MICRO_CELL = 2.0 ** -45  # chord units; sqrt(3) * MICRO_CELL * R ~ 3e-10 km, below a 1e-9 km tolerance
+_WIDTH = 16  # side of the cells in which closest pairs meet, in searched chords
 _OFFSETS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
 
 
@@ -37,55 +38,52 @@ def _cell(c: float):
 def _thin_micro_cells(pts: DataFrame, keep: int) -> DataFrame:
     """Keep the ``keep`` smallest ids of each micro-cell (rank filter: Spark applies the limit per
     partition before the shuffle, so a hot cell is cut down map-side)."""
-    w = Window.partitionBy("mx", "my", "mz").orderBy("id")
-    cells = pts.select("*", *[F.floor(F.col(a) / F.lit(MICRO_CELL)).cast("bigint").alias(f"m{a}") for a in ("x", "y", "z")])
-    return cells.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= keep).drop("_r", "mx", "my", "mz")
+    w = Window.partitionBy("cx", "cy", "cz").orderBy("id")
+    cells = _with_xyz(pts).select("id", "lat", "lon", *_cell(MICRO_CELL))
+    return cells.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= keep).select("id", "lat", "lon")
 
 
 def _candidate_count(pts: DataFrame, c: float) -> int:
-    counts = pts.groupBy(*_cell(c)).agg(F.count(F.lit(1)).alias("n"))
-    nb = counts.select(F.explode(F.array(*[F.struct((F.col("cx") + dx).alias("cx"), (F.col("cy") + dy).alias("cy"),
-                                                     (F.col("cz") + dz).alias("cz")) for dx, dy, dz in _OFFSETS])).alias("o"),
-                       F.col("n").alias("m")).select("o.*", "m")
-    j = counts.join(nb, ["cx", "cy", "cz"])
-    return int(j.agg(F.sum(F.col("n") * F.col("m"))).first()[0] or 0)
+    counts = _with_xyz(pts).groupBy(*_cell(_WIDTH * c)).agg(F.count(F.lit(1)).alias("n"))
+    return int(counts.agg(F.sum(F.col("n") * F.col("n"))).first()[0] or 0)
+
+
+def _in_reached_cells(pts: DataFrame, c: float) -> DataFrame:
+    """``pts`` once for each cell that comes within ``c`` of the point on every axis."""
+    reach = c + 1e-15  # coordinates are rounded to about 1e-16
+    rows = _with_xyz(pts)
+    for axis in "xyz":
+        low, high = (F.floor((F.col(axis) + d) / F.lit(_WIDTH * c)).cast("bigint") for d in (-reach, reach))
+        rows = rows.withColumn(f"c{axis}", F.explode(F.sequence(low, high)))
+    return rows.drop("x", "y", "z")
 
 
 def _pairs_within(pts: DataFrame, c: float) -> DataFrame:
-    a = pts.select(F.col("id").alias("id1"), F.col("lat").alias("lat1"), F.col("lon").alias("lon1"),
-                   F.col("x").alias("x1"), F.col("y").alias("y1"), F.col("z").alias("z1"), *_cell(c))
-    b = pts.select(F.col("id").alias("id2"), F.col("lat").alias("lat2"), F.col("lon").alias("lon2"),
-                   F.col("x").alias("x2"), F.col("y").alias("y2"), F.col("z").alias("z2"), *_cell(c))
-    b = b.select("*", F.explode(F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz"))
-                                          for dx, dy, dz in _OFFSETS])).alias("o"))
-    b = b.select("id2", "lat2", "lon2", "x2", "y2", "z2", (F.col("cx") + F.col("o.dx")).alias("cx"),
-                 (F.col("cy") + F.col("o.dy")).alias("cy"), (F.col("cz") + F.col("o.dz")).alias("cz"))
+    a = _with_xyz(pts).select(F.col("id").alias("id1"), F.col("lat").alias("lat1"), F.col("lon").alias("lon1"), *_cell(_WIDTH * c))
+    b = _in_reached_cells(pts, c).withColumnsRenamed({"id": "id2", "lat": "lat2", "lon": "lon2"})
     j = a.join(b, ["cx", "cy", "cz"]).filter(F.col("id1") < F.col("id2"))
-    chord2 = (F.pow(F.col("x1") - F.col("x2"), 2) + F.pow(F.col("y1") - F.col("y2"), 2) + F.pow(F.col("z1") - F.col("z2"), 2))
-    j = j.filter(chord2 <= F.lit(c * c))
-    return j.select(F.col("id1"), F.col("id2"), "lat1", "lon1", "lat2", "lon2",
-                    haversine_km("lat1", "lon1", "lat2", "lon2").alias("distance_km"))
+    j = j.select("id1", "id2", "lat1", "lon1", "lat2", "lon2", haversine_km("lat1", "lon1", "lat2", "lon2").alias("distance_km"))
+    return j.filter(F.col("distance_km") <= F.lit(2 * EARTH_RADIUS_KM * math.asin(min(c / 2, 1.0))))
 
 
 def closest_pairs(points: DataFrame, k: int = 50, budget_per_point: int = 64) -> DataFrame:
     """The ``k`` closest pairs (id1 < id2) of ``points`` (id, lat, lon), ties by (id1, id2).
 
     Columns: id1, id2, lat1, lon1, lat2, lon2, distance_km."""
-    pts = _thin_micro_cells(_with_xyz(points), k + 1).checkpoint(eager=True)
+    pts = _thin_micro_cells(points, k + 1).checkpoint(eager=True)
     n = pts.count()
     if n < 2:
-        return _pairs_within(pts, 4.0).limit(0)
+        return _pairs_within(pts, 2.0).limit(0)
     budget = max(budget_per_point * n, 1_000_000)
     c = min(2.0, 2 * math.sin(min(40.0 / n, math.pi) / 2))
-    too_few = 0.0  # largest cell side known to give fewer than k pairs
+    too_few = 0.0  # largest chord known to give fewer than k pairs
     while True:
         if c < 2.0 and c / 2 > max(too_few, MICRO_CELL * 4) and _candidate_count(pts, c) > budget:
             c /= 2
             continue
-        found = _pairs_within(pts, c).filter(
-            F.col("distance_km") <= F.lit(2 * EARTH_RADIUS_KM * math.asin(min(c / 2, 1.0)))).checkpoint(eager=True)
+        found = _pairs_within(pts, c).orderBy("distance_km", "id1", "id2").limit(k).checkpoint(eager=True)
         if c >= 2.0 or found.count() >= k:
-            return found.orderBy("distance_km", "id1", "id2").limit(k)
+            return found
         too_few = c
         c = min(2.0, c * 2)
 

@@ -10,7 +10,7 @@ import pytest
 from conftest import assert_columns, assert_same_rows, duck_for
 from stratum.functions.geo import EARTH_RADIUS_KM
 from stratum.functions.money import txn_amount
-from stratum.operators.spatial import points_in_polygons, polygon_edges
+from stratum.operators.spatial import _in_reached_cells, closest_pairs, points_in_polygons, polygon_edges
 from stratum.plans import spatial as Sp
 from stratum.plans.common import Tables
 
@@ -64,6 +64,16 @@ def test_closest_pairs_equal_brute_force(spark, folder):
     assert sure <= {(a, b) for _, a, b in got}
 
 
+def test_closest_pairs_move_few_copies_and_keep_coincident_points(spark):
+    # Made-up places: most lie apart, eighty share one place.
+    rng = np.random.default_rng(5)
+    rows = [(i, float(lat), float(lon)) for i, (lat, lon) in enumerate(zip(rng.uniform(-80, 80, 3000), rng.uniform(-180, 180, 3000)))]
+    pts = spark.createDataFrame(rows + [(5000 + i, 10.0, 20.0) for i in range(80)], "id bigint, lat double, lon double")
+    assert _in_reached_cells(pts, 0.001).count() < 2 * 3080
+    assert [(r.id1, r.id2, r.distance_km < 1e-9) for r in closest_pairs(pts, 50).orderBy("id2").collect()] == [
+        (5000, 5001 + i, True) for i in range(50)]
+
+
 def test_polygon_orientation_and_antimeridian(spark):
     # Made-up rings: a clockwise box, a counter-clockwise box, and a box across +-180.
     verts = []
