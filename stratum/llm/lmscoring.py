@@ -161,7 +161,7 @@ def cross_entropy_difference(docs: DataFrame, common: int = 20_000, bucket: int
 
     def deal(batches):
         common_words, common_pairs = shared.value
-        for number, batch in enumerate(portions(batches)):
+        for number, batch in enumerate(portions(batches, size=8 << 20)):  # fewer and larger rows for the buckets
             portion = (TaskContext.get().partitionId() << 32) + number
             words, pairs, target, starts = words_and_pairs(batch, ids)
             n = np.diff(starts)

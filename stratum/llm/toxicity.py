@@ -200,5 +200,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def keep_civil(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents scored below 0.5, with their columns as they were."""
-    model = fit_toxicity(docs, labels)
-    return model.score(docs.select("text", F.struct(*docs.columns).alias("document"))).where("score < 0.5").select("document.*")
+    # Under names of their own, as a column of ``docs`` may be called like the new one.
+    names = {c: "text" if c == "text" else f"kept_{i}" for i, c in enumerate(docs.columns)}
+    scored = fit_toxicity(docs, labels).score(docs.select(*[F.col(c).alias(name) for c, name in names.items()]))
+    return scored.where("score < 0.5").select(*[F.col(name).alias(c) for c, name in names.items()])
