@@ -8,13 +8,15 @@ from __future__ import annotations
 
 import uuid
 import zlib
+from array import array
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratum.llm.pieces import PieceEncoder, byte_letters, split_pieces, tokenizer_text
+from stratum.llm.pieces import PieceEncoder, byte_letters, settled, split_pieces, tokenizer_text
 from stratum.llm.texts import documents, portions
 from stratum.session import checkpoint_root
 
@@ -34,18 +36,34 @@ def library_encoder(definition: str) -> PieceEncoder:
         shown = str.maketrans({byte: letter for letter, byte in byte_letters().items()})
         known: dict[str, bytes] = {}
 
+        tokenize, space = tokenizer.model.tokenize, " ".translate(shown)
+
+        def packed(text: str) -> bytes:
+            if text[:1] == " " and text.isascii() and text[1:].isalpha():
+                text = space + text[1:]  # ASCII letters are shown as they are
+            else:
+                text = text.encode().decode("latin-1").translate(shown)
+            return array("I", [t.id for t in tokenize(text)]).tobytes()
+
         def piece(text: str) -> bytes:
             ids = known.get(text)
             if ids is None:
-                tokens = tokenizer.model.tokenize(text.encode().decode("latin-1").translate(shown))
-                ids = known[text] = np.array([t.id for t in tokens], "<u4").tobytes()
+                ids = known[text] = packed(text)
             return ids
 
+        def chunk(text: str) -> bytes:
+            if any(map(text.__contains__, special)):
+                return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            # Most chunks are one word behind a space, perhaps with marks after it. Few words come again, so none is remembered here.
+            word = text.rstrip(punctuation)
+            if word[:1] == " " and word[1:].isalpha() and (word.isascii() or settled(word)):
+                return packed(word) + piece(text[len(word):]) if len(word) < len(text) else packed(word)
+            return b"".join(map(piece, split_pieces(text)))
+
         def encode(texts: list[str]) -> list[bytes]:
             if len(known) > 100_000:
                 known.clear()
-            return [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() if any(s in t for s in special)
-                    else b"".join(map(piece, split_pieces(t))) for t in texts]
+            return list(map(chunk, texts))
 
         _encoders[definition] = PieceEncoder(encode, special, remember=150_000)
     return _encoders[definition]
