@@ -263,6 +263,18 @@ def test_documents_meet_only_if_they_share_enough_keys(spark):
     assert {frozenset(p) for p in pairs} == {frozenset((8, 9))}
 
 
+def test_near_copies_connect_at_few_of_their_keys(spark):
+    """Sixty documents share fifty keys, and each lacks one of them."""
+    rows = [(2 * k, node, node) for node in range(60) for k in range(50) if k != node % 50]
+    keys = spark.createDataFrame(rows, "key long, node long, lead long").repartition(7)
+    pairs = similarity._maybe_linked(keys).collect()
+    assert len(pairs) <= 59 * (similarity._MEETINGS + 2)
+    found = similarity.Links(60)
+    for a, b in pairs:
+        found.join(a, b)
+    assert {found.root(i) for i in range(60)} == {0}
+
+
 @pytest.mark.parametrize("few", [0, 1 << 20])
 def test_components_of_chains_and_stars(spark, few):
     rng = np.random.default_rng(14)
