@@ -73,6 +73,16 @@ def test_dense_index_numbers_every_row_once(spark, skewed):
     assert sorted(r.n for r in got) == list(range(1, len(want) + 1))
 
 
+def test_dense_index_does_not_save_saved_rows_again(spark, skewed, monkeypatch):
+    rows, df = skewed
+    saved = df.checkpoint().filter(F.col("id") % 7 != 3)
+    monkeypatch.setattr(type(saved), "checkpoint", None)
+    got = with_dense_index(saved, "n", saved=True).select("id", "n").collect()
+    want = [r[0] for r in rows if r[0] % 7 != 3]
+    assert sorted(r.id for r in got) == want
+    assert sorted(r.n for r in got) == list(range(1, len(want) + 1))
+
+
 def test_prior_max(spark, skewed):
     rows, df = skewed
     got = {r.id: r.pm for r in with_prior_max(df, "id", "t", "pm").collect()}
