@@ -136,7 +136,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: str | None = None) -> DataFram
 
     def run(batches):
         made, encoder = automaton(definition.value)
-        for batch in portions(batches):
+        for batch in portions(batches, size=8 << 20):  # new words are remembered for a whole portion
             ids = encoder([t or "" for t in batch.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(ids, pa.binary()), pa.array([made.decode(i) for i in ids], pa.string())],

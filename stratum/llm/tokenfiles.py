@@ -80,7 +80,7 @@ def write_tokens(docs: DataFrame, path: str, end_id: int = 0, tokenizer: str | N
     def run(batches):
         encoder, before = library_encoder(definition.value), 0
         end = np.array([end_id], "<u4").tobytes()
-        for batch in portions(batches):
+        for batch in portions(batches, size=8 << 20):  # new words are remembered for a whole portion
             encoded = [ids + end for ids in encoder([t or "" for t in batch.column("text").to_pylist()])]
             ends = np.cumsum([0] + [len(ids) // 4 for ids in encoded])
             ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
