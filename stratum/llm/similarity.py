@@ -30,6 +30,8 @@ _LARGE = 10  # differing shingles from which a set counts as large
 _ENOUGH, _DIFFERING = 87, 1.5
 #: Keys at which a pair of near copies is connected. One would do, but two different keys may have the same mark.
 _MEETINGS = 3
+#: Even keys at which leaders meet first.
+_FIRST = 8
 
 
 def size_classes(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -220,22 +222,43 @@ def _shared_keys(docs: DataFrame, words: int, percent: int) -> DataFrame:
 def _maybe_linked(keys: DataFrame, many: int = 16_384) -> DataFrame:
     """Pairs (``a``, ``b``) that connect all documents that may link: each with its leader, and leaders with each other.
 
-    Documents that link have leaders that share an odd key or more than ``_COMMON`` even ones, as a leader counts the keys of
-    all that follow it. So it can leave out its ``_COMMON`` most frequent even keys, and still meets each such leader at a
-    rarer one. There, the keys they share are counted (see ``_tied``)."""
+    Leaders first meet at ``_FIRST`` of their keys. That connects most near copies, which share most keys. Only keys
+    that leaders of different components share are then left to meet at."""
     same = Window.partitionBy("key")
     rows = keys.select("key", "node", "lead", F.count("*").over(same).alias("n"),
-                       (F.min("lead").over(same) < F.max("lead").over(same)).alias("apart")).where("apart OR node <> lead").checkpoint()
-    held = rows.where("apart").groupBy("lead").agg(F.collect_set(F.struct("n", "key")).alias("held"))
-    held = held.select("lead", F.filter("held", lambda x: x["key"].bitwiseAND(F.lit(1)) == 1)["key"].alias("odd"),
-                       F.sort_array(F.filter("held", lambda x: x["key"].bitwiseAND(F.lit(1)) == 0))["key"].alias("even"))
-    rarer = F.slice("even", F.lit(1), F.greatest(F.size("even") - _COMMON, F.lit(0)))
+                       (F.min("lead").over(same) < F.max("lead").over(same)).alias("apart")).where("apart OR node <> lead")
+    held = rows.groupBy("lead").agg(F.sort_array(F.collect_set(F.when(F.col("apart"), F.struct("n", "key"))))["key"].alias("keys"),
+                                    F.collect_set(F.when(F.col("node") != F.col("lead"), F.col("node"))).alias("followers")).checkpoint()
+    first = _tied(_meetings(held.select("lead", F.sort_array("keys").alias("keys")), _FIRST), many)
+    near = connected_components(first.unionByName(held.select(F.explode("followers").alias("a"), F.col("lead").alias("b")))).checkpoint()
+    rest = _tied(_meetings(_still_apart(held, near)), many)
+    return rest.unionByName(near.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b")))
+
+
+def _still_apart(held: DataFrame, near: DataFrame) -> DataFrame:
+    """``held`` with only the ``keys`` that leaders of different components share, in the same order."""
+    same = Window.partitionBy("key")
+    named = held.select("lead", "keys").join(near.withColumnRenamed("node", "lead"), "lead", "left")
+    shared = named.select("lead", F.coalesce("component", "lead").alias("component"), F.posexplode("keys").alias("at", "key"))
+    apart = shared.select("lead", "at", "key", (F.min("component").over(same) < F.max("component").over(same)).alias("apart")).where("apart")
+    return apart.groupBy("lead").agg(F.sort_array(F.collect_list(F.struct("at", "key")))["key"].alias("keys"))
+
+
+def _meetings(held: DataFrame, most: int | None = None) -> DataFrame:
+    """The keys at which each ``lead`` meets others, ``most`` of its even ones, and there the marks of all its even keys.
+
+    Documents that link have leaders that share an odd key or more than ``_COMMON`` even ones, as a leader counts the keys of
+    all that follow it. So it can leave out its last ``_COMMON`` even keys, and still meets each such leader at an earlier
+    one, if all leaders have their ``keys`` in one order. There, the keys they share are counted (see ``_tied``)."""
+    held = held.select("lead", F.filter("keys", lambda x: x.bitwiseAND(F.lit(1)) == 1).alias("odd"),
+                       F.filter("keys", lambda x: x.bitwiseAND(F.lit(1)) == 0).alias("even"))
+    length = F.greatest(F.size("even") - _COMMON, F.lit(0))
     # Two bytes of each key are enough for counting: keys that look equal by chance cost a comparison and lose nothing.
     marks = F.transform("even", lambda x: (F.pmod(F.shiftright(x, 1), F.lit(1 << 16)) - (1 << 15)).cast("short"))
-    held = held.select("lead", "odd", rarer.alias("rarer"), marks.alias("marks"))  # before rows multiply
-    met = held.select("lead", F.explode("rarer").alias("key"), "marks").unionByName(
+    held = held.select("lead", "odd", F.slice("even", F.lit(1), length if most is None else F.least(length, F.lit(most))).alias("met"),
+                       marks.alias("marks"))  # before rows multiply
+    return held.select("lead", F.explode("met").alias("key"), "marks").unionByName(
         held.select("lead", F.explode("odd").alias("key"), F.lit(None).cast("array<short>").alias("marks")))
-    return _tied(met, many).unionByName(rows.where("node <> lead").select(F.col("node").alias("a"), F.col("lead").alias("b")))
 
 
 def whole_groups(batches, column: str):
@@ -304,12 +327,12 @@ def _tied(met: DataFrame, many: int) -> DataFrame:
             counted = np.repeat((keys[starts] & 1 == 0) & (sizes <= many), sizes)
             loose = np.flatnonzero(~counted)
             found = [(loose, hubs[loose])]
-            own_marks = (keys >> 1) % (1 << 16) - (1 << 15)  # as in ``_maybe_linked``
+            own_marks = (keys >> 1) % (1 << 16) - (1 << 15)  # as in ``_meetings``
             marks = pc.list_value_length(table.column("marks")).fill_null(0).to_numpy()
             held = np.concatenate([[0], np.cumsum(marks)])
             begin = 0
-            while begin < len(keys):  # whole groups with about a million marks
-                stop = np.searchsorted(held, held[begin] + (1 << 20))
+            while begin < len(keys):  # whole groups with about 250,000 marks
+                stop = np.searchsorted(held, held[begin] + (1 << 18))
                 stop = int(np.append(starts, len(keys))[np.searchsorted(starts, min(max(stop, begin + 1), len(keys)))])
                 part = slice(begin, stop)
                 values = pc.list_flatten(table.column("marks").slice(begin, stop - begin)).to_numpy().astype(np.int64)

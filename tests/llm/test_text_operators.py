@@ -275,6 +275,16 @@ def test_near_copies_connect_at_few_of_their_keys(spark):
     assert {found.root(i) for i in range(60)} == {0}
 
 
+def test_near_copies_bring_their_keys_to_few_meetings(spark):
+    """Documents meet at a few keys first, and after that only where they share keys with documents of other components."""
+    held = spark.createDataFrame([(i, list(range(2, 162, 2)) + [1000 + 2 * (i // 2)]) for i in range(4)], "lead long, keys array<long>")
+    assert similarity._meetings(held, similarity._FIRST).count() == 4 * similarity._FIRST
+    near = spark.createDataFrame([(i, 0) for i in range(4)], "node long, component long")
+    assert similarity._still_apart(held, near).count() == 0
+    left = {r.lead: r["keys"] for r in similarity._still_apart(held, near.where("node < 2")).collect()}
+    assert left == {i: list(range(2, 162, 2)) for i in range(4)} | {i: list(range(2, 162, 2)) + [1002] for i in (2, 3)}
+
+
 @pytest.mark.parametrize("few", [0, 1 << 20])
 def test_components_of_chains_and_stars(spark, few):
     rng = np.random.default_rng(14)
