@@ -54,7 +54,7 @@ def beginnings(word: str) -> list[str]:
 class Lexicon:
     """Tells what words are; ``learned`` are beginnings of words found in toxic text."""
 
-    def __init__(self, learned: frozenset[str] = frozenset(), remember: int = 500_000):
+    def __init__(self, learned: frozenset[str] = frozenset(), remember: int = 100_000):
         self.learned, self.remember = learned, remember
         self.known: dict[str, int] = {}
 

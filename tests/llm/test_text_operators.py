@@ -356,6 +356,13 @@ def test_toxicity_without_toxic_labels_relies_on_the_fixed_list(spark):
     assert [r.doc_id for r in toxicity.keep_civil(docs, labels).orderBy("doc_id").collect()] == [2, 3, 4]
 
 
+def test_lexicon_remembers_a_bounded_number_of_words():
+    lexicon = toxicity.Lexicon()
+    for i in range(12):
+        assert lexicon.marks([f"word{i}x{j}" for j in range(20_000)] + ["idiot"])[-1] == 1
+        assert len(lexicon.known) <= 121_000
+
+
 def test_rare_toxic_labels_reach_both_parts(spark):
     # Eight toxic texts among 400, with insults made up for the test.
     rng = np.random.default_rng(13)
