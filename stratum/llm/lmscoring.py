@@ -24,7 +24,7 @@ from stratum.llm.texts import documents, mix, portions, word_hashes
 
 _COUNTS = "key long, b long, t long"
 _LOSSES = "portion long, places binary, losses binary, ids array<bigint>, n_words array<bigint>"
-_OCCURRENCES = f"bucket int, {_LOSSES}, words binary, codes binary, pairs binary, own_words binary, own_pairs binary"
+_OCCURRENCES = f"bucket int, {_LOSSES}, words binary, word_runs binary, pairs binary, pair_runs binary, own_words binary, own_pairs binary"
 
 
 class Occurrences(NamedTuple):
@@ -148,6 +148,17 @@ def unpacked(data: bytes, n: int) -> np.ndarray:
     return np.frombuffer(data, f"u{len(data) // n}").astype(np.int64)
 
 
+def runs(hashes: np.ndarray) -> tuple[bytes, bytes]:
+    """Each run of equal hashes as one hash, and the lengths of the runs."""
+    cuts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+    return hashes[cuts].tobytes(), packed(np.diff(np.append(cuts, len(hashes))))
+
+
+def repeated(hashes: bytes, lengths: bytes) -> np.ndarray:
+    """The hashes that ``runs`` was given."""
+    return np.repeat(np.frombuffer(hashes, np.uint64), unpacked(lengths, len(hashes) // 8))
+
+
 def cross_entropy_difference(docs: DataFrame, common: int = 20_000, bucket: int = 1 << 20, ids: Broadcast | None = None) -> DataFrame:
     """Losses per word of each row of ``docs`` (``doc_id``, ``text``, boolean ``target``) and their difference.
 
@@ -169,7 +180,7 @@ def cross_entropy_difference(docs: DataFrame, common: int = 20_000, bucket: int
             own = []
             for keys in (words, pairs):
                 _, at, counts = np.unique(mix(keys + mix(text.astype(np.uint64) + np.uint64(1))), return_inverse=True, return_counts=True)
-                own.append(counts[at])
+                own.append(counts.astype(np.int32)[at])
             goes_on = np.ones(len(words), bool)
             goes_on[starts[1:][n > 0] - 1] = False
             seen = Occurrences(words, pairs, *own, text * 4 + goes_on * 2 + target)
@@ -179,16 +190,19 @@ def cross_entropy_difference(docs: DataFrame, common: int = 20_000, bucket: int
             sums = np.stack([np.bincount(text[there], x, len(n)) for x in loss])
             rows = [{"bucket": number % buckets, "portion": portion, "places": packed(np.arange(len(n))), "losses": sums.astype("f4").tobytes(),
                      "ids": batch.column("doc_id").to_pylist(), "n_words": n.tolist()}]
-            away = seen.take(~there)
-            key = np.where(common_words.find(away.words)[1], away.pairs, mix(away.words))
-            order = np.argsort(key)
-            away, goes_to = away.take(order), (key[order] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+            rest = np.flatnonzero(~there)
+            words, pairs = words[rest], pairs[rest]
+            key = np.where(common_words.find(words)[1], pairs, mix(words))
+            goes_to = (key >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+            order = np.lexsort((pairs, words, goes_to))  # equal words and pairs travel once, with their number
+            away, goes_to = seen.take(rest[order]), goes_to[order]
+            del seen, here, words, pairs, key, rest, order, at, there, own, text, goes_on, target  # before the rows are made
             cuts = np.flatnonzero(np.diff(goes_to, prepend=np.uint64(buckets)))
             for a, b in zip(cuts, [*cuts[1:], len(goes_to)]):
                 part = away.take(slice(a, b))
-                distinct_words, codes = np.unique(part.words, return_inverse=True)
-                rows.append({"bucket": int(goes_to[a]), "portion": portion, "words": distinct_words.tobytes(), "codes": packed(codes), "pairs": part.pairs.tobytes(),
-                             "own_words": packed(part.own_words), "own_pairs": packed(part.own_pairs), "places": packed(part.places)})
+                hashes = dict(zip(("words", "word_runs", "pairs", "pair_runs"), runs(part.words) + runs(part.pairs)))
+                rows.append({"bucket": int(goes_to[a]), "portion": portion, **hashes, "own_words": packed(part.own_words),
+                             "own_pairs": packed(part.own_pairs), "places": packed(part.places)})
             yield pa.RecordBatch.from_pylist(rows, dealt)
 
     def count(table: pa.Table) -> pa.Table:
@@ -197,9 +211,9 @@ def cross_entropy_difference(docs: DataFrame, common: int = 20_000, bucket: int
         out = [{k: r[k] for k in lost.names} for r in rows if r["words"] is None]
         rows = [r for r in rows if r["words"] is not None]
         if rows:
-            sizes = [len(r["pairs"]) // 8 for r in rows]
-            seen = Occurrences(np.concatenate([np.frombuffer(r["words"], np.uint64)[unpacked(r["codes"], n)] for r, n in zip(rows, sizes)]),
-                               np.concatenate([np.frombuffer(r["pairs"], np.uint64) for r in rows]),
+            words = [repeated(r["words"], r["word_runs"]) for r in rows]
+            sizes = list(map(len, words))
+            seen = Occurrences(np.concatenate(words), np.concatenate([repeated(r["pairs"], r["pair_runs"]) for r in rows]),
                                *(np.concatenate([unpacked(r[k], n) for r, n in zip(rows, sizes)]) for k in ("own_words", "own_pairs", "places")))
             target = seen.places & 1 > 0
             keys, at, single = tally(seen.words, target)
@@ -228,7 +242,7 @@ def cross_entropy_difference(docs: DataFrame, common: int = 20_000, bucket: int
 
     binary, longs = pa.binary(), pa.list_(pa.int64())
     lost = pa.schema({"portion": pa.int64(), "places": binary, "losses": binary, "ids": longs, "n_words": longs})
-    dealt = pa.schema([pa.field("bucket", pa.int32()), *lost, *(pa.field(k, binary) for k in ("words", "codes", "pairs", "own_words", "own_pairs"))])
+    dealt = pa.schema([pa.field("bucket", pa.int32()), *lost, *(pa.field(k, binary) for k in ("words", "word_runs", "pairs", "pair_runs", "own_words", "own_pairs"))])
     return (docs.mapInArrow(deal, _OCCURRENCES)
             .groupBy("bucket").applyInArrow(count, _LOSSES)
             .groupBy("portion").applyInArrow(

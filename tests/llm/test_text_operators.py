@@ -408,6 +408,13 @@ def test_language_models_count_every_word_and_pair(spark, common, bucket):
             assert r[name] == (None if want[r.doc_id, name] is None else pytest.approx(want[r.doc_id, name], rel=1e-5))
 
 
+def test_equal_words_and_pairs_travel_once():
+    hashes = np.repeat(np.array([3, 1 << 63, 9], np.uint64), [1, 300, 2])
+    sent = lmscoring.runs(hashes)
+    assert [len(x) for x in sent] == [24, 6]
+    assert (lmscoring.repeated(*sent) == hashes).all()
+
+
 @pytest.mark.parametrize("most", [{}, {"most": 0}])
 def test_target_model_counts_all_good_documents(spark, tmp_path, most):
     ids = spark.range(25_000).withColumnRenamed("id", "doc_id")
