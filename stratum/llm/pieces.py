@@ -14,7 +14,7 @@ from collections.abc import Callable
 import regex
 
 #: A space that white space surrounds, or that ends the text after white space.
-_INSIDE_RUN = re.compile(r" (?!\S)(?<=\s\s)")
+INSIDE_RUN = re.compile(r" (?!\S)(?<=\s\s)")
 
 
 def tokenizer_text(path: str | None = None) -> str:
@@ -28,6 +28,8 @@ PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 _SPLIT = regex.compile(PIECES)
 #: Letters beyond these were added to Unicode over the years, so tables of different age disagree on them.
 _SETTLED = re.compile("[^\x00-Ֆ‐-‧‰-⁞€™]")
+#: Chunks of such letters that do not begin with white space: strung together, each behind a space, they split as each does alone.
+JOINT_CHUNK = "^[!-~¡-Ֆ‐-‧‰-⁞€™][\x00-Ֆ‐-‧‰-⁞€™]*$"
 
 
 def settled(text: str) -> bool:
@@ -64,7 +66,7 @@ class PieceEncoder:
     def __call__(self, texts: list[str]) -> list[bytes]:
         split, whole = {}, []
         for i, text in enumerate(texts):
-            if any(s in text for s in self.special) or _INSIDE_RUN.search(text):
+            if any(s in text for s in self.special) or INSIDE_RUN.search(text):
                 whole.append(i)
             else:
                 split[i] = text.split(" ")

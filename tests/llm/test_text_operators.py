@@ -1,5 +1,6 @@
 """Text operators against brute force, exact round trips and held-out accuracy, on small made-up texts."""
 
+import json
 import math
 import re
 import zlib
@@ -126,6 +127,38 @@ def test_token_files_hold_all_ids_in_order(spark, tmp_path):
         start += len(want)
 
 
+@pytest.mark.parametrize("ignore_merges", [False, True])
+def test_token_files_hold_what_the_library_reads(ignore_merges):
+    from tokenizers import Tokenizer
+
+    definition = json.loads(tokenfiles.tokenizer_text())
+    definition["model"]["ignore_merges"] = ignore_merges
+    definition = json.dumps(definition)
+    rng = np.random.default_rng(8)
+    parts = ["a", "the", "  ", " ", " ", "\n", "\x1c", "\x85", "\u00a0", "\u3000", "é", "ÿ", "'", "'s", "12", "--", "²", "日本",
+             "<|endoftext|>", "😀"]
+    cases = ["".join(rng.choice(parts[:n], rng.integers(0, 25))) for n in (len(parts), 9) for _ in range(2000)] + ["", " " * 99, "a" * 3000]
+    want = [e.ids for e in Tokenizer.from_str(definition).encode_batch(cases, add_special_tokens=False)]
+    for remember in (0, 4000, 1 << 20):
+        encode = tokenfiles.LibraryEncoder(definition, remember)
+        got = [ids for i in range(0, len(cases), 500) for ids in encode(cases[i:i + 500])]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == want
+
+
+def test_new_words_reach_the_tokenizer_many_at_a_time():
+    class Counted:
+        calls = 0
+
+        def tokenize(self, text):
+            self.calls += 1
+            return model.tokenize(text)
+
+    encode = tokenfiles.LibraryEncoder(tokenfiles.tokenizer_text())
+    model, encode.model = encode.model, Counted()
+    encode([" ".join(f"{a}{b}" for b in WORDS) for a in WORDS])
+    assert 0 < encode.model.calls < len(WORDS) ** 2 / 50
+
+
 def test_personal_data_matches_the_plain_patterns():
     # Addresses and numbers here are made up from random parts.
     rng = np.random.default_rng(6)
