verify_migration: rows to compare are shuffled once, not twice

Symptom: verify_migration shuffled seven times its input, with two shuffles in a row for each side of every table.
Evidence: The size of the list of differing key ranges was unknown when the comparison was planned, so both sides were first shuffled by range to be filtered, then again by key to be compared.
Fix: The list of differing ranges is saved before rows are read. Spark knows its size then, sends a short list to the rows, and still shuffles for a long one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 679 -> 634 s, shuffle 5.64 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 3.15 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 2738 -> 1683 s, shuffle 34.10 -> 17.19 GB, spill 0.00 -> 0.00 GB, read 18.89 -> 18.89 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 860 -> 822 s, shuffle 5.62 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 3.13 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -106,15 +106,23 @@ def differing_cells(store: TableStore, name: str, source: DataFrame, copy: DataF
 
     Writes the checksums of both sides, then reads rows of those key ranges only whose checksums differ. Cells are
     range_no, key, column_name, source_value, copy_value; a key on one side only is one differing cell, of the key column."""
-    key, others = source.columns[0], source.columns[1:]
+    key = source.columns[0]
     sides = [store.spark.read.parquet(store.commit(range_checksums(side, key, keys_per_range), f"checksums_{label}_{name}", run_key))
              for label, side in (("source", source), ("copy", copy))]
-    differing = sides[0].withColumnRenamed("checksum", "of_source").join(sides[1], ["range_no", "column_name"], "full").filter(
+    ranges = sides[0].withColumnRenamed("checksum", "of_source").join(sides[1], ["range_no", "column_name"], "full").filter(
         ~F.col("of_source").eqNullSafe(F.col("checksum"))).select("range_no").distinct()
+    # Saved, so the size of this list is known before rows are read: a short one goes to the rows, not the rows to it.
+    differing = store.spark.read.parquet(store.commit(ranges, f"differing_ranges_{name}", run_key))
+    return store.spark.read.parquet(store.commit(compared_rows(source, copy, differing, keys_per_range), f"differing_cells_{name}", run_key))
+
+
+def compared_rows(source: DataFrame, copy: DataFrame, ranges: DataFrame, keys_per_range: int) -> DataFrame:
+    """The cells that differ in the key ranges listed in ``ranges`` (range_no)."""
+    key, others = source.columns[0], source.columns[1:]
 
     def rows(side: DataFrame, label: str) -> DataFrame:
         held = side.select(key_range(key, keys_per_range), F.col(key).alias("key"), F.struct(*side.columns).alias(label))
-        return held.join(differing, "range_no", "left_semi")
+        return held.join(ranges, "range_no", "left_semi")
 
     both = rows(source, "s").join(rows(copy, "c"), ["range_no", "key"], "full")
     one_sided = F.col("s").isNull() | F.col("c").isNull()
@@ -124,8 +132,7 @@ def differing_cells(store: TableStore, name: str, source: DataFrame, copy: DataF
                                         F.col("c")[c].cast("string").alias("copy_value")))
 
     cells = F.array(cell(key, one_sided), *[cell(c, ~one_sided & ~F.col("s")[c].eqNullSafe(F.col("c")[c])) for c in others])
-    found = both.select("range_no", "key", F.inline(F.array_compact(cells)))
-    return store.spark.read.parquet(store.commit(found, f"differing_cells_{name}", run_key))
+    return both.select("range_no", "key", F.inline(F.array_compact(cells)))
 
 
 def verify_copies(store: TableStore, pairs: dict[str, tuple[DataFrame, DataFrame]], run_key: str) -> DataFrame:

@@ -117,6 +117,18 @@ def test_only_differing_ranges_are_compared(spark, store):
     cells = table_migration.differing_cells(store, "changed", source, copy, "k", 100).collect()
     assert sorted((r.range_no, r.key, r.column_name, r.source_value, r.copy_value) for r in cells) == [
         (-1, -50, "id", "-50", None), (2, 250, "name", "n250", None)]
+    ranges = store.read("differing_ranges_changed", "k")
+    assert {r.range_no for r in ranges.collect()} == {-1, 2}
+    plan = table_migration.compared_rows(source, copy, ranges, 100)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2, "each side is shuffled once, for the comparison"
+
+
+def test_repeated_and_null_keys_are_compared(spark, store):
+    rows = [(1, "a"), (1, "a"), (2, None), (2, None), (None, "b"), (150, "c")]
+    source = spark.createDataFrame(rows, "id bigint, name string")
+    copy = spark.createDataFrame([*rows[:3], (2, "x"), *rows[4:]], "id bigint, name string")
+    cells = table_migration.differing_cells(store, "repeated", source, copy, "k", 100).collect()
+    assert [(r.range_no, r.key, r.column_name, r.source_value, r.copy_value) for r in cells] == [(0, 2, "name", None, "x")] * 2
 
 
 def test_merge_takes_the_latest_priced_row(spark, tmp_path):
