@@ -7,6 +7,7 @@ from conftest import assert_columns, assert_same_rows
 from stratum.plans import catalogue as C
 from stratum.plans import loads as L
 from stratum.plans.common import Tables
+from stratum.sources.tables import SCHEMAS
 
 CASES = [
     (L.ingest_txns, L.INGEST_TXNS_SQL,
@@ -76,3 +77,24 @@ def test_merge_product_output(spark, sf_dir, duck):
     ins = sorted(r.product_id for r in rows if r.action == "INSERT")
     assert ins == list(range(max_id + 1, max_id + 1 + len(ins)))
     assert all(r.product_id == r.source_key for r in rows if r.action == "UPDATE")
+
+
+def test_unknown_references_do_not_shuffle_transactions(spark, tmp_path):
+    """Made-up transactions with missing, unknown and repeated references, beside more employees than are broadcast."""
+    point = dict(latitude=None, longitude=None, details=None)
+    wanted = [(1, 1, 10, None), (2, None, 10, "employee"), (3, -5, 10, "employee"), (4, 1, None, "product"), (5, -5, 99, "product"), (6, 2, 10, None)]
+    txns = spark.createDataFrame([dict(txn_id=i, employee_id=e, customer_id=1, product_id=p, quantity=1, **point) for i, e, p, _ in wanted], SCHEMAS["txns"])
+    employees = spark.range(100_000).union(spark.range(5)).toDF("employee_id")
+    products = spark.createDataFrame([(10,), (10,), (None,)], "product_id long")
+    found = L.unknown_references(txns, products, employees)
+    found.write.parquet(str(tmp_path / "unknown"))
+    unknown = spark.read.parquet(str(tmp_path / "unknown"))
+    assert sorted(map(tuple, unknown.collect())) == [("employee_id", -5), ("product_id", 99)]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        checked = L.validate_txns(txns, unknown)
+        assert "Exchange hashpartitioning" not in checked._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r.txn_id, r.employee_id, r.product_id, r.reason) for r in checked.collect()) == wanted
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
