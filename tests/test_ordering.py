@@ -59,6 +59,30 @@ def test_segmented_scan_struct_neighbours(spark, skewed):
                 (seq[i + 1][3], seq[i + 1][0]) if i + 1 < len(seq) else None)
 
 
+def test_segmented_scan_keeps_odd_keys_and_values_apart(spark):
+    """Made-up rows with null keys, null values and repeated rows, over more partitions than keys."""
+    rows = [(None, 1, 5), (None, 2, None)] * 3 + [(1, i // 2, i % 7 or None) for i in range(60)] + [(2, 1, None), (3, 1, 4)]
+    df = spark.createDataFrame(rows, "k bigint, t bigint, v bigint").repartition(4)
+    got = segmented_scan(df, "k", [F.col("t"), F.col("v")], "v", "s").collect()
+    assert sorted(map(str, [(r.k, r.t, r.v) for r in got])) == sorted(map(str, rows))
+    seq = sorted((r for r in rows if r[0] == 1), key=lambda r: (r[1], r[2] is not None, r[2]))
+    run, want = 0, []
+    for r in seq:
+        run += r[2] or 0
+        want.append(run or None)
+    assert sorted(r.s_sum or 0 for r in got if r.k == 1) == [w or 0 for w in want]
+    assert [(r.s_sum, r.s_prev, r.s_next, r.s_first) for r in got if r.k in (2, 3)] in ([(None,) * 4, (4, None, None, 4)], [(4, None, None, 4), (None,) * 4])
+
+
+def test_segmented_scan_sorts_rows_once_before_its_result_is_read(spark, skewed, monkeypatch):
+    """What is collected has one row per partition and comes without another window over the rows."""
+    rows, df = skewed
+    plans, collect = [], type(df).collect
+    monkeypatch.setattr(type(df), "collect", lambda self: (plans.append(self._jdf.queryExecution().optimizedPlan().toString()), collect(self))[1])
+    segmented_scan(df, "k", [F.col("t"), F.col("id")], "v", "s")
+    assert len(plans) == 1 and "Window" not in plans[0]
+
+
 def test_with_ordinal_dense(spark, skewed):
     rows, df = skewed
     got = [r.id for r in with_ordinal(df, [F.col("t"), F.col("id")], "n").orderBy("n").collect()]
