@@ -31,26 +31,25 @@ def running_totals_ranks(spark: SparkSession, source_dir: str) -> DataFrame:
     No window is partitioned by employee alone, which would put the hot employee (a large share of
     all rows) in one task. The time-ordered values come from a segmented scan over a range-sorted
     copy. The rank comes from counts per (employee, amount): the number of larger amounts is a
-    prefix sum over those counts in descending order, joined back on (employee, amount). The counts
-    read the sorted copy as well, so transactions are scanned and joined once."""
+    prefix sum over those counts in descending order, joined back on (employee, amount). The same scan
+    gives each employee's number of sales, so counts need no join by employee alone. The counts read
+    the sorted copy as well, so transactions are scanned and joined once."""
     t = Tables(spark, source_dir)
     emp = t.employees.select("employee_id", "full_name")
     rows = _sales(t).join(emp, "employee_id").select("txn_id", "employee_id", "full_name", "amount", "txn_time")
     timed = segmented_scan(rows, "employee_id", [F.col("txn_time"), F.col("txn_id")], "amount", "t")
     counts = timed.groupBy("employee_id", "amount").agg(F.count(F.lit(1)).alias("c"))
-    ranked = segmented_scan(counts, "employee_id", [F.col("amount").desc()], "c", "r")
-    totals = counts.groupBy("employee_id").agg(F.sum("c").alias("n"))
-    ranked = ranked.join(totals, "employee_id").select(
-        "employee_id", "amount", (F.col("r_sum") - F.col("c") + 1).cast("int").alias("amount_rank"),
-        F.when(F.col("n") > 1, (F.col("n") - (F.col("r_sum") - F.col("c")) - F.col("c")) / (F.col("n") - 1))
-        .otherwise(F.lit(0.0)).cast("double").alias("percent_rank"))
+    ranked = segmented_scan(counts, "employee_id", [F.col("amount").desc()], "c", "r", total=True).select(
+        "employee_id", "amount", "c", "r_sum", "r_total")
+    percent_rank = F.when(F.col("r_total") > 1, (F.col("r_total") - F.col("r_sum")) / (F.col("r_total") - 1)).otherwise(F.lit(0.0))
     zero = F.lit(0).cast("decimal(18,2)")
     out = timed.join(ranked, ["employee_id", "amount"])
     return out.select(
         "txn_id", "employee_id", "full_name", "amount", "txn_time",
-        F.col("t_sum").cast("decimal(28,2)").alias("running_total"), "amount_rank",
+        F.col("t_sum").cast("decimal(28,2)").alias("running_total"),
+        (F.col("r_sum") - F.col("c") + 1).cast("int").alias("amount_rank"),
         F.coalesce("t_prev", zero).alias("previous_amount"), F.coalesce("t_next", zero).alias("next_amount"),
-        F.col("t_first").alias("first_amount"), "percent_rank")
+        F.col("t_first").alias("first_amount"), percent_rank.cast("double").alias("percent_rank"))
 
 
 RUNNING_TOTALS_RANKS_SQL = f"""

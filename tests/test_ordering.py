@@ -22,7 +22,7 @@ def test_segmented_scan(spark, skewed):
     rows, df = skewed
     spark.conf.set("spark.sql.shuffle.partitions", "16")
     try:
-        got = {r.id: r for r in segmented_scan(df, "k", [F.col("t"), F.col("id")], "v", "s").collect()}
+        got = {r.id: r for r in segmented_scan(df, "k", [F.col("t"), F.col("id")], "v", "s", total=True).collect()}
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     by = {}
@@ -33,7 +33,7 @@ def test_segmented_scan(spark, skewed):
         for i, r in enumerate(seq):
             run += r[3]
             g = got[r[0]]
-            assert g.s_sum == run
+            assert (g.s_sum, g.s_total) == (run, sum(x[3] for x in seq))
             assert g.s_prev == (seq[i - 1][3] if i else None)
             assert g.s_next == (seq[i + 1][3] if i + 1 < len(seq) else None)
             assert g.s_first == seq[0][3]
@@ -63,7 +63,7 @@ def test_segmented_scan_keeps_odd_keys_and_values_apart(spark):
     """Made-up rows with null keys, null values and repeated rows, over more partitions than keys."""
     rows = [(None, 1, 5), (None, 2, None)] * 3 + [(1, i // 2, i % 7 or None) for i in range(60)] + [(2, 1, None), (3, 1, 4)]
     df = spark.createDataFrame(rows, "k bigint, t bigint, v bigint").repartition(4)
-    got = segmented_scan(df, "k", [F.col("t"), F.col("v")], "v", "s").collect()
+    got = segmented_scan(df, "k", [F.col("t"), F.col("v")], "v", "s", total=True).collect()
     assert sorted(map(str, [(r.k, r.t, r.v) for r in got])) == sorted(map(str, rows))
     seq = sorted((r for r in rows if r[0] == 1), key=lambda r: (r[1], r[2] is not None, r[2]))
     run, want = 0, []
@@ -71,6 +71,7 @@ def test_segmented_scan_keeps_odd_keys_and_values_apart(spark):
         run += r[2] or 0
         want.append(run or None)
     assert sorted(r.s_sum or 0 for r in got if r.k == 1) == [w or 0 for w in want]
+    assert {(r.k, r.s_total) for r in got if r.k} == {(1, run), (2, None), (3, 4)}
     assert [(r.s_sum, r.s_prev, r.s_next, r.s_first) for r in got if r.k in (2, 3)] in ([(None,) * 4, (4, None, None, 4)], [(4, None, None, 4), (None,) * 4])
 
 
