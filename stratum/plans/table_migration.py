verify_migration: checksums add up whole numbers, not decimals

Symptom: Checksums took a third of the CPU time of verify_migration, more than comparing the rows.
Evidence: Every hash of every column was turned into a 38-digit decimal before it was added up.
Fix: The upper and lower halves of the hashes are added up as whole numbers and put together once per key range. The checksums are the same exact sums as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 679 -> 634 s, shuffle 5.64 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 3.15 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 2738 -> 1683 s, shuffle 34.10 -> 17.19 GB, spill 0.00 -> 0.00 GB, read 18.89 -> 18.89 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 860 -> 822 s, shuffle 5.62 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 3.13 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -94,7 +94,10 @@ def range_checksums(table: DataFrame, key: str, keys_per_range: int) -> DataFram
     """range_no, column_name, checksum: equal rows in any order give equal sums. The key's own sum covers the keys alone."""
     def checksum(c: str) -> Column:
         parts = [F.col(key)] if c == key else [F.col(key), F.col(c), F.col(c).isNull()]
-        return F.sum(F.xxhash64(*parts).cast("decimal(38,0)")).alias(c)
+        hashed = F.xxhash64(*parts)
+        # The exact sum of the hashes. Their halves add up as whole numbers without overflow, far cheaper than decimals.
+        high, low = F.sum(F.shiftright(hashed, 32)), F.sum(hashed.bitwiseAND(F.lit(2**32 - 1)))
+        return (high.cast("decimal(38,0)") * F.lit(2**32).cast("decimal(10,0)") + low).cast("decimal(38,0)").alias(c)
 
     sums = table.groupBy(key_range(key, keys_per_range)).agg(*[checksum(c) for c in table.columns])
     columns = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("checksum")) for c in table.columns])

@@ -123,6 +123,20 @@ def test_only_differing_ranges_are_compared(spark, store):
     assert plan.count("Exchange hashpartitioning") == 2, "each side is shuffled once, for the comparison"
 
 
+def test_checksums_are_exact_sums_of_hashes(spark):
+    rows = spark.range(1000).selectExpr("id", "IF(id % 7 = 0, NULL, concat('n', id)) AS name")
+    rows = rows.unionByName(rows.limit(10))
+    sums = table_migration.range_checksums(rows, "id", 300)
+    hashes = rows.selectExpr("id DIV 300 AS range_no", "xxhash64(id) AS id", "xxhash64(id, name, name IS NULL) AS name").collect()
+    want = {(r.range_no, c): 0 for r in hashes for c in ("id", "name")}
+    for r in hashes:
+        want[r.range_no, "id"] += r.id
+        want[r.range_no, "name"] += r.name
+    assert {(r.range_no, r.column_name): int(r.checksum) for r in sums.collect()} == want
+    plan = sums._jdf.queryExecution().executedPlan().toString()
+    assert "partial_sum(cast(xxhash64" not in plan, "decimals are added up for every row"
+
+
 def test_repeated_and_null_keys_are_compared(spark, store):
     rows = [(1, "a"), (1, "a"), (2, None), (2, None), (None, "b"), (150, "c")]
     source = spark.createDataFrame(rows, "id bigint, name string")
